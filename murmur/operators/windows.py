@@ -73,7 +73,7 @@ def roll_panes(
     size_us = duration_micros(size)
     back = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("_back")
     expanded = panes.select(*keys, pane_col, *merges.keys(), back)
-    expanded = expanded.withColumn("window_start", shift(F.col(pane_col), -F.col("_back") * F.lit(slide_us)))
+    expanded = expanded.withColumn("window_start", shift(F.col(pane_col), -F.col("_back").cast("bigint") * F.lit(slide_us).cast("bigint")))
     merged = expanded.groupBy(*keys, "window_start").agg(
         *[MERGES[how](F.col(name)).alias(name) for name, how in merges.items()]
     )

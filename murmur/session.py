@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,31 @@ def ensure_dir(path: str) -> str:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors' Python workers (once per application).
+
+    Python UDFs that use the package's own code need it on the workers; a cluster
+    launch would pass it with ``--py-files``, and this does the same from a running
+    session by zipping the package into the work folder and adding it to the context.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = local_path(fresh_dir(spark, "py-files"))
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "murmur.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("murmur", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
