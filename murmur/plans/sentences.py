@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import formats
-from murmur.functions.lexicon import MATCHABLE_TERM, Lexicon
+from murmur.functions.lexicon import Lexicon
 from murmur.functions.timeparts import utc_date
 from murmur.operators import sentences as S
 from murmur.operators import sentiment
@@ -122,9 +122,10 @@ def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(lex.contains("term"))
         .distinct()
     )
-    unmatchable = terms.where(~F.col("term").rlike(MATCHABLE_TERM)).select("term", "weight", F.lit("unmatchable").alias("reason"))
+    outside = F.col("term").rlike("[^a-z]")
+    unmatchable = terms.where(outside).select("term", "weight", F.lit("unmatchable").alias("reason"))
     unused = (
-        terms.where(F.col("term").rlike(MATCHABLE_TERM))
+        terms.where(~outside)
         .join(used, "term", "left_anti")
         .select("term", "weight", F.lit("unused").alias("reason"))
     )

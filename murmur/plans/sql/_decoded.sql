@@ -14,8 +14,7 @@ decoded AS (
          CASE WHEN has_delete THEN 'delete'
               WHEN top_type IS DISTINCT FROM 'OBJECT' OR (user_type IS NOT NULL AND user_type NOT IN ('OBJECT', 'NULL')) THEN 'malformed'
               WHEN user_type IS NULL OR user_type = 'NULL' OR json_extract_string(value, '$.user.lang') IS NULL THEN 'no_language'
-              ELSE 'post' END AS status,
-         CASE WHEN top_type = 'OBJECT' AND NOT (user_type IS NOT NULL AND user_type NOT IN ('OBJECT', 'NULL')) OR has_delete THEN true ELSE false END AS usable
+              ELSE 'post' END AS status
   FROM typed
 ),
 messages AS (
