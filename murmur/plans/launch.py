@@ -32,9 +32,9 @@ def flag_value(argv: Column, flags: tuple[str, ...]) -> Column:
     last = F.aggregate(
         positions,
         F.lit(0),
-        lambda acc, i: F.when(F.element_at(argv, i).isin(*flags), i).otherwise(acc),
+        lambda acc, i: F.when(F.try_element_at(argv, i).isin(*flags), i).otherwise(acc),
     )
-    following = F.when((last > 0) & (last < F.size(argv)), F.element_at(argv, last + 1))
+    following = F.when((last > 0) & (last < F.size(argv)), F.try_element_at(argv, last + 1))
     return F.when(following.isNotNull() & ~following.startswith("--"), following)
 
 
