@@ -61,10 +61,15 @@ def parse_message(value: Column) -> Column:
     return F.from_json(value, MESSAGE_SCHEMA, STRICT_JSON_OPTIONS)
 
 
+def may_have_delete_key(value: Column) -> Column:
+    """A cheap superset test for :func:`has_delete_key`: false means surely no delete key."""
+    # Only an escaped ASCII character (\u0000-\u007F) could spell the key another way.
+    return value.contains("delete") | value.rlike(ESCAPED_ASCII)
+
+
 def has_delete_key(value: Column) -> Column:
     """True when ``value`` is one strict JSON object with a top-level ``delete`` key."""
-    # Only an escaped ASCII character (\u0000-\u007F) could spell the key another way.
-    candidate = value.contains("delete") | value.rlike(ESCAPED_ASCII)
+    candidate = may_have_delete_key(value)
     strict = F.from_json(value, VALIDITY_SCHEMA, STRICT_JSON_OPTIONS)
     keyed = F.array_contains(F.json_object_keys(value), "delete")
     valid = strict.isNotNull() & strict[CORRUPT].isNull()

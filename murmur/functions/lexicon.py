@@ -65,11 +65,11 @@ class Lexicon:
     def from_table(cls, lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Lexicon:
         """Read a ``term, weight`` table after checking that it fits the inline bound."""
         usable = matchable_terms(lexicon).select("term", "weight")
-        count = usable.count()
-        if count > max_terms:
-            raise LexiconTooLarge(f"word list has {count} terms, above the inline bound of {max_terms}")
         summed = usable.groupBy("term").agg(F.sum("weight").cast("int").alias("weight"))
-        return cls({row["term"]: row["weight"] for row in summed.collect()})
+        rows = summed.limit(max_terms + 1).collect()
+        if len(rows) > max_terms:
+            raise LexiconTooLarge(f"word list has more than {max_terms} terms, the inline bound")
+        return cls({row["term"]: row["weight"] for row in rows})
 
     def __len__(self) -> int:
         return len(self.weights)

@@ -70,8 +70,12 @@ def drop_reason(sentence: Column) -> Column:
     )
 
 
+# All skip rules as one search, so each sentence is scanned once when only eligibility matters.
+ANY_SKIP = f"^$|{LINK}|{MENTION}|{NON_ASCII}"
+
+
 def is_eligible(sentence: Column) -> Column:
-    return ~(is_empty(sentence) | has_link(sentence) | has_mention(sentence) | has_non_ascii(sentence))
+    return ~sentence.rlike(ANY_SKIP)
 
 
 def eligible_sentences(sentences: Column) -> Column:

@@ -9,8 +9,22 @@ from murmur.operators import messages, sentiment
 from murmur.sources import read_feed, read_lexicon
 
 
+def spread(df: DataFrame, key: str = "msg_seq") -> DataFrame:
+    """Spread a scan that yields too few partitions over the cluster before heavy per-row work.
+
+    Decoding and scoring are CPU-bound per message. A large input already scans as many
+    more splits than there are cores, and is left alone; only a scan with fewer than half
+    as many partitions as the default parallelism is hash-partitioned on ``key`` (a unique
+    delivery number, so the spread is even and deterministic if a task is retried).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target, key)
+    return df
+
+
 def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decode_messages(read_feed(spark, data_dir))
+    return messages.decode_messages(spread(read_feed(spark, data_dir)))
 
 
 def english_feed(spark: SparkSession, data_dir: str) -> DataFrame:

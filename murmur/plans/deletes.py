@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions import decode
 from murmur.functions.decode import STATUS_DELETE
 from murmur.operators import messages as M
 from murmur.operators import windows as W
 from murmur.operators.archive import merge_posts, read_archive
 from murmur.plans.common import decoded_feed
 from murmur.session import fresh_dir
+from murmur.sources import read_feed
 
 
 def delete_notices(decoded: DataFrame) -> DataFrame:
@@ -19,20 +21,25 @@ def delete_notices(decoded: DataFrame) -> DataFrame:
     return notices.where(F.col("deleted_id").isNotNull()).select("msg_seq", "arrival_ts", "deleted_id")
 
 
+def feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete notices of the feed, decoding only messages that can hold a delete key."""
+    feed = read_feed(spark, data_dir).where(decode.may_have_delete_key(F.col("value")))
+    return delete_notices(M.decode_messages(feed))
+
+
 def deleted_post_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delete notice with whether the post it names occurs in the feed, and its first arrival.
 
     Posts are reduced to one row per id (a partial min) before the join, so the join
     sees at most one post row per notice key.
     """
-    decoded = decoded_feed(spark, data_dir)
     firsts = (
-        M.posts(decoded)
+        M.posts(decoded_feed(spark, data_dir))
         .where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("deleted_id"))
         .agg(F.min("arrival_ts").alias("first_post_arrival"))
     )
-    matched = delete_notices(decoded).join(firsts, "deleted_id", "left")
+    matched = feed_notices(spark, data_dir).join(firsts, "deleted_id", "left")
     return matched.select(
         "msg_seq", "deleted_id", F.col("first_post_arrival").isNotNull().alias("found"), "first_post_arrival"
     )
@@ -41,12 +48,12 @@ def deleted_post_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_counts_net_of_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling English post counts leaving out every post that any delete notice names.
 
-    Rows are first reduced to (id, minute) counts, then anti-joined on the distinct
-    deleted ids; rows without an id always stay.
+    English-post rows are anti-joined on the distinct deleted ids (AQE broadcasts the id
+    set when it is small and otherwise shuffles both sides by id); rows without an id
+    always stay.
     """
-    decoded = decoded_feed(spark, data_dir)
-    withdrawn = delete_notices(decoded).select(F.col("deleted_id").alias("id")).distinct()
-    posts = M.english_posts(decoded).select("id", "arrival_ts")
+    withdrawn = feed_notices(spark, data_dir).select(F.col("deleted_id").alias("id")).distinct()
+    posts = M.english_posts(decoded_feed(spark, data_dir)).select("id", "arrival_ts")
     kept = posts.join(withdrawn, "id", "left_anti")
     return W.sliding_counts(kept).select("window_start", "window_end", "post_count")
 
