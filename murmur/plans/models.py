@@ -42,16 +42,27 @@ def model_sentiment(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def model_tallies(posts: DataFrame, model_path: str, fold_extremes: bool = False) -> DataFrame:
-    """Per-post tallies with labels from a Python model, computed inside each post row.
+    """Per-post tallies with sentence labels from the supplied model.
 
-    The eligible sentences of a post go to the model as one array, so posts are never
-    regrouped by id and the same code runs on a stream.
+    A Python model gets each post's eligible sentences as one array, so posts are never
+    regrouped and the same code runs on a stream. A saved Spark ML model labels the
+    exploded sentences; the labels are then counted per delivery (``msg_seq``, a unique
+    key, so the shuffle is even) and joined back so posts without eligible sentences keep
+    a zero tally. That path is for batch jobs.
     """
-    ship_package(posts.sparkSession)
-    labeler = MODEL.array_labeler(model_path)
     eligible = posts.withColumn("_eligible", T.eligible_sentences(T.split_sentences(F.col("text"))))
-    labeled = eligible.withColumn("_labels", labeler(F.col("_eligible"))).drop("_eligible")
-    return sentiment.with_tally(labeled, sentiment.tally_from_labels(F.col("_labels"), fold_extremes)).drop("_labels")
+    if MODEL.is_python_model(model_path):
+        ship_package(posts.sparkSession)
+        labeler = MODEL.array_labeler(model_path)
+        labeled = eligible.withColumn("_labels", labeler(F.col("_eligible"))).drop("_eligible")
+        tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
+        return sentiment.with_tally(labeled, tally).drop("_labels")
+    sentences = eligible.select("msg_seq", F.explode("_eligible").alias("sentence"))
+    labels = MODEL.label_sentences(sentences, model_path)
+    per_post = labels.groupBy("msg_seq").agg(F.collect_list("label").alias("_labels"))
+    joined = posts.join(per_post, "msg_seq", "left")
+    tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
+    return sentiment.with_tally(joined, tally).drop("_labels")
 
 
 def model_rolling_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

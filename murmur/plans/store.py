@@ -31,9 +31,16 @@ def kept_copies(stored: DataFrame, keys=("window_start", "window_end")) -> DataF
     return latest.select(*[F.col(f"doc.{c}").alias(c) for c in stored.columns], "copies")
 
 
-def stored_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows the insert-only sink stored more than once, with the copy to keep."""
-    kept = kept_copies(read_stored_windows(spark, data_dir))
+def stored_window_dedup(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+    """Windows the insert-only sink stored more than once, with the copy to keep.
+
+    The store without the other copies (legacy documents untouched) is written to
+    ``cleaned_dir``; the report of kept copies is returned.
+    """
+    stored = read_stored_windows(spark, data_dir)
+    cleaned_dir = cleaned_dir or fresh_dir(spark, "stored-windows-deduplicated")
+    drop_duplicate_documents(stored).write.mode("overwrite").parquet(cleaned_dir)
+    kept = kept_copies(stored)
     return kept.select("window_start", "window_end", F.col("doc_id").alias("keep_doc_id"), "copies")
 
 

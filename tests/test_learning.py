@@ -44,3 +44,15 @@ def test_classifier_beats_majority_label(spark, sf_mid):
         counts[r["label"]] = counts.get(r["label"], 0) + 1
     assert accuracy > max(counts.values()) / len(out)
     assert all(r["sentence_id"] % 5 == 0 for r in out)
+
+
+def test_spark_ml_model_through_model_interface(spark, sf_small, tmp_path):
+    model_dir = str(tmp_path / "classifier")
+    learn.train_sentiment_classifier(spark, sf_small, model_dir)
+    labels = models.model_sentiment(spark, sf_small, model_dir).collect()
+    assert labels and all(r["label"] in learn.LABEL_TARGETS for r in labels)
+    windows = models.model_rolling_sentiment(spark, sf_small, model_dir).collect()
+    counts = rolling.rolling_post_counts(spark, sf_small).collect()
+    assert sorted(r["window_start"] for r in windows) == sorted(r["window_start"] for r in counts)
+    eligible = sum(1 for _ in labels)
+    assert sum(r["positive"] + r["neutral"] + r["negative"] for r in windows) <= 15 * eligible
