@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from murmur.plans import rolling
 
+# The scan reads only what decoding, timing and spreading need (never msg_key).
+NARROW_SCAN = "ReadSchema: struct<msg_seq:bigint,arrival_ts:timestamp,value:string>"
+
 
 def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -14,10 +17,11 @@ def test_rolling_sentiment_plan(spark, sf_small):
     assert plan.count("from_json(StructField(id") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "INSET" in plan
-    assert "ReadSchema: struct<arrival_ts:timestamp,value:string>" in plan
+    assert NARROW_SCAN in plan
 
 
-def test_counts_read_only_needed_columns(spark, sf_small):
+def test_counts_plan_has_two_aggregation_shuffles(spark, sf_small):
     plan = physical(rolling.rolling_post_counts(spark, sf_small))
-    assert "ReadSchema: struct<arrival_ts:timestamp,value:string>" in plan
-    assert plan.count("Exchange") == 2
+    assert NARROW_SCAN in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+    assert plan.count("partial_") >= 2
