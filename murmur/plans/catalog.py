@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from murmur.plans import accounts, approx, backfill, deletes, launch, learn, messages, models, rolling, sentences, store
+from murmur.plans import accounts, approx, backfill, deletes, health, launch, learn, messages, models, rolling, sentences, store
 
 JOBS = {
     # Messages and feed health
@@ -16,6 +16,8 @@ JOBS = {
     "arrival_lateness": messages.arrival_lateness,
     "utc_offset_post_counts": messages.utc_offset_post_counts,
     "idle_minutes": rolling.idle_minutes,
+    "hourly_status_counts": health.hourly_status_counts,
+    "late_post_share_windows": health.late_post_share_windows,
     # Sentences, scores and tallies
     "post_sentences": sentences.post_sentences,
     "eligible_sentences": sentences.eligible_sentences,
