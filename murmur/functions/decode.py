@@ -14,8 +14,8 @@ corrupt record. The status rules, first match wins:
 Key presence cannot be read from ``from_json`` (a null value and a missing key look the
 same), so ``json_object_keys`` decides it; since that function accepts single quotes, a
 second strict parse with a text-only schema confirms the object is valid JSON. Both run
-only on the few messages whose text contains ``delete`` (or an escaped ASCII character,
-which could spell the key), so the common path parses each message once.
+only on the few messages whose text contains ``delete`` (or an escaped letter of it, which
+could spell the key another way), so the common path parses each message once.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ STRICT_JSON_OPTIONS = {
 }
 
 INT_TEXT = r"^[+-]?[0-9]+$"
-ESCAPED_ASCII = r"\\u00[0-7][0-9a-fA-F]"
+# An escape that spells a letter of "delete" (d, e, l or t).
+ESCAPED_KEY_LETTER = r"\\u00(64|65|6[cC]|74)"
 
 
 def parse_message(value: Column) -> Column:
@@ -63,8 +64,8 @@ def parse_message(value: Column) -> Column:
 
 def may_have_delete_key(value: Column) -> Column:
     """A cheap superset test for :func:`has_delete_key`: false means surely no delete key."""
-    # Only an escaped ASCII character (\u0000-\u007F) could spell the key another way.
-    return value.contains("delete") | value.rlike(ESCAPED_ASCII)
+    # Only an escaped letter of the key could spell it another way.
+    return value.contains("delete") | (value.contains("\\u00") & value.rlike(ESCAPED_KEY_LETTER))
 
 
 def has_delete_key(value: Column) -> Column:

@@ -104,3 +104,30 @@ def post_tallies(posts: DataFrame, lexicon: Lexicon, fold_extremes: bool = False
     """
     scored = with_scores(posts, lexicon)
     return with_tally(scored, tally_from_scores(F.col("_scores"), fold_extremes)).drop("_scores")
+
+
+def post_tallies_by_join(posts: DataFrame, lexicon_table: DataFrame, fold_extremes: bool = False) -> DataFrame:
+    """Per-post tallies for a word list too large to fold into the plan.
+
+    Eligible sentences are exploded with their position, scored with
+    :func:`score_sentences_by_join`, counted per delivery (``msg_seq``, unique, so the
+    shuffle is even) and joined back to the posts, so posts without an eligible sentence
+    keep a zero tally and redelivered posts stay separate.
+    """
+    sentences = posts.select(
+        "msg_seq", F.posexplode(T.eligible_sentences(T.split_sentences(F.col("text")))).alias("pos", "sentence")
+    )
+    tokenized = sentences.select("msg_seq", "pos", T.tokens(F.col("sentence")).alias("tokens"))
+    scores = score_sentences_by_join(tokenized, lexicon_table)
+    if fold_extremes:
+        bands = {"positive": F.col("score") >= 1, "negative": F.col("score") <= -1}
+    else:
+        bands = {"positive": F.col("score").between(1, 4), "negative": F.col("score").between(-4, -1)}
+    bands["neutral"] = F.col("score") == 0
+    counts = scores.groupBy("msg_seq").agg(
+        *[F.count(F.when(bands[c], 1)).alias(f"_{c}") for c in TALLY_COLUMNS]
+    )
+    joined = posts.join(counts, "msg_seq", "left")
+    return joined.select(
+        *posts.columns, *[F.coalesce(F.col(f"_{c}"), F.lit(0)).cast("bigint").alias(c) for c in TALLY_COLUMNS]
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmur.functions.lexicon import Lexicon
+from murmur.functions.lexicon import MAX_INLINE_TERMS, Lexicon, LexiconTooLarge
 from murmur.operators import messages, sentiment
 from murmur.sources import read_feed, read_lexicon
 
@@ -31,11 +31,24 @@ def english_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.english_posts(decoded_feed(spark, data_dir))
 
 
+# Word lists up to this many terms are folded into plans; larger ones are joined.
+INLINE_TERM_BOUND = MAX_INLINE_TERMS
+
+
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The word list, size-checked and folded into the plan."""
-    return Lexicon.from_table(read_lexicon(spark, data_dir))
+    return Lexicon.from_table(read_lexicon(spark, data_dir), max_terms=INLINE_TERM_BOUND)
 
 
 def english_tallies(spark: SparkSession, data_dir: str, fold_extremes: bool = False) -> DataFrame:
-    """English-post rows with their sentence tallies (one row per delivery)."""
-    return sentiment.post_tallies(english_feed(spark, data_dir), lexicon(spark, data_dir), fold_extremes)
+    """English-post rows with their sentence tallies (one row per delivery).
+
+    The word list is folded into the plan when it is within the inline bound; a larger
+    one is scored with a join instead.
+    """
+    posts = english_feed(spark, data_dir)
+    try:
+        words = lexicon(spark, data_dir)
+    except LexiconTooLarge:
+        return sentiment.post_tallies_by_join(posts, read_lexicon(spark, data_dir), fold_extremes)
+    return sentiment.post_tallies(posts, words, fold_extremes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import formats
-from murmur.functions.lexicon import Lexicon
+from murmur.functions.lexicon import LexiconTooLarge, matchable_terms
 from murmur.functions.timeparts import utc_date
 from murmur.operators import sentences as S
 from murmur.operators import sentiment
@@ -44,7 +44,11 @@ def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible sentence's word-list score and five-way label."""
-    return sentiment.sentence_scores(_tokenized(spark, data_dir), lexicon(spark, data_dir))
+    tokenized = _tokenized(spark, data_dir)
+    try:
+        return sentiment.sentence_scores(tokenized, lexicon(spark, data_dir))
+    except LexiconTooLarge:
+        return sentiment.score_sentences_by_join(tokenized, read_lexicon(spark, data_dir))
 
 
 def post_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,28 +79,49 @@ def _token_counts_per_sentence() -> F.Column:
     )
 
 
+def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct word-list terms that can match a token."""
+    return matchable_terms(read_lexicon(spark, data_dir)).select("term").distinct()
+
+
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact token counts over eligible sentences, with the number of sentences holding each token.
 
     Each sentence contributes one row per distinct token, so the shuffle carries
-    partial sums per token and task, however common a token is.
+    partial sums per token and task, however common a token is. Membership in the word
+    list is a join of the (distinct) tokens with the terms, which AQE broadcasts when
+    the term list is small.
     """
-    lex = lexicon(spark, data_dir)
     per_sentence = _tokenized(spark, data_dir).select(F.explode(_token_counts_per_sentence()).alias("tc"))
     counts = per_sentence.groupBy(F.col("tc.token").alias("token")).agg(
         F.sum("tc.n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("sentences")
     )
-    return counts.withColumn("in_lexicon", lex.contains("token"))
+    terms = _terms(spark, data_dir).select(F.col("term").alias("token"), F.lit(True).alias("in_lexicon"))
+    joined = counts.join(terms, "token", "left")
+    return joined.select("token", "occurrences", "sentences", F.coalesce("in_lexicon", F.lit(False)).alias("in_lexicon"))
+
+
+def _matched_per_sentence(spark: SparkSession, data_dir: str, tokenized: DataFrame) -> DataFrame:
+    """``arrival_ts, n_tokens, n_matched`` per eligible sentence."""
+    try:
+        lex = lexicon(spark, data_dir)
+        return tokenized.select("arrival_ts", F.size("tokens").alias("n_tokens"), lex.matched_tokens("tokens").alias("n_matched"))
+    except LexiconTooLarge:
+        terms = _terms(spark, data_dir)
+        hits = (
+            tokenized.select("msg_seq", "pos", F.explode("tokens").alias("term"))
+            .join(terms, "term")
+            .groupBy("msg_seq", "pos")
+            .agg(F.count(F.lit(1)).alias("n_matched"))
+        )
+        joined = tokenized.join(hits, ["msg_seq", "pos"], "left")
+        return joined.select("arrival_ts", F.size("tokens").alias("n_tokens"), F.coalesce("n_matched", F.lit(0)).alias("n_matched"))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of arrival: eligible sentences, their tokens, and how many tokens the word list matches."""
-    lex = lexicon(spark, data_dir)
-    tokenized = _tokenized(spark, data_dir)
-    per_sentence = tokenized.select(
-        utc_date(F.col("arrival_ts")).alias("day"),
-        F.size("tokens").alias("n_tokens"),
-        lex.matched_tokens("tokens").alias("n_matched"),
+    per_sentence = _matched_per_sentence(spark, data_dir, _tokenized(spark, data_dir)).select(
+        utc_date(F.col("arrival_ts")).alias("day"), "n_tokens", "n_matched"
     )
     daily = per_sentence.groupBy("day").agg(
         F.count(F.lit(1)).alias("sentences"),
@@ -111,17 +136,10 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list terms that can never match (a character outside a-z) or never occur as a token.
 
-    Tokens are first narrowed to word-list terms (an inline set, checked for size), so the
-    distinct set that meets the word list is at most as large as the word list itself.
+    The distinct tokens (a partial aggregate per task) are anti-joined with the terms.
     """
     terms = read_lexicon(spark, data_dir)
-    lex = Lexicon.from_table(terms)
-    used = (
-        _tokenized(spark, data_dir)
-        .select(F.explode("tokens").alias("term"))
-        .where(lex.contains("term"))
-        .distinct()
-    )
+    used = _tokenized(spark, data_dir).select(F.explode("tokens").alias("term")).distinct()
     outside = F.col("term").rlike("[^a-z]")
     unmatchable = terms.where(outside).select("term", "weight", F.lit("unmatchable").alias("reason"))
     unused = (

@@ -15,3 +15,23 @@ def test_job_matches_reference_sql(spark, data_root, job, folder):
     data_dir = f"{data_root}/{folder}"
     df = catalog.JOBS[job](spark, data_dir)
     assert_same_rows(df, duck(data_dir), statement(job))
+
+
+WORD_LIST_JOBS = [
+    "sentence_scores",
+    "post_tallies",
+    "post_tallies_folded",
+    "rolling_sentiment",
+    "lexicon_coverage",
+    "lexicon_label_agreement",
+]
+
+
+@pytest.mark.parametrize("job", WORD_LIST_JOBS)
+def test_join_scoring_path_matches_reference_sql(spark, data_root, job, monkeypatch):
+    from murmur.plans import common
+
+    monkeypatch.setattr(common, "INLINE_TERM_BOUND", 10)
+    data_dir = f"{data_root}/sf0.001"
+    df = catalog.JOBS[job](spark, data_dir)
+    assert_same_rows(df, duck(data_dir), statement(job))

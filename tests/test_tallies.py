@@ -78,3 +78,31 @@ def test_join_scoring_equals_inline_scoring(spark):
     inline = sorted(sentiment.sentence_scores(tokenized, LEXICON).collect())
     joined = sorted(sentiment.score_sentences_by_join(tokenized, table).collect())
     assert inline == joined
+
+
+def test_join_tallies_equal_inline_tallies(spark):
+    texts = [
+        "This is good. This is bad. Nothing here.",
+        "Superb! Awful and terrible!",
+        "@sam this is good. Good mail from a@b.example today.",
+        None,
+        "",
+        "The café is good. Good good.",
+    ]
+    rows = [(i, T0, "same-id", t) for i, t in enumerate(texts)]
+    posts = spark.createDataFrame(rows, "msg_seq BIGINT, arrival_ts TIMESTAMP, id STRING, text STRING")
+    table = spark.createDataFrame(list(LEXICON.weights.items()), "term STRING, weight INT")
+    for fold in (False, True):
+        inline = sorted(tuple(r) for r in sentiment.post_tallies(posts, LEXICON, fold).collect())
+        joined = sorted(tuple(r) for r in sentiment.post_tallies_by_join(posts, table, fold).collect())
+        assert inline == joined
+
+
+def test_large_word_list_falls_back_to_join(spark, sf_small, monkeypatch):
+    from murmur.plans import common, rolling
+
+    inline = sorted(rolling.rolling_sentiment(spark, sf_small).collect())
+    monkeypatch.setattr(common, "INLINE_TERM_BOUND", 10)
+    joined_df = rolling.rolling_sentiment(spark, sf_small)
+    assert "INSET" not in joined_df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(joined_df.collect()) == inline
