@@ -42,7 +42,7 @@ def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     except LexiconTooLarge:
         keyed = rows.select(F.col("sentence_id").alias("msg_seq"), F.lit(0).alias("pos"), "tokens", "label")
         scores = score_sentences_by_join(keyed, read_lexicon(spark, data_dir))
-        scored = keyed.join(scores, ["msg_seq", "pos"])
+        scored = keyed.join(scores.select("msg_seq", "pos", "score"), ["msg_seq", "pos"])
     predicted = scored.select("label", label_for_score(F.col("score")).alias("predicted"))
     return predicted.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("sentences"))
 
