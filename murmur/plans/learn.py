@@ -76,8 +76,6 @@ def term_weight_fit(spark: SparkSession, data_dir: str, penalty: float = RIDGE_P
     return spark.createDataFrame(weights, "token STRING, weight DOUBLE")
 
 
-# Labels in order of their regression target, -2 .. 2.
-ORDERED_LABELS = ("Very negative", "Negative", "Neutral", "Positive", "Very positive")
 CLASSIFIER_PENALTY = 0.05
 
 
@@ -94,7 +92,8 @@ def classifier_pipeline() -> Pipeline:
         featuresCol="features", labelCol="target", predictionCol="prediction", regParam=CLASSIFIER_PENALTY,
         elasticNetParam=0.0, maxIter=200,
     )
-    names = ", ".join(f"'{label}'" for label in ORDERED_LABELS)
+    # LABELS runs from most negative to most positive, matching targets -2 .. 2.
+    names = ", ".join(f"'{label}'" for label in LABELS)
     to_label = SQLTransformer(
         statement=(
             f"SELECT *, element_at(array({names}), "

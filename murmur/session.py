@@ -68,13 +68,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_dir(path: str) -> str:
-    """Create a folder on the local file system (used for tiny marker files only)."""
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
