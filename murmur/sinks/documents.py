@@ -75,3 +75,51 @@ def as_documents(windows: DataFrame) -> DataFrame:
         F.col("window_start"), F.col("window_end"), F.col("positive"), F.col("neutral"), F.col("negative")
     )
     return windows.select("window_start", "window_end", doc.alias("document"))
+
+
+def utc_text(ts):
+    """A timestamp as UTC text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), formats.DOCUMENT_TIME_FORMAT)
+
+
+def document_key(window_start, window_end):
+    """The document identity: the window bounds as one UTC text key."""
+    return F.concat(utc_text(window_start), F.lit("/"), utc_text(window_end))
+
+
+def connector_options(options: StoreOptions) -> dict[str, str]:
+    """Writer options for a document-store connector that upserts on ``_id``."""
+    out = {
+        "database": options.database,
+        "collection": options.collection,
+        "operationType": "replace",
+        "idFieldList": "_id",
+        "upsertDocument": "true",
+    }
+    if options.uri is not None:
+        out["connection.uri"] = options.uri
+    return out
+
+
+def batch_document_writer(options: StoreOptions, connector: str | None = None):
+    """A ``foreachBatch`` function writing each micro-batch's window documents.
+
+    ``foreachBatch`` may replay a batch after a failure, so every write is idempotent:
+    with a ``connector`` (a DataFrame writer format such as a document-store connector)
+    documents are upserted on ``_id``, the window bounds; without one, each batch goes to
+    its own folder under the collection folder and a replay of the same batch id
+    replaces that folder. Options are validated once, before the query starts.
+    """
+    options.validate()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        docs = batch.select("window_start", "window_end", "positive", "neutral", "negative")
+        if connector is None:
+            base = (options.uri or "").removeprefix("file:").rstrip("/")
+            target = f"{base}/{options.database}/{options.collection}/batch={batch_id}"
+            docs.write.mode("overwrite").options(**formats.DOCUMENT_JSON_OPTIONS).json(target)
+            return
+        keyed = docs.withColumn("_id", document_key(F.col("window_start"), F.col("window_end")))
+        keyed.write.format(connector).mode("append").options(**connector_options(options)).save()
+
+    return write

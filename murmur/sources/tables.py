@@ -76,3 +76,14 @@ def text_messages(spark: SparkSession, path: str, streaming: bool = False) -> Da
         "arrival_ts",
         "value",
     )
+
+
+def stamp_arrival(messages: DataFrame, column: str = "arrival_ts") -> DataFrame:
+    """Give messages without an arrival time the time they are processed.
+
+    ``current_timestamp()`` is one value per query or micro-batch, so replays of stamped
+    data are not reproducible; prefer a supplied arrival column wherever one exists.
+    """
+    if column in messages.columns:
+        return messages
+    return messages.withColumn(column, F.current_timestamp())

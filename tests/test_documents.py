@@ -57,3 +57,27 @@ def test_options_never_show_secrets():
     with pytest.raises(StoreOptionsError) as err:
         StoreOptions(collection="c", host="h", user="u", password="s3cret-made-up").validate()
     assert "s3cret" not in str(err.value)
+
+
+def test_batch_writer_is_idempotent_per_batch(spark, tmp_path):
+    from murmur.sinks.documents import batch_document_writer
+
+    start = dt.datetime(2024, 1, 1, 12, 0)
+    batch = spark.createDataFrame(
+        [(start, start + dt.timedelta(minutes=15), 1, 2, 3)],
+        "window_start TIMESTAMP, window_end TIMESTAMP, positive BIGINT, neutral BIGINT, negative BIGINT",
+    )
+    options = StoreOptions(database="db", collection="windows", uri=f"file:{tmp_path}")
+    write = batch_document_writer(options)
+    write(batch, 7)
+    write(batch, 7)
+    docs = spark.read.json(str(tmp_path / "db" / "windows")).collect()
+    assert len(docs) == 1 and docs[0]["window_start"] == "2024-01-01T12:00:00.000Z"
+
+
+def test_document_key_names_the_window(spark):
+    from murmur.sinks.documents import document_key
+
+    start = dt.datetime(2024, 1, 1, 12, 0)
+    df = spark.createDataFrame([(start, start + dt.timedelta(minutes=15))], "s TIMESTAMP, e TIMESTAMP")
+    assert df.select(document_key(F.col("s"), F.col("e"))).first()[0] == "2024-01-01T12:00:00.000Z/2024-01-01T12:15:00.000Z"
