@@ -30,7 +30,7 @@ from murmur.functions.timeparts import duration_micros
 from murmur.operators import messages as M
 from murmur.operators import sentiment
 from murmur.operators.windows import WINDOW_SIZE, WINDOW_SLIDE
-from murmur.sinks.documents import StoreOptions
+from murmur.sinks.documents import StoreOptions, batch_document_writer
 from murmur.sources.tables import FEED_SCHEMA, stream_feed
 
 TALLY = ("positive", "neutral", "negative")
@@ -139,24 +139,27 @@ def start_rolling_sentiment(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     delay: str = "0 seconds",
+    connector: str | None = None,
+    per_batch: bool = False,
 ) -> StreamingQuery:
     """Start the rolling sentiment stream writing one JSON document per closed window.
 
-    The store options are validated before the query starts; a failure names the
-    problem only, never an option value.
+    By default documents go to the collection folder through the checkpointed file sink.
+    With ``per_batch`` (implied by ``connector``) each micro-batch is written by
+    :func:`murmur.sinks.documents.batch_document_writer`: upserts keyed by window bounds
+    through the named connector, or one replaceable folder per batch. The store options
+    are validated before the query starts; a failure names the problem only, never an
+    option value.
     """
     options.validate()
     totals = rolling_sentiment(
         stream_feed(spark, landing_dir, max_files_per_trigger), lexicon, heartbeat_stream(spark, heartbeat_dir), delay
     )
-    writer = (
-        totals.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .options(**formats.DOCUMENT_JSON_OPTIONS)
-        .format("json")
-    )
+    writer = totals.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(document_folder(options))
+    if per_batch or connector is not None:
+        return writer.foreachBatch(batch_document_writer(options, connector)).start()
+    return writer.options(**formats.DOCUMENT_JSON_OPTIONS).format("json").start(document_folder(options))
 
 
 def read_documents(spark: SparkSession, options: StoreOptions) -> DataFrame:

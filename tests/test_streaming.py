@@ -75,3 +75,22 @@ def test_invalid_store_options_fail_before_start(spark):
 
     with pytest.raises(StoreOptionsError):
         RS.start_rolling_sentiment(spark, "/nonexistent", "/nonexistent", "/nonexistent", LEXICON, StoreOptions())
+
+
+def test_sentiment_stream_per_batch_writer(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, beats = f"{root}/landing", f"{root}/beats"
+    os.makedirs(beats)
+    options = StoreOptions(database="db", collection="windows", uri=f"file:{root}/store")
+
+    def start():
+        return RS.start_rolling_sentiment(
+            spark, f"{landing}/*", beats, f"{root}/ck", LEXICON, options, max_files_per_trigger=1, per_batch=True
+        )
+
+    for i in range(3):
+        land(spark, landing, i)
+    RS.drain(spark, start, beats)
+    docs = RS.read_documents(spark, options).collect()
+    assert len(docs) == len({d["window_start"] for d in docs}) == 30
+    assert sum(d["positive"] for d in docs) == 15
