@@ -64,12 +64,14 @@ class Lexicon:
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Lexicon:
         """Read a ``term, weight`` table after checking that it fits the inline bound."""
-        usable = matchable_terms(lexicon).select("term", "weight")
-        summed = usable.groupBy("term").agg(F.sum("weight").cast("int").alias("weight"))
-        rows = summed.limit(max_terms + 1).collect()
+        rows = matchable_terms(lexicon).select("term", "weight").limit(max_terms + 1).collect()
         if len(rows) > max_terms:
             raise LexiconTooLarge(f"word list has more than {max_terms} terms, the inline bound")
-        return cls({row["term"]: row["weight"] for row in rows})
+        weights: dict[str, int] = {}
+        for row in rows:
+            if row["term"] is not None and row["weight"] is not None:
+                weights[row["term"]] = weights.get(row["term"], 0) + int(row["weight"])
+        return cls(weights)
 
     def __len__(self) -> int:
         return len(self.weights)

@@ -16,8 +16,9 @@ from murmur.plans.sentences import _tokenized, sentence_rows_with_scores
 
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
-# Frequent-items sketch size for the daily top terms.
-TOP_TERMS_TRACKED = 10_000
+# Frequent-items sketch size for the daily top terms: a count is off by at most a few
+# parts in 100,000 of the day's tokens, and exact while a day has fewer distinct tokens.
+TOP_TERMS_TRACKED = 100_000
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
