@@ -186,15 +186,16 @@ def drain(
 ) -> None:
     """Run an ``availableNow`` query over what has landed, then close its last windows.
 
-    After the input is processed, a heartbeat is landed one window length past the
-    watermark (plus the delay) and the query runs once more from its checkpoint, which
-    emits every window still open and nothing else.
+    After the input is processed, a heartbeat is landed late enough that the watermark
+    passes the end of every open window: the latest event time (the watermark plus the
+    delay) plus one window length plus the delay again. The query then runs once more
+    from its checkpoint, which emits every window still open and nothing else.
     """
     query = start()
     query.awaitTermination()
     mark = last_watermark(query)
     if mark is None or mark.year < 1971:
         return
-    beat = mark + dt.timedelta(microseconds=duration_micros(size) + duration_micros(delay))
+    beat = mark + dt.timedelta(microseconds=duration_micros(size) + 2 * duration_micros(delay))
     write_heartbeat(spark, heartbeat_dir, beat)
     start().awaitTermination()

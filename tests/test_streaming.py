@@ -94,3 +94,74 @@ def test_sentiment_stream_per_batch_writer(spark):
     docs = RS.read_documents(spark, options).collect()
     assert len(docs) == len({d["window_start"] for d in docs}) == 30
     assert sum(d["positive"] for d in docs) == 15
+
+
+def _post_at(i, post_id, arrival, created_ms):
+    # A message made up for the test.
+    value = (f'{{"id":{post_id},"text":"Hi.","timestamp_ms":"{created_ms}",'
+             f'"user":{{"id":{post_id},"lang":"en"}}}}')
+    return (i, str(post_id), arrival, value)
+
+
+def test_stream_dedup_forgets_ids_after_the_memory(spark):
+    from murmur.sources.tables import stream_feed
+    from murmur.streaming import feed as FS
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    base = D.replace(hour=12)
+    batches = [
+        [_post_at(1, 7, base, 0), _post_at(2, 8, base, 0)],
+        [_post_at(3, 7, base + dt.timedelta(minutes=30), 0)],
+        [_post_at(4, 9, base + dt.timedelta(hours=7), 0)],
+        [_post_at(6, 10, base + dt.timedelta(hours=7, minutes=30), 0)],
+        [_post_at(5, 7, base + dt.timedelta(hours=8), 0)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/{i:02d}")
+    query = (
+        FS.dedup_posts(stream_feed(spark, f"{root}/landing/*", 1), memory="3 hours")
+        .writeStream.option("checkpointLocation", f"{root}/ck")
+        .trigger(availableNow=True)
+        .format("parquet")
+        .start(f"{root}/out")
+    )
+    query.awaitTermination()
+    kept = sorted(r["msg_seq"] for r in spark.read.parquet(f"{root}/out").collect())
+    # Message 3 repeats post 7 within three hours and is dropped. Once the watermark has
+    # passed post 7 by three hours its id is forgotten, so message 5 is kept again.
+    assert kept == [1, 2, 4, 5, 6]
+
+
+def test_event_time_counts_drop_posts_beyond_the_delay(spark):
+    from murmur.sources.tables import stream_feed
+    from murmur.streaming import feed as FS
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{root}/beats")
+    base = D.replace(hour=12)
+    def ms(t):
+        return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    hour = base + dt.timedelta(hours=1)
+    batches = [
+        [_post_at(1, 1, base, ms(base))],
+        [_post_at(2, 2, hour, ms(hour))],
+        [_post_at(4, 4, hour + dt.timedelta(seconds=30), ms(hour + dt.timedelta(seconds=30)))],
+        [_post_at(3, 3, hour + dt.timedelta(minutes=1), ms(base + dt.timedelta(minutes=5)))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/{i:02d}")
+
+    def start():
+        counts = FS.event_time_counts(stream_feed(spark, f"{root}/landing/*", 1), RS.heartbeat_stream(spark, f"{root}/beats"))
+        return (
+            counts.writeStream.option("checkpointLocation", f"{root}/ck").trigger(availableNow=True)
+            .format("parquet").start(f"{root}/out")
+        )
+
+    RS.drain(spark, start, f"{root}/beats", delay="10 minutes")
+    rows = spark.read.parquet(f"{root}/out").collect()
+    starts = [r["window_start"] for r in rows]
+    # Post 3 was created 45 minutes before the watermark of the batches before it: dropped.
+    assert len(starts) == len(set(starts)) == 30
+    assert sum(r["post_count"] for r in rows) == 3 * 15
