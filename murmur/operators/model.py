@@ -4,8 +4,9 @@ A model maps one sentence's text to one of the five labels. Two kinds are suppor
 
 * a saved Spark ML ``PipelineModel`` (for example the classifier trained by
   :func:`murmur.plans.learn.train_sentiment_classifier`), applied with ``transform``;
-* a Python model saved as a folder with ``model.json``. It is loaded once per Python
-  worker and applied to Arrow batches by an iterator pandas UDF. The built-in kind
+* a Python model saved as a folder with ``model.json``. The spec is read once on the
+  driver and travels with the UDF; each Python worker builds the model once and applies
+  it to Arrow batches with an iterator pandas UDF. The built-in kind
   ``lexicon`` scores with a word list exactly as the default scorer does; other kinds
   can be registered with :func:`register_model_kind`.
 
@@ -16,7 +17,6 @@ sentence's label depends on its text alone.
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions.lexicon import NEGATIVE, NEUTRAL, POSITIVE, VERY_NEGATIVE, VERY_POSITIVE
-from murmur.session import ship_package
+from murmur.session import read_text, ship_package, write_bytes
 
 MODEL_FILE = "model.json"
 _TOKEN = re.compile("[a-z]+")
@@ -62,46 +62,56 @@ def register_model_kind(kind: str, loader: Callable[[dict], object]) -> None:
     _KINDS[kind] = loader
 
 
-def save_python_model(path: str, kind: str, **spec) -> str:
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, MODEL_FILE), "w") as f:
-        json.dump({"kind": kind, **spec}, f)
+def save_python_model(spark, path: str, kind: str, **spec) -> str:
+    """Save a Python model spec as ``<path>/model.json`` (local or remote folder)."""
+    write_bytes(spark, f"{path.rstrip('/')}/{MODEL_FILE}", json.dumps({"kind": kind, **spec}).encode())
     return path
 
 
-def load_python_model(path: str):
-    """Load (once per process) the Python model saved at ``path``."""
-    model = _LOADED.get(path)
+def read_model_spec(spark, path: str) -> dict:
+    """The model spec saved at ``path``, read once on the driver."""
+    return json.loads(read_text(spark, f"{path.rstrip('/')}/{MODEL_FILE}"))
+
+
+def load_python_model(key: str, spec: dict):
+    """Build (once per worker process) the Python model described by ``spec``."""
+    model = _LOADED.get(key)
     if model is None:
-        with open(os.path.join(path, MODEL_FILE)) as f:
-            spec = json.load(f)
         model = _KINDS[spec["kind"]](spec)
-        _LOADED[path] = model
+        _LOADED[key] = model
     return model
 
 
-def is_python_model(path: str) -> bool:
-    return os.path.exists(os.path.join(path, MODEL_FILE))
+def is_python_model(spark, path: str) -> bool:
+    """True when ``path`` holds a Python model spec (rather than a Spark ML pipeline)."""
+    try:
+        read_model_spec(spark, path)
+        return True
+    except Exception:
+        return False
+
 
+def sentence_labeler(model_path: str, spec: dict) -> Callable[[Column], Column]:
+    """A column function: sentence text -> label, by the Python model saved at ``model_path``.
 
-def sentence_labeler(model_path: str) -> Callable[[Column], Column]:
-    """A column function: sentence text -> label, by the Python model at ``model_path``."""
+    The spec travels with the function; each worker process builds the model once.
+    """
 
     @F.pandas_udf("string")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_python_model(model_path)
+        model = load_python_model(model_path, spec)
         for texts in batches:
             yield pd.Series(model.predict(texts.tolist()), index=texts.index)
 
     return label
 
 
-def array_labeler(model_path: str) -> Callable[[Column], Column]:
+def array_labeler(model_path: str, spec: dict) -> Callable[[Column], Column]:
     """A column function: array of sentences -> array of labels, one model call per batch."""
 
     @F.pandas_udf("array<string>")
     def labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_python_model(model_path)
+        model = load_python_model(model_path, spec)
         for arrays in batches:
             flat = [s for a in arrays if a is not None for s in a]
             predicted = iter(model.predict(flat))
@@ -113,9 +123,11 @@ def array_labeler(model_path: str) -> Callable[[Column], Column]:
 
 def label_sentences(sentences: DataFrame, model_path: str, text_col: str = "sentence") -> DataFrame:
     """Adds ``label`` to each row of ``sentences`` from the model at ``model_path``."""
-    if is_python_model(model_path):
-        ship_package(sentences.sparkSession)
-        return sentences.withColumn("label", sentence_labeler(model_path)(F.col(text_col)))
+    spark = sentences.sparkSession
+    if is_python_model(spark, model_path):
+        ship_package(spark)
+        spec = read_model_spec(spark, model_path)
+        return sentences.withColumn("label", sentence_labeler(model_path, spec)(F.col(text_col)))
     from pyspark.ml import PipelineModel
 
     model = PipelineModel.load(model_path)

@@ -11,7 +11,7 @@ from murmur.operators import sentences as S
 from murmur.operators import sentiment
 from murmur.operators import windows as W
 from murmur.plans.common import english_feed
-from murmur.session import fresh_dir, local_path, ship_package
+from murmur.session import fresh_dir, ship_package
 from murmur.sources import read_lexicon
 
 TALLY = ("positive", "neutral", "negative")
@@ -25,8 +25,8 @@ def save_lexicon_model(spark: SparkSession, data_dir: str, model_dir: str | None
     from murmur.functions.lexicon import Lexicon
 
     lex = Lexicon.from_table(read_lexicon(spark, data_dir))
-    model_dir = model_dir or local_path(fresh_dir(spark, "lexicon-model"))
-    return MODEL.save_python_model(model_dir, "lexicon", weights=lex.weights)
+    model_dir = model_dir or fresh_dir(spark, "lexicon-model")
+    return MODEL.save_python_model(spark, model_dir, "lexicon", weights=lex.weights)
 
 
 def model_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -51,9 +51,10 @@ def model_tallies(posts: DataFrame, model_path: str, fold_extremes: bool = False
     a zero tally. That path is for batch jobs.
     """
     eligible = posts.withColumn("_eligible", T.eligible_sentences(T.split_sentences(F.col("text"))))
-    if MODEL.is_python_model(model_path):
-        ship_package(posts.sparkSession)
-        labeler = MODEL.array_labeler(model_path)
+    spark = posts.sparkSession
+    if MODEL.is_python_model(spark, model_path):
+        ship_package(spark)
+        labeler = MODEL.array_labeler(model_path, MODEL.read_model_spec(spark, model_path))
         labeled = eligible.withColumn("_labels", labeler(F.col("_eligible"))).drop("_eligible")
         tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
         return sentiment.with_tally(labeled, tally).drop("_labels")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -68,6 +69,32 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to a local or remote (Hadoop file system) path."""
+    if is_local_path(path):
+        target = local_path(path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file from a local or remote path."""
+    if is_local_path(path):
+        with open(local_path(path)) as f:
+            return f.read()
+    return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -83,14 +110,14 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = local_path(fresh_dir(spark, "py-files"))
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "murmur.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("murmur", os.path.relpath(full, package_dir)))
+    archive = f"{fresh_dir(spark, 'py-files')}/murmur.zip"
+    write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)
