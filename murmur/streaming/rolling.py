@@ -60,6 +60,23 @@ def english_or_beat(messages: DataFrame, heartbeats: DataFrame | None) -> DataFr
     return posts.unionByName(beats)
 
 
+def _windowed(rows: DataFrame, sums: dict[str, F.Column], size: str, slide: str) -> DataFrame:
+    """Stream aggregation into sliding windows by panes, as two chained stateful steps.
+
+    Rows are first summed per ``slide``-long pane; each closed pane is then added into
+    the ``size / slide`` windows that contain it (``window_time`` gives the pane's
+    event time). A row updates one pane instead of every window, and the second step
+    only sees one row per pane. Both steps run in append mode under the same watermark.
+    """
+    panes = rows.groupBy(F.window("arrival_ts", slide).alias("p")).agg(
+        *[expr.alias(name) for name, expr in sums.items()]
+    )
+    timed = panes.select(F.window_time("p").alias("pane_time"), *sums.keys())
+    return timed.groupBy(F.window("pane_time", size, slide).alias("w")).agg(
+        *[F.sum(name).alias(name) for name in sums]
+    )
+
+
 def rolling_counts(
     messages: DataFrame,
     heartbeats: DataFrame | None = None,
@@ -69,7 +86,7 @@ def rolling_counts(
 ) -> DataFrame:
     """Closed windows of English post counts: ``window_start, window_end, post_count``."""
     rows = english_or_beat(messages, heartbeats).withWatermark("arrival_ts", delay)
-    counts = rows.groupBy(F.window("arrival_ts", size, slide).alias("w")).agg(F.sum("english").alias("post_count"))
+    counts = _windowed(rows, {"post_count": F.sum("english")}, size, slide)
     return counts.where(F.col("post_count") > 0).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("post_count").cast("bigint")
     )
@@ -91,9 +108,8 @@ def rolling_sentiment(
     """
     rows = sentiment.post_tallies(english_or_beat(messages, heartbeats), lexicon, fold_extremes)
     rows = rows.withWatermark("arrival_ts", delay)
-    totals = rows.groupBy(F.window("arrival_ts", size, slide).alias("w")).agg(
-        F.sum("english").alias("posts"), *[F.sum(F.col(c) * F.col("english")).alias(c) for c in TALLY]
-    )
+    sums = {"posts": F.sum("english"), **{c: F.sum(F.col(c) * F.col("english")) for c in TALLY}}
+    totals = _windowed(rows, sums, size, slide)
     return totals.where(F.col("posts") > 0).select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
