@@ -52,11 +52,13 @@ def english_or_beat(messages: DataFrame, heartbeats: DataFrame | None) -> DataFr
     posts = M.english_posts(M.decode_messages(messages)).withColumn("english", F.lit(1))
     if heartbeats is None:
         return posts
-    beats = heartbeats.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in ("arrival_ts",) else F.col("arrival_ts")
-          for f in posts.schema.fields if f.name != "english"],
-        F.lit(0).alias("english"),
-    )
+    # A heartbeat keeps only its arrival time; every other column is null and it weighs 0.
+    columns = [
+        F.col("arrival_ts") if f.name == "arrival_ts" else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in posts.schema.fields
+        if f.name != "english"
+    ]
+    beats = heartbeats.select(*columns, F.lit(0).alias("english"))
     return posts.unionByName(beats)
 
 
