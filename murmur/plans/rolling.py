@@ -7,7 +7,7 @@ and aggregates per one-minute pane before expanding panes into windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.functions import decode
@@ -134,24 +134,47 @@ def drop_reason_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("window_start", "window_end", "outcome", "sentences")
 
 
+def _account_order(user_id: F.Column) -> F.Column:
+    """Tie order among accounts with equal posts: real ids before null, then smaller numeric id."""
+    return F.struct(user_id.isNull().alias("no_id"), user_id.try_cast("decimal(38,0)").alias("num"), user_id.alias("id"))
+
+
 def window_busiest_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, the account with the most English-post rows (ties by smaller numeric id) and its share."""
-    posts = english_feed(spark, data_dir)
-    per_account = W.sliding_counts(posts, keys=["user_id"], count_name="posts")
-    # Rank key: more posts first, then the smaller id as a number (nulls last).
-    rank = F.struct(
-        F.col("posts"),
-        F.col("user_id").isNotNull().alias("has_id"),
-        (-F.col("user_id").try_cast("decimal(38,0)")).alias("neg_id"),
+    """Per window, the account with the most English-post rows (ties by smaller numeric id) and its share.
+
+    Counting every (account, window) pair would expand each account's minutes into 15
+    windows. Instead only *bursting* accounts -- those with two or more posts within
+    some 15-minute span -- are expanded: in a window whose busiest account has two or
+    more posts, that account bursts. Where every account has one post, the answer is the
+    first account in tie order, which is a plain per-minute minimum rolled into windows.
+    """
+    posts = english_feed(spark, data_dir).select("user_id", "arrival_ts")
+    per_minute = W.pane_aggregate(posts, "arrival_ts", W.WINDOW_SLIDE, {"n": F.count(F.lit(1))}, keys=["user_id"])
+    span = W.panes_per_window(W.WINDOW_SIZE, W.WINDOW_SLIDE) - 1
+    step = Window.partitionBy("user_id").orderBy("pane_start")
+    gap = F.unix_micros("pane_start") - F.unix_micros(F.lag("pane_start").over(step))
+    flagged = per_minute.withColumn(
+        "close", (F.col("n") >= 2) | (gap <= F.lit(span * MICROS_PER_MINUTE))
     )
-    best = per_account.groupBy("window_start").agg(
-        F.max_by(F.struct("user_id", "posts"), rank).alias("top"), F.sum("posts").alias("total")
+    bursting = flagged.groupBy("user_id").agg(F.max("close").alias("bursts")).where("bursts").select("user_id")
+    candidates = per_minute.join(bursting, per_minute["user_id"].eqNullSafe(bursting["user_id"]), "left_semi")
+    per_account = W.roll_panes(candidates, W.WINDOW_SIZE, W.WINDOW_SLIDE, {"n": "sum"}, keys=["user_id"])
+    rank = F.struct(F.col("n"), F.lit(0) - F.col("user_id").isNull().cast("int"), (-F.col("user_id").try_cast("decimal(38,0)")))
+    best_burst = per_account.groupBy("window_start").agg(F.max_by(F.struct("user_id", "n"), rank).alias("burst"))
+    panes = W.pane_aggregate(
+        posts, "arrival_ts", W.WINDOW_SLIDE,
+        {"total": F.count(F.lit(1)), "first": F.min(_account_order(F.col("user_id")))},
     )
-    return best.select(
+    windows = W.roll_panes(panes, W.WINDOW_SIZE, W.WINDOW_SLIDE, {"total": "sum", "first": "min"})
+    joined = windows.join(best_burst, "window_start", "left")
+    burst_wins = F.coalesce(F.col("burst.n"), F.lit(0)) >= 2
+    top_id = F.when(burst_wins, F.col("burst.user_id")).otherwise(F.col("first.id"))
+    top_posts = F.when(burst_wins, F.col("burst.n")).otherwise(F.lit(1)).cast("bigint")
+    return joined.select(
         "window_start",
-        F.col("top.user_id").alias("top_user_id"),
-        F.col("top.posts").alias("top_posts"),
-        (F.col("top.posts") / F.col("total")).alias("share"),
+        top_id.alias("top_user_id"),
+        top_posts.alias("top_posts"),
+        (top_posts / F.col("total")).alias("share"),
     )
 
 
