@@ -1,18 +1,33 @@
-"""Command line: run one batch job over a data folder.
+"""Command line.
+
+Batch jobs over a data folder:
 
     python -m murmur <job> <data_dir> [--out PATH] [--show N]
     python -m murmur --list
+
+Standing streams over a landing folder (``counts`` prints to the console or writes
+files; ``sentiment`` writes one document per closed window). Store flags follow the
+launch conventions (``--mongo-db``, ``--mongo-collection``/``--mongoCollection``,
+``--mongoConnstr``/``--mongoConnStr``, ``--mongo-host``, ``--mongo-port``,
+``--mongo-username``/``--mongo-user``, ``--mongo-pass``) and are checked before any
+query starts; their values are never printed:
+
+    python -m murmur stream counts --landing DIR --heartbeats DIR --checkpoint DIR [--out DIR]
+    python -m murmur stream sentiment --landing DIR --heartbeats DIR --checkpoint DIR \\
+        --lexicon PATH --mongo-db results --mongo-collection windows --mongoConnstr file:/data/store
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from murmur.plans.catalog import JOBS
-from murmur.session import build_session
 
 
-def main() -> None:
+def run_batch(argv: list[str]) -> None:
+    from murmur.session import build_session
+
     parser = argparse.ArgumentParser(prog="murmur")
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("data_dir", nargs="?")
@@ -20,7 +35,7 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true", help="list the jobs")
-    args = parser.parse_args()
+    args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(sorted(JOBS)))
         return
@@ -32,5 +47,51 @@ def main() -> None:
         df.show(args.show or 20, truncate=False)
 
 
+def run_stream(argv: list[str]) -> int:
+    from murmur.plans.launch import store_options_from_argv
+
+    parser = argparse.ArgumentParser(prog="murmur stream")
+    parser.add_argument("job", choices=["counts", "sentiment"])
+    parser.add_argument("--landing", required=True)
+    parser.add_argument("--heartbeats", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--out", help="counts: write files here instead of printing")
+    parser.add_argument("--lexicon", help="sentiment: the word list (Parquet, term and weight)")
+    parser.add_argument("--master", default=None)
+    parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    args, rest = parser.parse_known_args(argv)
+    options = None
+    if args.job == "sentiment":
+        options = store_options_from_argv(rest)
+        problem = options.problem()
+        if problem:
+            print(f"launch rejected: {problem}", file=sys.stderr)
+            return 2
+    from murmur.functions.lexicon import Lexicon
+    from murmur.session import build_session
+    from murmur.streaming import rolling as RS
+
+    spark = build_session(args.master)
+    if args.job == "counts":
+        query = RS.start_rolling_counts(
+            spark, args.landing, args.heartbeats, args.checkpoint, args.out,
+            sink="parquet" if args.out else "console", available_now=args.once,
+        )
+    else:
+        lexicon = Lexicon.from_table(spark.read.parquet(args.lexicon))
+        query = RS.start_rolling_sentiment(
+            spark, args.landing, args.heartbeats, args.checkpoint, lexicon, options, available_now=args.once
+        )
+    query.awaitTermination()
+    return 0
+
+
+def main() -> None:
+    argv = sys.argv[1:]
+    if argv and argv[0] == "stream":
+        sys.exit(run_stream(argv[1:]))
+    run_batch(argv)
+
+
 if __name__ == "__main__":
     main()
