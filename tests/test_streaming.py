@@ -165,3 +165,18 @@ def test_event_time_counts_drop_posts_beyond_the_delay(spark):
     # Post 3 was created 45 minutes before the watermark of the batches before it: dropped.
     assert len(starts) == len(set(starts)) == 30
     assert sum(r["post_count"] for r in rows) == 3 * 15
+
+
+def test_landing_stream_decodes_once_and_quarantines_downstream(spark):
+    from murmur.streaming import feed as FS
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    for i in range(3):
+        land(spark, f"{root}/landing", i)
+    args = (spark, f"{root}/landing/*", f"{root}/table", f"{root}/quarantine", f"{root}/ck")
+    FS.start_message_ingest(*args, max_files_per_trigger=1)
+    FS.start_message_ingest(*args, max_files_per_trigger=1)
+    typed = FS.read_typed_messages(spark, f"{root}/table").collect()
+    assert sorted(r["msg_seq"] for r in typed) == [1, 2, 3, 4, 5]
+    quarantined = spark.read.parquet(f"{root}/quarantine").collect()
+    assert [(r["msg_seq"], r["status"], r["value"]) for r in quarantined] == [(4, "malformed", "{'broken'")]
