@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.timeparts import MICROS_PER_DAY, duration_micros, utc_date
+from murmur.functions.decode import STATUS_POST
 from murmur.operators import messages as M
 from murmur.operators import sentiment
 from murmur.operators import windows as W
 from murmur.plans.common import lexicon
 from murmur.session import fresh_dir
+from murmur.sinks.tables import DATE_PARTITION
 from murmur.sources import read_feed
 
 TALLY = ("positive", "neutral", "negative")
@@ -49,6 +51,38 @@ def daily_windows(
     return windows.select(*REPORT_COLUMNS)
 
 
+def daily_windows_from_landed(
+    spark: SparkSession,
+    landed_dir: str,
+    data_dir: str,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+) -> DataFrame:
+    """The same windows from the typed message table that the landing jobs write.
+
+    The typed table is partitioned by arrival date and already decoded, so a backfill of
+    a few days lists and reads only those days' partitions (plus the next day, cut at
+    15 minutes past midnight) and parses no JSON.
+    """
+    typed = spark.read.parquet(landed_dir)
+    span = duration_micros(W.WINDOW_SIZE)
+    if first_day is not None:
+        typed = typed.where(F.col(DATE_PARTITION) >= F.lit(first_day))
+        typed = typed.where(F.col("arrival_ts") >= F.lit(_utc_midnight(first_day)))
+    if last_day is not None:
+        typed = typed.where(F.col(DATE_PARTITION) <= F.lit(last_day + dt.timedelta(days=1)))
+        end = _utc_midnight(last_day) + dt.timedelta(microseconds=MICROS_PER_DAY + span)
+        typed = typed.where(F.col("arrival_ts") < F.lit(end))
+    posts = typed.where((F.col("status") == F.lit(STATUS_POST)) & (F.col("user_lang") == F.lit(M.ENGLISH)))
+    tallies = sentiment.post_tallies(posts.select(*M.INGEST_COLUMNS), lexicon(spark, data_dir))
+    windows = W.sliding_counts(tallies, sums=TALLY).withColumn("day", utc_date(F.col("window_start")))
+    if first_day is not None:
+        windows = windows.where(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        windows = windows.where(F.col("day") <= F.lit(last_day))
+    return windows.select(*REPORT_COLUMNS)
+
+
 def write_daily_report(windows: DataFrame, out_dir: str) -> None:
     """Write the report partitioned by day; only the days present are replaced."""
     (

@@ -48,3 +48,16 @@ def test_deduplicated_store_keeps_one_copy_per_window(spark, sf_small, tmp_path)
     bounded = kept.where(F.col("window_start").isNotNull())
     assert bounded.count() == report.count() == bounded.select("window_start", "window_end").distinct().count()
     assert set(r["doc_id"] for r in bounded.collect()) == set(r["keep_doc_id"] for r in report.collect())
+
+
+def test_backfill_from_landed_table_matches_raw(spark, sf_small, tmp_path):
+    out = str(tmp_path / "landing")
+    messages.message_ingest(spark, sf_small, out)
+    day = dt.date(2026, 3, 3)
+    landed = backfill.daily_windows_from_landed(spark, f"{out}/messages", sf_small, day, day)
+    raw = backfill.daily_windows(spark, sf_small, day, day)
+    assert sorted(landed.collect()) == sorted(raw.collect())
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(arrival_date" in plan and "from_json" not in plan
+    full = sorted(backfill.daily_windows_from_landed(spark, f"{out}/messages", sf_small).collect())
+    assert full == sorted(backfill.daily_windows(spark, sf_small).collect())
