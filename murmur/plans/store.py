@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions.timeparts import duration_micros
+from murmur.operators import windows as W
 from murmur.operators.gaps import missing_minutes
+from murmur.plans.common import english_tallies
 from murmur.plans.rolling import window_rollup
 from murmur.session import fresh_dir
 from murmur.sinks.documents import StoreOptions
@@ -56,10 +59,33 @@ def stored_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_minutes(spark, starts, "window_start")
 
 
+def windows_between(spark: SparkSession, data_dir: str, first_start, last_start) -> DataFrame:
+    """Recomputed windows starting in ``[first_start, last_start]``.
+
+    Such windows hold only rows that arrived from ``first_start`` to 15 minutes past
+    ``last_start``; that arrival-time range reaches the Parquet scan, so only the part
+    of the feed that overlaps the period is read and decoded.
+    """
+    end = F.lit(last_start) + F.expr(f"INTERVAL {duration_micros(W.WINDOW_SIZE) // 1_000_000} SECONDS")
+    tallies = english_tallies(spark, data_dir).where(
+        (F.col("arrival_ts") >= F.lit(first_start)) & (F.col("arrival_ts") < end)
+    )
+    windows = W.sliding_counts(tallies, sums=("positive", "neutral", "negative"))
+    return windows.where(F.col("window_start").between(F.lit(first_start), F.lit(last_start)))
+
+
 def stored_window_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored windows against a recomputation from the feed, for windows present in both."""
+    """Stored windows against a recomputation from the feed, for windows present in both.
+
+    Only the stored period is recomputed; its two bounds are the only values that
+    reach the driver.
+    """
     stored = kept_copies(read_stored_windows(spark, data_dir), keys=("window_start",))
-    computed = window_rollup(spark, data_dir)
+    span = stored.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+    if span["lo"] is None:
+        computed = window_rollup(spark, data_dir).limit(0)
+    else:
+        computed = windows_between(spark, data_dir, span["lo"], span["hi"])
     joined = stored.select("window_start", *[F.col(c).alias(f"stored_{c}") for c in COUNTERS]).join(
         computed.select("window_start", *[F.col(c).alias(f"computed_{c}") for c in COUNTERS]), "window_start"
     )
