@@ -62,7 +62,7 @@ def english_or_beat(messages: DataFrame, heartbeats: DataFrame | None) -> DataFr
     return posts.unionByName(beats)
 
 
-def _windowed(rows: DataFrame, sums: dict[str, F.Column], size: str, slide: str) -> DataFrame:
+def _windowed(rows: DataFrame, sums: dict[str, F.Column], size: str, slide: str, merges=None) -> DataFrame:
     """Stream aggregation into sliding windows by panes, as two chained stateful steps.
 
     Rows are first summed per ``slide``-long pane; each closed pane is then added into
@@ -74,8 +74,9 @@ def _windowed(rows: DataFrame, sums: dict[str, F.Column], size: str, slide: str)
         *[expr.alias(name) for name, expr in sums.items()]
     )
     timed = panes.select(F.window_time("p").alias("pane_time"), *sums.keys())
+    merges = merges or {}
     return timed.groupBy(F.window("pane_time", size, slide).alias("w")).agg(
-        *[F.sum(name).alias(name) for name in sums]
+        *[merges.get(name, F.sum)(name).alias(name) for name in sums]
     )
 
 
@@ -119,6 +120,30 @@ def rolling_sentiment(
     )
 
 
+def distinct_accounts(
+    messages: DataFrame,
+    heartbeats: DataFrame | None = None,
+    delay: str = "0 seconds",
+    size: str = WINDOW_SIZE,
+    slide: str = WINDOW_SLIDE,
+    lg_k: int = 14,
+) -> DataFrame:
+    """Closed windows with an estimate of distinct posting accounts: ``window_start, window_end, accounts_est``.
+
+    One HyperLogLog sketch per minute pane is unioned into each window, so state holds
+    a small sketch per open pane and window, whatever the number of accounts.
+    """
+    rows = english_or_beat(messages, heartbeats).withWatermark("arrival_ts", delay)
+    sums = {"posts": F.sum("english"), "sketch": F.hll_sketch_agg("user_id", lg_k)}
+    merges = {"sketch": lambda c: F.hll_union_agg(c, True)}
+    windows = _windowed(rows, sums, size, slide, merges)
+    return windows.where(F.col("posts") > 0).select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        F.hll_sketch_estimate("sketch").cast("double").alias("accounts_est"),
+    )
+
+
 def start_rolling_counts(
     spark: SparkSession,
     landing_dir: str,

@@ -180,3 +180,26 @@ def test_landing_stream_decodes_once_and_quarantines_downstream(spark):
     assert sorted(r["msg_seq"] for r in typed) == [1, 2, 3, 4, 5]
     quarantined = spark.read.parquet(f"{root}/quarantine").collect()
     assert [(r["msg_seq"], r["status"], r["value"]) for r in quarantined] == [(4, "malformed", "{'broken'")]
+
+
+def test_distinct_accounts_stream(spark):
+    from murmur.sources.tables import stream_feed
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{root}/beats")
+    for i in range(3):
+        land(spark, f"{root}/landing", i)
+
+    def start():
+        est = RS.distinct_accounts(stream_feed(spark, f"{root}/landing/*", 1), RS.heartbeat_stream(spark, f"{root}/beats"))
+        return (est.writeStream.option("checkpointLocation", f"{root}/ck").trigger(availableNow=True)
+                .format("parquet").start(f"{root}/out"))
+
+    RS.drain(spark, start, f"{root}/beats")
+    got = {r["window_start"]: r["accounts_est"] for r in spark.read.parquet(f"{root}/out").collect()}
+    assert len(got) == 30
+    # Four English posts from four accounts: 12:00 and 12:00:59 (accounts 1, 2), 12:01 (3), 12:15 (5).
+    assert got[D.replace(hour=11, minute=46)] == 2
+    assert got[D.replace(hour=12, minute=0)] == 3
+    assert got[D.replace(hour=12, minute=1)] == 2
+    assert got[D.replace(hour=12, minute=15)] == 1
