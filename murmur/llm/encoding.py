@@ -21,6 +21,16 @@ MEMO_WORDS = 2_000_000
 STEM_WORDS = 200_000
 
 
+LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+#: Latin letters, perhaps with ASCII marks after them (no apostrophe): two pieces that encode by themselves.
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
+
+
+def letter_symbols(tokenizer) -> dict[int, str]:
+    """The lower-case symbols that the vocabulary's merges have for each Latin letter, for ``str.translate``."""
+    return {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))[0][0] for c in LETTERS}
+
+
 def tokenizer_path(path: str | None = None) -> str:
     """The vocabulary file; by default the word-level one in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -111,10 +121,6 @@ class LibraryEncoder(WordIds):
     probes tell which kind it is.
     """
 
-    #: Words of Latin letters, perhaps with ASCII marks after them; their stems go straight to the vocabulary's merges.
-    LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
-    PLAIN = re.compile(f"([{LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
-
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
@@ -124,8 +130,7 @@ class LibraryEncoder(WordIds):
         one = self.encode_text
         self.by_word = one(" \nAb,  cd.\t") == one("Ab,") + one("cd.") == one("ab") + one(",") + one("cd") + one(".")
         self.marks: dict[str, list[int]] = {"": []}
-        normal, symbols = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.symbols = {ord(c): symbols.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in self.LETTERS} if self.by_word else {}
+        self.symbols = letter_symbols(self.tokenizer) if self.by_word else {}
         self.stems: dict[str, list[int]] = {}
         super().__init__()
 
@@ -133,7 +138,7 @@ class LibraryEncoder(WordIds):
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        tokenize, plain, found = self.tokenizer.model.tokenize, self.PLAIN.fullmatch, []
+        tokenize, plain, found = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch, []
         if len(self.stems) + len(self.marks) > STEM_WORDS:
             self.stems, self.marks = {}, {"": []}
         for word in words:
