@@ -19,14 +19,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.storage import map_arrow, materialize
+from murmur.llm.storage import free_shuffles, map_arrow, materialize
 from murmur.llm.words import find_words, hash_windows, hash_words, ranges, rows_of, text_slices
 
 WINDOW_WORDS = 13
+#: Hashes are split into a power of two of groups, each for about so much text; small inputs have 64 of them.
 GROUP_BYTES = 16 << 20
+LEAST_BITS = 6
 KEY = "passage_row_key"
 STARTS = "passage_starts"
 PLACES = "row_key long, places array<int>"
@@ -174,7 +177,7 @@ def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     block = (size + 1) // 2
     named = with_row_key(docs.where("doc_id is not null and text is not null").withColumn("doc_id", F.col("doc_id").cast("long")))
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(24, max(4, int(total // GROUP_BYTES).bit_length()))
+    bits = min(24, max(LEAST_BITS, int(total // GROUP_BYTES).bit_length()))
     hits = materialize(gather_places(hit_blocks(named, block, bits)), "anchor-hits")
     return materialize(gather_places(earlier_windows(named, hits, size, block, bits)), "passages")
 
@@ -208,13 +211,14 @@ def cut_repeats(docs: DataFrame, size: int = WINDOW_WORDS, counts: bool = True)
                 kept = np.concatenate(([0], np.cumsum(keep)))[offsets]
                 given = batch["text"].slice(first, end - first)
                 text = pa.LargeStringArray.from_buffers(end - first, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(data[keep]))
-                text = pa.compute.if_else(given.is_null(), None, text).cast(given.type)
+                text = pc.if_else(given.is_null(), None, text).cast(given.type)
                 columns = [text if name == "text" else batch[name].slice(first, end - first) for name in names]
                 removed = np.bincount(rows[gone], minlength=end - first)
                 columns += [pa.array(np.diff(bounds)), pa.array(removed.astype(np.int64))] if counts else []
                 yield pa.RecordBatch.from_arrays(columns, [*names, *extra])
 
     found = repeated_passages(docs, size).select(F.col("row_key").alias(KEY), F.col("places").alias(STARTS))
+    free_shuffles(docs.sparkSession)
     joined = with_row_key(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).join(found, KEY, "left")
     schema = docs.withColumn("doc_id", F.col("doc_id").cast("long")).schema
     for name in extra:

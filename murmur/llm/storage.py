@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 
 from murmur.session import fresh_dir, ship_package
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Delete the shuffle files of steps that nothing refers to any more.
+
+    Spark deletes them once the JVM of the driver has collected the step's plan, which may take hours; a plan is gone after two collections.
+    """
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.2)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write a step's rows to the shared folder and read them back.
 
-    The lineage ends there, so the loss of an executor never repeats earlier steps. The
-    shuffle files of the finished step are freed at once; Spark otherwise keeps them
-    until the JVM of the driver happens to collect its garbage.
+    The lineage ends there, so the loss of an executor never repeats earlier steps, whose shuffle files are freed.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
+    free_shuffles(spark)
     df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
