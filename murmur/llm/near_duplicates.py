@@ -11,9 +11,9 @@ with probability 0.9999, and with more at greater similarity.
 
 Hot groups are cut down before anything is compared: equal sets are one class, and a
 document's collections are dropped where no other class has the same value. In a table
-bucket every class is first compared with two centres only. What these links have not
-joined yet is then compared across the joined groups, so no link is lost and no group is
-expanded into all of its pairs.
+bucket every class is first compared with the bucket's first class only. Classes that these links have not
+joined to their bucket's largest group are then compared with that group and with each other, in blocks, so no link is lost and
+no pairs are written out.
 """
 
 from __future__ import annotations
@@ -22,17 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.llm.components import connected_components
 from murmur.llm.storage import map_arrow, materialize
-from murmur.llm.words import LOWER, find_words, hash_windows, hash_words, mix, rows_of, text_slices
+from murmur.llm.words import LOWER, find_words, hash_windows, hash_words, mix, ranges, rows_of, text_slices
 
 COLLECTIONS = 12
 HASHES_EACH = 2
 SHINGLE_WORDS = 4
 PERCENT = 80
+BLOCK_ROWS = 512
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -116,9 +118,8 @@ def table_entries(classes: DataFrame) -> DataFrame:
     return lists.where(F.size("v") > 1).select("rep", "n_shingles", F.explode(pairs).alias("key"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) of doc_ids whose whole sets are similar enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def shingles_of(docs: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """doc_id and shingles of the documents whose doc_id is in ``needed``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,44 +128,71 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 each = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, end - first), each], ["doc_id", "shingles"])
 
-    whole = map_arrow(texts, sets, "doc_id long, shingles array<long>")
-    left = pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = left.join(whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    union = F.size("x") + F.size("y") - common
-    return both.where(100 * common >= percent * union).select("a", "b").distinct()
+    return map_arrow(texts, sets, "doc_id long, shingles array<long>")
+
 
+def centre_links(entries: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of a bucket's first class with the others, confirmed on whole sets."""
+    centres = entries.groupBy("key").agg(F.min(F.struct("rep", "n_shingles")).alias("centre"))
+    pairs = entries.join(centres, "key").where("rep <> centre.rep")
+    # Sets can only be similar enough if the smaller one has so large a part of the larger one's size.
+    sizes = 100 * F.least("n_shingles", "centre.n_shingles") >= percent * F.greatest("n_shingles", "centre.n_shingles")
+    pairs = materialize(pairs.where(sizes).select(F.col("centre.rep").alias("a"), F.col("rep").alias("b")).distinct(), "pairs")
+    whole = shingles_of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), size)
+    left = pairs.join(whole.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    both = left.join(whole.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").distinct()
 
-def similar_sizes(a: str, b: str, percent: int) -> F.Column:
-    """Sets can only be similar enough if the smaller one has ``percent`` of the larger one's size."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+def outsiders(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """top, rep, component and outside: the classes of all buckets that still hold several components.
 
-def centre_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Every class of a bucket beside the bucket's first and last class."""
-    centres = entries.groupBy("key").agg(F.min(F.struct("rep", "n_shingles")).alias("low"), F.max(F.struct("rep", "n_shingles")).alias("high"))
-    joined = entries.join(centres.where("low.rep < high.rep"), "key")
-    sides = F.explode(F.array("low", "high")).alias("centre")
-    pairs = joined.select("rep", "n_shingles", sides).where(F.col("rep") != F.col("centre.rep"))
-    pairs = pairs.where(similar_sizes("n_shingles", "centre.n_shingles", percent))
-    return pairs.select(F.least("rep", "centre.rep").alias("a"), F.greatest("rep", "centre.rep").alias("b")).distinct()
+    ``top`` is the bucket's most frequent component, and ``outside`` tells whether the class lies in another one. Of two classes of
+    a bucket that aren't joined, at least one lies outside.
+    """
+    placed = entries.join(labels, entries["rep"] == labels["node"], "left").select("key", "rep", F.coalesce("component", "rep").alias("component"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    found = placed.join(largest.select("key", F.col("top.component").alias("top")), "key").select("top", "rep", "component").distinct()
+    return found.withColumn("outside", F.col("component") != F.col("top"))
 
 
-def cross_pairs(entries: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Classes of one bucket that are not in the same component yet.
+def outside_links(seats: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of the classes outside with all classes under the same ``top``, at least one for each component reached.
 
-    Of two such classes at least one lies outside the bucket's most frequent component, so only these
-    outsiders meet the bucket's other classes.
+    Both sides are cut into blocks, and every block of outsiders meets every block of classes in a task of its own.
     """
-    placed = entries.join(labels, entries["rep"] == labels["node"], "left").select(
-        "key", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")
+    counts = seats.groupBy("top").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("rows"), F.ceil(F.count_if("outside") / BLOCK_ROWS).cast("int").alias("asking")
     )
-    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
-    open_buckets = placed.join(largest.select("key", F.col("top.component").alias("top")), "key")
-    outside = open_buckets.where("component <> top").select("key", F.col("rep").alias("o"), F.col("n_shingles").alias("m"), F.col("component").alias("c"))
-    met = outside.join(open_buckets, "key").where("c <> component and (component = top or o < rep)")
-    return met.where(similar_sizes("m", "n_shingles", percent)).select(F.least("o", "rep").alias("a"), F.greatest("o", "rep").alias("b")).distinct()
+    asks = F.expr("transform(sequence(0, rows - 1), k -> struct(pmod(hash(rep), asking) as i, k as j, true as asks))")
+    given = F.expr("transform(sequence(0, asking - 1), k -> struct(k as i, pmod(hash(rep), rows) as j, false as asks))")
+    cells = seats.join(counts, "top").withColumn("cells", F.when(F.col("outside"), F.concat(asks, given)).otherwise(given))
+    whole = shingles_of(docs, seats.select(F.col("rep").alias("doc_id")).distinct(), size)
+    placed = cells.join(whole, cells["rep"] == whole["doc_id"]).select("top", "rep", "component", "shingles", F.inline("cells"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table["asks"].combine_chunks()
+        asking, rows = (table.filter(m) for m in (asks, pc.invert(asks)))
+        reps, components = rows["rep"].to_numpy(), rows["component"].to_numpy()
+        lists = rows["shingles"].combine_chunks()
+        hashes, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(reps)), sizes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners = hashes[order], owners[order]
+        links = []
+        for rep, component, shingles in zip(asking["rep"].to_pylist(), asking["component"].to_pylist(), asking["shingles"], strict=True):
+            own = shingles.values.to_numpy()
+            first, last = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+            common = np.bincount(owners[ranges(first, last - first)], minlength=len(reps))
+            near = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (components != component))
+            near = near[np.unique(components[near], return_index=True)[1]]
+            links += [(rep, other) for other in reps[near].tolist()]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return placed.groupBy("top", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, collections: int = COLLECTIONS, hashes_each: int = HASHES_EACH) -> DataFrame:
@@ -172,7 +200,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable by links) and kept (doc_id is
     the component's own). Rows with the same doc_id count as one document with several
-    texts. A row without doc_id is linked with nothing: its component is null and it is kept.
+    texts; of these, an empty one is its own component. A row without doc_id is linked with nothing: its component is null and it is kept.
     """
     rows = materialize(sketch(docs, size, collections, hashes_each), "minhashes")
     named = rows.where("doc_id is not null and class_hash is not null")
@@ -180,9 +208,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     classes = named.groupBy("class_hash", "n_shingles").agg(first).select("class_hash", "n_shingles", F.col("first.doc_id").alias("rep"), "first.bands")
     classes = materialize(classes, "classes")
     entries = materialize(table_entries(classes), "buckets")
-    links = materialize(confirmed(materialize(centre_pairs(entries, percent), "pairs"), docs, size, percent), "links")
-    labels = connected_components(links)
-    more = materialize(confirmed(materialize(cross_pairs(entries, labels, percent), "pairs"), docs, size, percent), "links")
+    links = materialize(centre_links(entries, docs, size, percent), "links")
+    seats = materialize(outsiders(entries, connected_components(links)), "outsiders")
+    more = materialize(outside_links(seats, docs, size, percent), "links")
     same_id = named.join(classes.select("class_hash", "n_shingles", "rep"), ["class_hash", "n_shingles"]).where("doc_id <> rep")
     repeated = named.groupBy("doc_id").agg(F.min("class_hash").alias("low"), F.max("class_hash").alias("high")).where("low <> high")
     bridges = same_id.join(repeated, "doc_id", "left_semi").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
