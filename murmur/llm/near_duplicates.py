@@ -120,7 +120,7 @@ def table_entries(classes: DataFrame) -> DataFrame:
 
 def shingles_of(docs: DataFrame, needed: DataFrame, size: int) -> DataFrame:
     """doc_id and shingles of the documents whose doc_id is in ``needed``."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
+    texts = docs.join(needed.hint("merge"), "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,6 +131,16 @@ def shingles_of(docs: DataFrame, needed: DataFrame, size: int) -> DataFrame:
     return map_arrow(texts, sets, "doc_id long, shingles array<long>")
 
 
+def candidates(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that share a bucket; all comparisons read these only.
+
+    Their number grows with the corpus, so they are joined by shuffle at every size.
+    """
+    buckets = entries.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+    needed = entries.join(buckets, "key", "left_semi").select(F.col("rep").alias("doc_id")).distinct()
+    return docs.select(F.col("doc_id").cast("long"), "text").join(needed.hint("merge"), "doc_id", "left_semi")
+
+
 def centre_links(entries: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) of a bucket's first class with the others, confirmed on whole sets."""
     centres = entries.groupBy("key").agg(F.min(F.struct("rep", "n_shingles")).alias("centre"))
@@ -208,6 +218,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     classes = named.groupBy("class_hash", "n_shingles").agg(first).select("class_hash", "n_shingles", F.col("first.doc_id").alias("rep"), "first.bands")
     classes = materialize(classes, "classes")
     entries = materialize(table_entries(classes), "buckets")
+    docs = materialize(candidates(docs, entries), "candidates")
     links = materialize(centre_links(entries, docs, size, percent), "links")
     seats = materialize(outsiders(entries, connected_components(links)), "outsiders")
     more = materialize(outside_links(seats, docs, size, percent), "links")
