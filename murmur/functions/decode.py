@@ -52,14 +52,26 @@ STRICT_JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+# The last millisecond whose microseconds fit into a timestamp.
+MAX_MILLIS = (2**63 - 1) // 1000
 # An escape that spells a letter of "delete" (d, e, l or t).
 ESCAPED_KEY_LETTER = r"\\u00(64|65|6[cC]|74)"
 
 
+def is_one_object(value: Column) -> Column:
+    """True when nothing but white space follows the first JSON object.
+
+    The JSON reader stops after the first object, so text after it shows only when the
+    value is read as the one element of an array.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    return F.coalesce(value.rlike(r"\}[ \t\r\n]*\z") & (elements == 1), F.lit(False))
+
+
 def parse_message(value: Column) -> Column:
-    """The decoded message struct (null for an empty string)."""
-    return F.from_json(value, MESSAGE_SCHEMA, STRICT_JSON_OPTIONS)
+    """The decoded message struct; null unless ``value`` is one object with nothing after it."""
+    return F.when(is_one_object(value), F.from_json(value, MESSAGE_SCHEMA, STRICT_JSON_OPTIONS))
 
 
 def may_have_delete_key(value: Column) -> Column:
@@ -73,7 +85,7 @@ def has_delete_key(value: Column) -> Column:
     candidate = may_have_delete_key(value)
     strict = F.from_json(value, VALIDITY_SCHEMA, STRICT_JSON_OPTIONS)
     keyed = F.array_contains(F.json_object_keys(value), "delete")
-    valid = strict.isNotNull() & strict[CORRUPT].isNull()
+    valid = strict.isNotNull() & strict[CORRUPT].isNull() & is_one_object(value)
     return F.when(candidate, F.coalesce(keyed & valid, F.lit(False))).otherwise(F.lit(False))
 
 
@@ -114,9 +126,9 @@ def utc_offset(parsed: Column) -> Column:
 
 
 def event_time(timestamp_ms: Column) -> Column:
-    """Creation time from ``timestamp_ms`` (milliseconds as text); null unless all digits."""
-    millis = F.when(timestamp_ms.rlike("^[0-9]+$"), timestamp_ms.try_cast("bigint"))
-    return F.timestamp_millis(millis)
+    """Creation time from ``timestamp_ms`` (milliseconds as text); null unless all digits and in range."""
+    millis = F.when(timestamp_ms.rlike(r"^[0-9]+\z"), timestamp_ms.try_cast("bigint"))
+    return F.timestamp_millis(F.when(millis <= MAX_MILLIS, millis))
 
 
 def deleted_id(parsed: Column) -> Column:

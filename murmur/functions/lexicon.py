@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Bound on the terms folded into a plan; beyond it the join path is used.
 MAX_INLINE_TERMS = 50_000
-MATCHABLE_TERM = "^[a-z]+$"
+MATCHABLE_TERM = r"^[a-z]+\z"
 
 # Labels, from most negative to most positive.
 VERY_NEGATIVE = "Very negative"

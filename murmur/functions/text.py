@@ -36,7 +36,7 @@ OUTCOMES = (OUTCOME_KEPT, REASON_EMPTY, REASON_LINK, REASON_MENTION, REASON_NON_
 
 def normalize_space(text: Column) -> Column:
     """Collapse ASCII whitespace runs to one space and trim that space at both ends."""
-    return F.regexp_replace(F.regexp_replace(text, SPACE_RUN, " "), "^ | $", "")
+    return F.trim(F.regexp_replace(text, SPACE_RUN, " "))
 
 
 def split_sentences(text: Column) -> Column:

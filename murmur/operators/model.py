@@ -53,7 +53,11 @@ class LexiconModel:
         return [self.label(t) for t in texts]
 
 
-_KINDS: dict[str, Callable[[dict], object]] = {"lexicon": lambda spec: LexiconModel(spec["weights"])}
+def load_lexicon_model(spec: dict) -> LexiconModel:
+    return LexiconModel(spec["weights"])
+
+
+_KINDS: dict[str, Callable[[dict], object]] = {"lexicon": load_lexicon_model}
 _LOADED: dict[str, object] = {}
 
 
@@ -73,13 +77,15 @@ def read_model_spec(spark, path: str) -> dict:
     return json.loads(read_text(spark, f"{path.rstrip('/')}/{MODEL_FILE}"))
 
 
-def load_python_model(key: str, spec: dict):
-    """Build (once per worker process) the Python model described by ``spec``."""
-    model = _LOADED.get(key)
-    if model is None:
-        model = _KINDS[spec["kind"]](spec)
-        _LOADED[key] = model
-    return model
+def load_python_model(spec: dict, loader: Callable[[dict], object]):
+    """Build (once per worker process) the Python model described by ``spec``.
+
+    Models are told apart by the whole spec, so one saved anew at the same path takes effect.
+    """
+    key = json.dumps(spec, sort_keys=True)
+    if key not in _LOADED:
+        _LOADED[key] = loader(spec)
+    return _LOADED[key]
 
 
 def is_python_model(spark, path: str) -> bool:
@@ -91,27 +97,29 @@ def is_python_model(spark, path: str) -> bool:
         return False
 
 
-def sentence_labeler(model_path: str, spec: dict) -> Callable[[Column], Column]:
-    """A column function: sentence text -> label, by the Python model saved at ``model_path``.
+def sentence_labeler(spec: dict) -> Callable[[Column], Column]:
+    """A column function: sentence text -> label, by the Python model of ``spec``.
 
-    The spec travels with the function; each worker process builds the model once.
+    The spec and its kind's loader travel with the function; each worker process builds the model once.
     """
+    loader = _KINDS[spec["kind"]]
 
     @F.pandas_udf("string")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_python_model(model_path, spec)
+        model = load_python_model(spec, loader)
         for texts in batches:
             yield pd.Series(model.predict(texts.tolist()), index=texts.index)
 
     return label
 
 
-def array_labeler(model_path: str, spec: dict) -> Callable[[Column], Column]:
+def array_labeler(spec: dict) -> Callable[[Column], Column]:
     """A column function: array of sentences -> array of labels, one model call per batch."""
+    loader = _KINDS[spec["kind"]]
 
     @F.pandas_udf("array<string>")
     def labels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_python_model(model_path, spec)
+        model = load_python_model(spec, loader)
         for arrays in batches:
             flat = [s for a in arrays if a is not None for s in a]
             predicted = iter(model.predict(flat))
@@ -127,7 +135,7 @@ def label_sentences(sentences: DataFrame, model_path: str, text_col: str = "sent
     if is_python_model(spark, model_path):
         ship_package(spark)
         spec = read_model_spec(spark, model_path)
-        return sentences.withColumn("label", sentence_labeler(model_path, spec)(F.col(text_col)))
+        return sentences.withColumn("label", sentence_labeler(spec)(F.col(text_col)))
     from pyspark.ml import PipelineModel
 
     model = PipelineModel.load(model_path)

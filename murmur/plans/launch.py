@@ -47,7 +47,7 @@ def sink_problem(argv: Column, job: Column) -> Column:
     port = flag_value(argv, PORT_FLAGS)
     user = flag_value(argv, USER_FLAGS)
     password = flag_value(argv, PASSWORD_FLAGS)
-    port_ok = port.rlike("^[0-9]+$") & port.try_cast("int").between(1, 65535)
+    port_ok = port.rlike(r"^[0-9]+\z") & port.try_cast("int").between(1, 65535)
     problem = (
         F.when(database.isNull(), F.lit(D.NO_DATABASE))
         .when(collection.isNull(), F.lit(D.NO_COLLECTION))

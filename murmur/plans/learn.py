@@ -24,6 +24,8 @@ from murmur.sources import read_labeled_sentences, read_lexicon
 # Regression targets for the five labels.
 LABEL_TARGETS = {"Very negative": -2.0, "Negative": -1.0, "Neutral": 0.0, "Positive": 1.0, "Very positive": 2.0}
 RIDGE_PENALTY = 1.0
+# Vocabulary size that leaves no word out; the vectorizer takes the number of words if it is smaller.
+ALL_WORDS = 2**31 - 1
 # Held-out rows for the classifier: sentence_id divisible by this.
 TEST_MODULUS = 5
 
@@ -57,7 +59,7 @@ def term_weight_fit(spark: SparkSession, data_dir: str, penalty: float = RIDGE_P
     """
     target = F.create_map(*[F.lit(x) for kv in LABEL_TARGETS.items() for x in kv])[F.col("label")]
     rows = labeled(spark, data_dir).select("tokens", target.alias("target"))
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=1 << 24).fit(rows)
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ALL_WORDS).fit(rows)
     data = vectorizer.transform(rows).select("features", "target")
     stats = data.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("target").alias("sd")).first()
     n, sd = stats["n"], stats["sd"] or 1.0
@@ -87,7 +89,7 @@ def classifier_pipeline() -> Pipeline:
     on held-out rows this beats a multinomial logistic regression on the same counts.
     """
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern="[a-z]+", gaps=False, toLowercase=True)
-    counts = CountVectorizer(inputCol="words", outputCol="features", minDF=1.0)
+    counts = CountVectorizer(inputCol="words", outputCol="features", minDF=1.0, vocabSize=ALL_WORDS)
     regression = LinearRegression(
         featuresCol="features", labelCol="target", predictionCol="prediction", regParam=CLASSIFIER_PENALTY,
         elasticNetParam=0.0, maxIter=200,

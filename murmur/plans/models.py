@@ -54,7 +54,7 @@ def model_tallies(posts: DataFrame, model_path: str, fold_extremes: bool = False
     spark = posts.sparkSession
     if MODEL.is_python_model(spark, model_path):
         ship_package(spark)
-        labeler = MODEL.array_labeler(model_path, MODEL.read_model_spec(spark, model_path))
+        labeler = MODEL.array_labeler(MODEL.read_model_spec(spark, model_path))
         labeled = eligible.withColumn("_labels", labeler(F.col("_eligible"))).drop("_eligible")
         tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
         return sentiment.with_tally(labeled, tally).drop("_labels")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import formats
 
-PLAIN_PORT = re.compile(r"^[0-9]+$")
+PLAIN_PORT = re.compile(r"[0-9]+")
 
 # Problems, in the order they are checked.
 NO_DATABASE = "no_database"
@@ -66,7 +66,7 @@ class StoreOptions:
 
 
 def port_ok(port: str) -> bool:
-    return bool(PLAIN_PORT.match(port)) and 1 <= int(port) <= 65535
+    return bool(PLAIN_PORT.fullmatch(port)) and 1 <= int(port) <= 65535
 
 
 def as_documents(windows: DataFrame) -> DataFrame:
