@@ -13,7 +13,7 @@ from murmur.llm.bpe import round_trip_digests
 from murmur.llm.length_histogram import token_counts
 from murmur.llm.near_duplicates import near_duplicates
 from murmur.llm.neighbours import nearest_neighbours
-from murmur.llm.packing import pack_documents, with_checksum
+from murmur.llm.packing import pack_layout
 from murmur.llm.quality_rules import score_quality, train_quality_model
 from murmur.llm.repeats import cut_repeats
 from murmur.llm.secret_scan import scan_secrets
@@ -38,7 +38,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, each ending with id 0, into sequences of 2048 tokens: one row per piece."""
-    return with_checksum(pack_documents(table(spark, data_dir, "documents"), capacity=2048, end_id=0))
+    return pack_layout(table(spark, data_dir, "documents"), capacity=2048, end_id=0)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

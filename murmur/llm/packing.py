@@ -181,5 +181,16 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int | None = 0, tokenizer: str | None = None) -> DataFrame:
-    """Pack ``docs`` (doc_id, text): one row per piece with its ids and its place in a sequence."""
-    return place_pieces(cut_documents(docs, capacity, end_id, tokenizer), capacity)
+    """Pack ``docs`` (doc_id, text): one row per piece with its ids and its place in a sequence.
+
+    Documents are encoded once; the pieces are placed without their ids, which join the result at the end.
+    """
+    numbered = cut_documents(docs, capacity, end_id, tokenizer).withColumn("piece_no", F.monotonically_increasing_id())
+    pieces = materialize(numbered, "pieces")
+    placed = place_pieces(pieces.drop("ids"), capacity).select("piece_no", "sequence_id", "offset")
+    return pieces.join(placed, "piece_no").drop("piece_no")
+
+
+def pack_layout(docs: DataFrame, capacity: int = 2048, end_id: int | None = 0, tokenizer: str | None = None) -> DataFrame:
+    """As :func:`pack_documents`, with a checksum of each piece's ids in place of the ids."""
+    return place_pieces(materialize(with_checksum(cut_documents(docs, capacity, end_id, tokenizer)), "pieces"), capacity)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from murmur.llm.bpe import MergeEncoder, MergeTable, encode_documents, round_trip_digests
 from murmur.llm.encoding import LibraryEncoder, tokenizer_path
 from murmur.llm.length_histogram import token_counts
-from murmur.llm.packing import pack_documents, plan_packing, with_checksum
+from murmur.llm.packing import pack_documents, pack_layout, plan_packing
 from murmur.llm.token_files import TokenFile, pack, read_token_files, tokenize_to_files, unpack, write_token_files
 
 TEXTS = [None, "", "  a b ", "don't DON'T <|endoftext|>x y<|startoftext|>", "\x85a b\xa0c É é ΑΣ Σ", "İstanbul ß ﬁ", "\n\n", "x" * 5000]
@@ -85,7 +85,9 @@ def test_token_counts_answer_every_limit(docs, library):
 
 
 def test_packing_is_gapless_and_tight(docs):
-    rows = with_checksum(pack_documents(docs, capacity=64)).collect()
+    rows = pack_layout(docs, capacity=64).collect()
+    sums = [zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pack_documents(docs, capacity=64).collect()]
+    assert sorted(sums) == sorted(r.ids_crc32 for r in rows)
     places: dict[int, list] = {}
     for row in rows:
         places.setdefault(row.sequence_id, []).append((row.offset, row.length))
