@@ -15,11 +15,16 @@ query starts; their values are never printed:
     python -m murmur stream counts --landing DIR --heartbeats DIR --checkpoint DIR [--out DIR]
     python -m murmur stream sentiment --landing DIR --heartbeats DIR --checkpoint DIR \\
         --lexicon PATH --mongo-db results --mongo-collection windows --mongoConnstr file:/data/store
+
+Windows close when later messages or a heartbeat arrive. After landing all messages that have arrived, say so:
+
+    python -m murmur heartbeat DIR
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from murmur.plans.catalog import JOBS
@@ -58,6 +63,7 @@ def run_stream(argv: list[str]) -> int:
     parser.add_argument("--out", help="counts: write files here instead of printing")
     parser.add_argument("--lexicon", help="sentiment: the word list (Parquet, term and weight)")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--delay", default="2 minutes", help="how far files and heartbeats may land out of arrival order")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     args, rest = parser.parse_known_args(argv)
     options = None
@@ -75,21 +81,43 @@ def run_stream(argv: list[str]) -> int:
     if args.job == "counts":
         query = RS.start_rolling_counts(
             spark, args.landing, args.heartbeats, args.checkpoint, args.out,
-            sink="parquet" if args.out else "console", available_now=args.once,
+            sink="parquet" if args.out else "console", available_now=args.once, delay=args.delay,
         )
     else:
         lexicon = Lexicon.from_table(spark.read.parquet(args.lexicon))
         query = RS.start_rolling_sentiment(
-            spark, args.landing, args.heartbeats, args.checkpoint, lexicon, options, available_now=args.once
+            spark, args.landing, args.heartbeats, args.checkpoint, lexicon, options, available_now=args.once, delay=args.delay
         )
-    query.awaitTermination()
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(30)
+        for progress in query.recentProgress:
+            if progress["batchId"] > reported:
+                reported = progress["batchId"]
+                if late := RS.too_late(progress):
+                    print(f"batch {reported}: {late} rows came too late and were left out; a longer --delay keeps them", file=sys.stderr)
     return 0
 
 
+def run_heartbeat(argv: list[str]) -> None:
+    from murmur.session import build_session
+    from murmur.streaming.rolling import write_heartbeat
+
+    parser = argparse.ArgumentParser(prog="murmur heartbeat")
+    parser.add_argument("heartbeats", help="the folder that the streams read heartbeats from")
+    parser.add_argument("--at", type=dt.datetime.fromisoformat, help="everything up to this time has landed (default: now)")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    write_heartbeat(build_session(args.master), args.heartbeats, args.at or dt.datetime.now(dt.timezone.utc))
+
+
 def main() -> None:
     argv = sys.argv[1:]
     if argv and argv[0] == "stream":
         sys.exit(run_stream(argv[1:]))
+    if argv and argv[0] == "heartbeat":
+        run_heartbeat(argv[1:])
+        return
     run_batch(argv)
 
 

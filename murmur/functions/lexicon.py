@@ -4,11 +4,10 @@ A sentence's score is the sum of the weights of its tokens that equal a term; ea
 occurrence counts and other tokens add 0. Only terms that are runs of a-z can ever match
 a token, so terms with a space, hyphen or apostrophe are ignored.
 
-The word list is a small dimension table. When it holds at most ``MAX_INLINE_TERMS``
-terms it is folded into the plan as one ``IN`` set per weight; Catalyst turns each into a
-hash set, so scoring is a JVM-side projection with no join and no shuffle, and the
-per-post tally never has to regroup sentences. A larger list is scored with a join
-(:func:`murmur.operators.sentiment.score_sentences_by_join`).
+The word list is a small dimension table. It is folded into the plan as one ``IN`` set per weight; Catalyst turns
+each into a hash set, so scoring is a JVM-side projection with no join and no shuffle, and the
+per-post tally never has to regroup sentences. A plan can hold ``MAX_INLINE_TERMS`` terms; for longer lists batch jobs
+can be told to score with a join (:func:`murmur.operators.sentiment.score_sentences_by_join`).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bound on the terms folded into a plan; beyond it the join path is used.
+# The most terms that are folded into a plan.
 MAX_INLINE_TERMS = 50_000
 MATCHABLE_TERM = r"^[a-z]+\z"
 
@@ -32,7 +31,7 @@ LABELS = (VERY_NEGATIVE, NEGATIVE, NEUTRAL, POSITIVE, VERY_POSITIVE)
 
 
 class LexiconTooLarge(ValueError):
-    """The word list exceeds the inline bound; score it with a join instead."""
+    """The word list has more terms than a plan can hold."""
 
 
 def label_for_score(score: Column) -> Column:
@@ -66,7 +65,9 @@ class Lexicon:
         """Read a ``term, weight`` table after checking that it fits the inline bound."""
         rows = matchable_terms(lexicon).select("term", "weight").limit(max_terms + 1).collect()
         if len(rows) > max_terms:
-            raise LexiconTooLarge(f"word list has more than {max_terms} terms, the inline bound")
+            raise LexiconTooLarge(
+                f"the word list has more than {max_terms} terms, too many for a plan; set spark.murmur.scoring to join for batch jobs"
+            )
         weights: dict[str, int] = {}
         for row in rows:
             if row["term"] is not None and row["weight"] is not None:

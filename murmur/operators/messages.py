@@ -6,7 +6,7 @@ deduplication, which aggregate with a map-side partial step first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.functions import decode
@@ -86,21 +86,47 @@ def message_status_counts(decoded: DataFrame) -> DataFrame:
 def message_key_profile(feed: DataFrame) -> DataFrame:
     """How many messages carry each top-level JSON key (strict JSON objects only)."""
     strict = F.from_json(F.col("value"), decode.VALIDITY_SCHEMA, decode.STRICT_JSON_OPTIONS)
-    valid = strict.isNotNull() & strict[decode.CORRUPT].isNull()
-    keys = F.array_distinct(F.json_object_keys(F.col("value")))
+    # The explode keeps the parse from being repeated in each condition on its result.
+    parsed = feed.select("value", F.explode(F.array(strict)).alias("strict"))
+    valid = F.col("strict").isNotNull() & F.col("strict")[decode.CORRUPT].isNull() & decode.is_one_object(F.col("value"))
+    keys = F.when(valid, F.array_distinct(F.json_object_keys(F.col("value"))))
     return (
-        feed.where(valid)
-        .select(F.explode(keys).alias("key_name"))
+        parsed.select(F.explode(keys).alias("key_name"))
         .groupBy("key_name")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
 
 
+# Microseconds from the year 1 to 1970, which make every arrival time positive.
+ERA_MICROS = 62_135_596_800_000_000
+
+
+def delivery_order(arrival: Column, msg_seq: Column) -> Column:
+    """Arrival time and delivery number in one decimal, ordered by time and then by number.
+
+    Spark finds the least of such a number by hashing, while the least of a struct needs all rows sorted.
+    """
+    time = (F.unix_micros(arrival) + F.lit(ERA_MICROS)).cast("decimal(19,0)") * F.expr(f"CAST({2**64} AS DECIMAL(20,0))")
+    return (time.cast("decimal(38,0)") + msg_seq.cast("decimal(19,0)") + F.expr(f"CAST({2**63} AS DECIMAL(19,0))")).cast("decimal(38,0)")
+
+
+def delivery_number(order: Column) -> Column:
+    """The delivery number in a :func:`delivery_order`."""
+    return (order % F.expr(f"CAST({2**64} AS DECIMAL(20,0))") - F.expr(f"CAST({2**63} AS DECIMAL(19,0))")).cast("bigint")
+
+
+def delivery_time(order: Column) -> Column:
+    """The arrival time in a :func:`delivery_order`."""
+    number = order % F.expr(f"CAST({2**64} AS DECIMAL(20,0))")
+    micros = ((order - number) / F.expr(f"CAST({2**64} AS DECIMAL(20,0))")).cast("bigint") - F.lit(ERA_MICROS)
+    return F.timestamp_micros(micros)
+
+
 def deduplicated_messages(feed: DataFrame) -> DataFrame:
     """One row per distinct ``value`` (byte for byte): the earliest delivery, ties by lower msg_seq."""
-    first = F.min(F.struct("arrival_ts", "msg_seq")).alias("first")
+    first = F.min(delivery_order(F.col("arrival_ts"), F.col("msg_seq"))).alias("first")
     return feed.groupBy("value").agg(first).select(
-        F.col("first.msg_seq").alias("msg_seq"), F.col("first.arrival_ts").alias("arrival_ts"), "value"
+        delivery_number(F.col("first")).alias("msg_seq"), delivery_time(F.col("first")).alias("arrival_ts"), "value"
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from murmur.plans import accounts, approx, backfill, deletes, health, launch, learn, messages, models, rolling, sentences, store
+from murmur.plans import accounts, approx, backfill, deletes, health, launch, learn, messages, models, rolling, sentences, store, trends
 
 JOBS = {
     # Messages and feed health
@@ -64,6 +64,9 @@ JOBS = {
     "stored_window_drift": store.stored_window_drift,
     "window_documents_upsert": store.window_documents_upsert,
     "validate_sink_args": launch.validate_sink_args,
+    # What is talked about
+    "trending_terms": trends.trending_terms,
+    "mention_sentiment": trends.mention_sentiment,
     # Estimates
     "approx_distinct_accounts": approx.approx_distinct_accounts,
     "approx_top_terms": approx.approx_top_terms,

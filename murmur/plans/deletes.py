@@ -30,16 +30,13 @@ def feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def deleted_post_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delete notice with whether the post it names occurs in the feed, and its first arrival.
 
-    Posts are reduced to one row per id (a partial min) before the join, so the join
-    sees at most one post row per notice key.
+    Only posts that a notice names are grouped; they are few beside all posts of the feed.
     """
-    firsts = (
-        M.posts(decoded_feed(spark, data_dir))
-        .where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("deleted_id"))
-        .agg(F.min("arrival_ts").alias("first_post_arrival"))
-    )
-    matched = feed_notices(spark, data_dir).join(firsts, "deleted_id", "left")
+    notices = feed_notices(spark, data_dir)
+    posts = M.posts(decoded_feed(spark, data_dir)).select(F.col("id").alias("deleted_id"), "arrival_ts")
+    named = posts.join(notices.select("deleted_id").distinct(), "deleted_id", "left_semi")
+    firsts = named.groupBy("deleted_id").agg(F.min("arrival_ts").alias("first_post_arrival"))
+    matched = notices.join(firsts, "deleted_id", "left")
     return matched.select(
         "msg_seq", "deleted_id", F.col("first_post_arrival").isNotNull().alias("found"), "first_post_arrival"
     )

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import text as T
-from murmur.functions.lexicon import LABELS, LexiconTooLarge, label_for_score
+from murmur.functions.lexicon import LABELS, label_for_score
 from murmur.operators.sentiment import score_sentences_by_join
-from murmur.plans.common import lexicon
+from murmur.plans.common import lexicon, scores_by_join
 from murmur.session import fresh_dir
 from murmur.sources import read_labeled_sentences, read_lexicon
 
@@ -39,12 +39,12 @@ def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How word-list labels line up with human labels: rows per (label, predicted)."""
     rows = labeled(spark, data_dir)
-    try:
-        scored = rows.withColumn("score", lexicon(spark, data_dir).score_tokens("tokens"))
-    except LexiconTooLarge:
+    if scores_by_join(spark):
         keyed = rows.select(F.col("sentence_id").alias("msg_seq"), F.lit(0).alias("pos"), "tokens", "label")
         scores = score_sentences_by_join(keyed, read_lexicon(spark, data_dir))
         scored = keyed.join(scores.select("msg_seq", "pos", "score"), ["msg_seq", "pos"])
+    else:
+        scored = rows.withColumn("score", lexicon(spark, data_dir).score_tokens("tokens"))
     predicted = scored.select("label", label_for_score(F.col("score")).alias("predicted"))
     return predicted.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("sentences"))
 

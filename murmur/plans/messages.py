@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur.operators import messages as M
-from murmur.plans.common import decoded_feed, english_feed, spread
+from murmur.plans.common import decoded_feed, english_feed, feed
 from murmur.session import fresh_dir
 from murmur.sinks.tables import read_partitioned, write_partitioned
 from murmur.sources import read_feed
@@ -54,7 +54,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level JSON keys occur in the feed and in how many messages."""
-    return M.message_key_profile(spread(read_feed(spark, data_dir)))
+    return M.message_key_profile(feed(spark, data_dir))
 
 
 def deduplicated_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from murmur.operators import windows as W
 from murmur.operators import messages
 from murmur.operators.gaps import missing_minutes
 from murmur.plans.common import decoded_feed, english_feed, english_tallies
+from murmur.session import fresh_dir
 from murmur.sources import read_feed
 
 TALLY = ("positive", "neutral", "negative")
@@ -81,16 +82,17 @@ def window_first_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling sentiment plus the id of each window's earliest English-post row (ties by lower msg_seq)."""
     tallies = english_tallies(spark, data_dir)
     measures = {
-        "first": F.min(F.struct("arrival_ts", "msg_seq", "id")),
+        "first": F.min(messages.delivery_order(F.col("arrival_ts"), F.col("msg_seq"))),
         **{c: F.sum(c) for c in TALLY},
     }
     panes = W.pane_aggregate(tallies, "arrival_ts", W.WINDOW_SLIDE, measures)
     rolled = W.roll_panes(panes, W.WINDOW_SIZE, W.WINDOW_SLIDE, {"first": "min", **{c: "sum" for c in TALLY}})
-    return rolled.select(
-        "window_start",
-        "window_end",
-        F.col("first.id").alias("first_id"),
-        *[F.col(c).cast("bigint").alias(c) for c in TALLY],
+    rolled = rolled.withColumn("msg_seq", messages.delivery_number(F.col("first")))
+    # Only the messages that come first in some window are decoded for their ids.
+    named = read_feed(spark, data_dir).join(rolled.select("msg_seq").distinct(), "msg_seq", "left_semi")
+    ids = messages.decode_messages(named).select("msg_seq", F.col("id").alias("first_id"))
+    return rolled.join(ids, "msg_seq").select(
+        "window_start", "window_end", "first_id", *[F.col(c).cast("bigint").alias(c) for c in TALLY]
     )
 
 
@@ -98,12 +100,11 @@ def distinct_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling English post counts where a post id counts once, at its earliest arrival.
 
     The earliest arrival per id is a partial (map-side) min, so a hot id costs one row
-    per task in the shuffle. Rows without an id each count.
+    per task in the shuffle. Rows without an id each count: they are told apart by their delivery number.
     """
-    posts = english_feed(spark, data_dir).select("id", "arrival_ts")
-    firsts = posts.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("arrival_ts").alias("arrival_ts"))
-    counted = firsts.select("arrival_ts").unionByName(posts.where(F.col("id").isNull()).select("arrival_ts"))
-    return W.sliding_counts(counted).select("window_start", "window_end", "post_count")
+    unnamed = F.when(F.col("id").isNull(), F.col("msg_seq")).alias("unnamed")
+    firsts = english_feed(spark, data_dir).groupBy("id", unnamed).agg(F.min("arrival_ts").alias("arrival_ts"))
+    return W.sliding_counts(firsts).select("window_start", "window_end", "post_count")
 
 
 def event_time_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,28 +144,26 @@ def window_busiest_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, the account with the most English-post rows (ties by smaller numeric id) and its share.
 
     Counting every (account, window) pair would expand each account's minutes into 15
-    windows. Instead only *bursting* accounts -- those with two or more posts within
-    some 15-minute span -- are expanded: in a window whose busiest account has two or
-    more posts, that account bursts. Where every account has one post, the answer is the
+    windows. Instead only *busy* minutes are expanded -- those in which an account posted twice, or
+    posted again within less than a window before or after: an account with two or more posts in a window
+    has only busy minutes there. Where every account has one post, the answer is the
     first account in tie order, which is a plain per-minute minimum rolled into windows.
+    The posts per account and minute are written once and everything else is derived from them.
     """
     posts = english_feed(spark, data_dir).select("user_id", "arrival_ts")
     per_minute = W.pane_aggregate(posts, "arrival_ts", W.WINDOW_SLIDE, {"n": F.count(F.lit(1))}, keys=["user_id"])
-    span = W.panes_per_window(W.WINDOW_SIZE, W.WINDOW_SLIDE) - 1
+    path = fresh_dir(spark, "account-minutes")
+    per_minute.write.parquet(path)
+    per_minute = spark.read.schema(per_minute.schema).parquet(path)
+    span = F.lit((W.panes_per_window(W.WINDOW_SIZE, W.WINDOW_SLIDE) - 1) * MICROS_PER_MINUTE)
     step = Window.partitionBy("user_id").orderBy("pane_start")
-    gap = F.unix_micros("pane_start") - F.unix_micros(F.lag("pane_start").over(step))
-    flagged = per_minute.withColumn(
-        "close", (F.col("n") >= 2) | (gap <= F.lit(span * MICROS_PER_MINUTE))
-    )
-    bursting = flagged.groupBy("user_id").agg(F.max("close").alias("bursts")).where("bursts").select("user_id")
-    candidates = per_minute.join(bursting, per_minute["user_id"].eqNullSafe(bursting["user_id"]), "left_semi")
-    per_account = W.roll_panes(candidates, W.WINDOW_SIZE, W.WINDOW_SLIDE, {"n": "sum"}, keys=["user_id"])
+    at = F.unix_micros("pane_start")
+    after, before = at - F.lag(at).over(step), F.lead(at).over(step) - at
+    busy = per_minute.withColumn("gap", F.least(after, before)).where((F.col("n") >= 2) | (F.col("gap") <= span))
+    per_account = W.roll_panes(busy, W.WINDOW_SIZE, W.WINDOW_SLIDE, {"n": "sum"}, keys=["user_id"])
     rank = F.struct(F.col("n"), F.lit(0) - F.col("user_id").isNull().cast("int"), (-F.col("user_id").try_cast("decimal(38,0)")))
     best_burst = per_account.groupBy("window_start").agg(F.max_by(F.struct("user_id", "n"), rank).alias("burst"))
-    panes = W.pane_aggregate(
-        posts, "arrival_ts", W.WINDOW_SLIDE,
-        {"total": F.count(F.lit(1)), "first": F.min(_account_order(F.col("user_id")))},
-    )
+    panes = per_minute.groupBy("pane_start").agg(F.sum("n").alias("total"), F.min(_account_order(F.col("user_id"))).alias("first"))
     windows = W.roll_panes(panes, W.WINDOW_SIZE, W.WINDOW_SLIDE, {"total": "sum", "first": "min"})
     joined = windows.join(best_burst, "window_start", "left")
     burst_wins = F.coalesce(F.col("burst.n"), F.lit(0)) >= 2

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import formats
-from murmur.functions.lexicon import LexiconTooLarge, matchable_terms
+from murmur.functions.lexicon import matchable_terms
 from murmur.functions.timeparts import utc_date
 from murmur.operators import sentences as S
 from murmur.operators import sentiment
-from murmur.plans.common import english_feed, english_tallies, lexicon
+from murmur.plans.common import english_feed, english_tallies, lexicon, scores_by_join
 from murmur.sources import read_lexicon
 
 
@@ -45,10 +45,9 @@ def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible sentence's word-list score and five-way label."""
     tokenized = _tokenized(spark, data_dir)
-    try:
-        return sentiment.sentence_scores(tokenized, lexicon(spark, data_dir))
-    except LexiconTooLarge:
+    if scores_by_join(spark):
         return sentiment.score_sentences_by_join(tokenized, read_lexicon(spark, data_dir))
+    return sentiment.sentence_scores(tokenized, lexicon(spark, data_dir))
 
 
 def post_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +102,7 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matched_per_sentence(spark: SparkSession, data_dir: str, tokenized: DataFrame) -> DataFrame:
     """``arrival_ts, n_tokens, n_matched`` per eligible sentence."""
-    try:
-        lex = lexicon(spark, data_dir)
-        return tokenized.select("arrival_ts", F.size("tokens").alias("n_tokens"), lex.matched_tokens("tokens").alias("n_matched"))
-    except LexiconTooLarge:
+    if scores_by_join(spark):
         terms = _terms(spark, data_dir)
         hits = (
             tokenized.select("msg_seq", "pos", F.explode("tokens").alias("term"))
@@ -116,6 +112,8 @@ def _matched_per_sentence(spark: SparkSession, data_dir: str, tokenized: DataFra
         )
         joined = tokenized.join(hits, ["msg_seq", "pos"], "left")
         return joined.select("arrival_ts", F.size("tokens").alias("n_tokens"), F.coalesce("n_matched", F.lit(0)).alias("n_matched"))
+    matched = lexicon(spark, data_dir).matched_tokens("tokens")
+    return tokenized.select("arrival_ts", F.size("tokens").alias("n_tokens"), matched.alias("n_matched"))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +149,11 @@ def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_rows_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``arrival_ts, score`` for every eligible sentence of English posts, scored in place."""
+    """``arrival_ts, score`` for every eligible sentence of English posts."""
+    if scores_by_join(spark):
+        tokenized = _tokenized(spark, data_dir).select("msg_seq", "pos", "arrival_ts", "tokens")
+        scores = sentiment.score_sentences_by_join(tokenized, read_lexicon(spark, data_dir))
+        return tokenized.join(scores, ["msg_seq", "pos"]).select("arrival_ts", "score")
     scored = sentiment.with_scores(english_feed(spark, data_dir), lexicon(spark, data_dir))
     return scored.select("arrival_ts", F.explode("_scores").alias("score"))
 

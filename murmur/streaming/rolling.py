@@ -1,17 +1,17 @@
 """The rolling jobs as standing Structured Streaming queries.
 
 Messages are read from a landing folder as a file stream (files are taken oldest
-first, so land them in arrival order). Time is the arrival time, so with a watermark
-delay of zero no row is late; each window is aggregated in the state store and written
-once, in append mode, when the watermark passes its end. Sinks are checkpointed file
+first). Time is the arrival time; each window is aggregated in the state store and written
+once, in append mode, when the watermark passes its end. The watermark stays ``DELAY`` behind the latest arrival
+time, so files and heartbeats may land out of order by that much without a post being lost. Sinks are checkpointed file
 sinks, so a stop and a restart from the checkpoint neither lose nor repeat a window.
 
 Spark's watermark only moves when rows arrive. To close the last windows of an idle
 stream, a *heartbeat* -- a one-row file holding only an arrival time -- is landed in a
 separate heartbeat folder that the query reads as a second stream. Heartbeats reach the
 aggregation with weight zero, so they move the watermark without being counted; windows
-that hold only heartbeats are dropped after aggregation. A live deployment lands a
-heartbeat every minute or so; a bounded replay lands one after its input is drained
+that hold only heartbeats are dropped after aggregation. A heartbeat says that everything which arrived before its time has
+landed, up to the delay. A live deployment lands one every minute or so (``python -m murmur heartbeat``); a bounded replay lands one after its input is drained
 (:func:`drain`).
 """
 
@@ -34,6 +34,8 @@ from murmur.sinks.documents import StoreOptions, batch_document_writer
 from murmur.sources.tables import FEED_SCHEMA, stream_feed
 
 TALLY = ("positive", "neutral", "negative")
+# How far files and heartbeats may land out of arrival order.
+DELAY = "2 minutes"
 
 
 def heartbeat_stream(spark: SparkSession, heartbeat_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def _windowed(rows: DataFrame, sums: dict[str, F.Column], size: str, slide: str,
 def rolling_counts(
     messages: DataFrame,
     heartbeats: DataFrame | None = None,
-    delay: str = "0 seconds",
+    delay: str = DELAY,
     size: str = WINDOW_SIZE,
     slide: str = WINDOW_SLIDE,
 ) -> DataFrame:
@@ -99,7 +101,7 @@ def rolling_sentiment(
     messages: DataFrame,
     lexicon: Lexicon,
     heartbeats: DataFrame | None = None,
-    delay: str = "0 seconds",
+    delay: str = DELAY,
     size: str = WINDOW_SIZE,
     slide: str = WINDOW_SLIDE,
     fold_extremes: bool = False,
@@ -123,7 +125,7 @@ def rolling_sentiment(
 def distinct_accounts(
     messages: DataFrame,
     heartbeats: DataFrame | None = None,
-    delay: str = "0 seconds",
+    delay: str = DELAY,
     size: str = WINDOW_SIZE,
     slide: str = WINDOW_SLIDE,
     lg_k: int = 14,
@@ -153,7 +155,7 @@ def start_rolling_counts(
     sink: str = "parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    delay: str = "0 seconds",
+    delay: str = DELAY,
 ) -> StreamingQuery:
     """Start the rolling count stream; ``sink`` is ``console`` or a file format such as ``parquet``."""
     counts = rolling_counts(
@@ -181,7 +183,7 @@ def start_rolling_sentiment(
     options: StoreOptions,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    delay: str = "0 seconds",
+    delay: str = DELAY,
     connector: str | None = None,
     per_batch: bool = False,
 ) -> StreamingQuery:
@@ -211,6 +213,11 @@ def read_documents(spark: SparkSession, options: StoreOptions) -> DataFrame:
     return spark.read.schema(schema).options(**formats.DOCUMENT_JSON_OPTIONS).json(document_folder(options))
 
 
+def too_late(progress: dict) -> int:
+    """The rows that a micro-batch left out because their windows were closed."""
+    return sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in progress.get("stateOperators", []))
+
+
 def last_watermark(query: StreamingQuery) -> dt.datetime | None:
     """The latest event-time watermark a query reported, if any."""
     marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
@@ -225,7 +232,7 @@ def drain(
     start: Callable[[], StreamingQuery],
     heartbeat_dir: str,
     size: str = WINDOW_SIZE,
-    delay: str = "0 seconds",
+    delay: str = DELAY,
 ) -> None:
     """Run an ``availableNow`` query over what has landed, then close its last windows.
 

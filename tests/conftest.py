@@ -48,3 +48,11 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def scoring_by_join(spark):
+    """Batch jobs score with a join instead of a word list folded into the plan."""
+    spark.conf.set("spark.murmur.scoring", "join")
+    yield
+    spark.conf.unset("spark.murmur.scoring")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from murmur.plans import rolling
+from murmur.plans import messages, rolling
 
-# The scan reads only what decoding, timing and spreading need (never msg_key).
-NARROW_SCAN = "ReadSchema: struct<msg_seq:bigint,arrival_ts:timestamp,value:string>"
+# The scan reads only what decoding and timing need.
+NARROW_SCAN = "ReadSchema: struct<arrival_ts:timestamp,value:string>"
 
 
 def physical(df) -> str:
@@ -25,3 +25,13 @@ def test_counts_plan_has_two_aggregation_shuffles(spark, sf_small):
     assert NARROW_SCAN in plan
     assert plan.count("ENSURE_REQUIREMENTS") == 2
     assert plan.count("partial_") >= 2
+
+
+def test_posts_are_counted_once_in_one_scan(spark, sf_small):
+    plan = physical(rolling.distinct_post_counts(spark, sf_small))
+    assert plan.count("FileScan") == 1
+
+
+def test_repeated_messages_are_found_without_sorting_their_texts(spark, sf_small):
+    plan = physical(messages.deduplicated_messages(spark, sf_small))
+    assert "HashAggregate" in plan and "Sort" not in plan

@@ -24,14 +24,13 @@ WORD_LIST_JOBS = [
     "rolling_sentiment",
     "lexicon_coverage",
     "lexicon_label_agreement",
+    "model_sentiment",
+    "model_rolling_sentiment",
 ]
 
 
 @pytest.mark.parametrize("job", WORD_LIST_JOBS)
-def test_join_scoring_path_matches_reference_sql(spark, data_root, job, monkeypatch):
-    from murmur.plans import common
-
-    monkeypatch.setattr(common, "INLINE_TERM_BOUND", 10)
+def test_join_scoring_path_matches_reference_sql(spark, data_root, job, scoring_by_join):
     data_dir = f"{data_root}/sf0.001"
     df = catalog.JOBS[job](spark, data_dir)
     assert_same_rows(df, duck(data_dir), statement(job))

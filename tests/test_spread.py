@@ -1,20 +1,23 @@
-"""Spreading under-split scans before heavy per-row work."""
+"""Spreading the feed over partitions on request."""
 
 from __future__ import annotations
 
 from murmur.plans.common import spread
 
 
-def test_under_split_scan_is_spread_evenly(spark):
+def test_rows_are_spread_evenly_over_the_partitions_asked_for(spark):
     df = spark.range(0, 4000, numPartitions=1).withColumnRenamed("id", "msg_seq")
-    spread_df = spread(df)
-    target = spark.sparkContext.defaultParallelism
-    assert spread_df.rdd.getNumPartitions() == target
-    sizes = spread_df.rdd.glom().map(len).collect()
-    assert sum(sizes) == 4000 and max(sizes) < 2 * 4000 / target
+    sizes = spread(df, 6).rdd.glom().map(len).collect()
+    assert len(sizes) == 6 and sum(sizes) == 4000 and max(sizes) < 2 * 4000 / 6
 
 
-def test_well_split_scan_is_left_alone(spark):
-    target = spark.sparkContext.defaultParallelism
-    df = spark.range(0, 100, numPartitions=target).withColumnRenamed("id", "msg_seq")
-    assert spread(df) is df
+def test_rows_with_the_same_key_share_a_partition(spark):
+    df = spark.range(0, 400, numPartitions=3).selectExpr("id AS msg_seq", "id % 5 AS utc_offset")
+    parts = spread(df, 4, "utc_offset").rdd.glom().collect()
+    assert len(parts) == 4
+    assert sum(len({r["utc_offset"] for r in part}) for part in parts) == 5
+
+
+def test_a_scan_is_left_alone_unless_asked(spark):
+    df = spark.range(0, 100, numPartitions=1)
+    assert spread(df, None) is df

@@ -51,6 +51,25 @@ def test_counts_stream_survives_restart_and_closes_idle_windows(spark):
     assert sum(r["post_count"] for r in rows) == 4 * 15
 
 
+def test_posts_that_land_after_a_later_heartbeat_count(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    beats, noon = f"{root}/beats", D.replace(hour=12)
+    for name, second in (("1", 0), ("2", 40)):
+        rows = [(int(name), name, noon + dt.timedelta(seconds=second), post(int(name)))]
+        spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{root}/{name}")
+
+    def start():
+        return RS.start_rolling_counts(spark, f"{root}/landing*/", beats, f"{root}/ck", f"{root}/out")
+
+    os.rename(f"{root}/1", f"{root}/landing1")
+    RS.write_heartbeat(spark, beats, noon + dt.timedelta(minutes=1))
+    start().awaitTermination()
+    start().awaitTermination()
+    os.rename(f"{root}/2", f"{root}/landing2")
+    RS.drain(spark, start, beats)
+    assert sum(r["post_count"] for r in spark.read.parquet(f"{root}/out").collect()) == 30
+
+
 def test_sentiment_stream_writes_one_document_per_window(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing, beats = f"{root}/landing", f"{root}/beats"
@@ -167,6 +186,25 @@ def test_event_time_counts_drop_posts_beyond_the_delay(spark):
     assert sum(r["post_count"] for r in rows) == 3 * 15
 
 
+def test_a_post_dated_far_ahead_closes_no_windows(spark):
+    from murmur.sources.tables import stream_feed
+    from murmur.streaming import feed as FS
+
+    root, noon = tempfile.mkdtemp(prefix="stream-"), D.replace(hour=12, tzinfo=dt.timezone.utc)
+    os.makedirs(f"{root}/beats")
+    for i, ahead in enumerate((dt.timedelta(days=900), dt.timedelta(0), dt.timedelta(0))):
+        at = noon + dt.timedelta(minutes=i)
+        rows = [_post_at(i, i, at, int((at + ahead).timestamp() * 1000))]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/{i:02d}")
+
+    def start():
+        counts = FS.event_time_counts(stream_feed(spark, f"{root}/landing/*", 1), RS.heartbeat_stream(spark, f"{root}/beats"))
+        return counts.writeStream.option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).format("parquet").start(f"{root}/out")
+
+    RS.drain(spark, start, f"{root}/beats", delay="10 minutes")
+    assert sum(r["post_count"] for r in spark.read.parquet(f"{root}/out").collect()) == 3 * 15
+
+
 def test_landing_stream_decodes_once_and_quarantines_downstream(spark):
     from murmur.streaming import feed as FS
 

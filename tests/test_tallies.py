@@ -98,11 +98,11 @@ def test_join_tallies_equal_inline_tallies(spark):
         assert inline == joined
 
 
-def test_large_word_list_falls_back_to_join(spark, sf_small, monkeypatch):
-    from murmur.plans import common, rolling
+def test_scoring_by_join_is_chosen_by_a_setting(spark, sf_small, scoring_by_join):
+    from murmur.plans import rolling
 
-    inline = sorted(rolling.rolling_sentiment(spark, sf_small).collect())
-    monkeypatch.setattr(common, "INLINE_TERM_BOUND", 10)
     joined_df = rolling.rolling_sentiment(spark, sf_small)
     assert "INSET" not in joined_df._jdf.queryExecution().executedPlan().toString()
-    assert sorted(joined_df.collect()) == inline
+    joined = sorted(joined_df.collect())
+    spark.conf.unset("spark.murmur.scoring")
+    assert joined == sorted(rolling.rolling_sentiment(spark, sf_small).collect())
