@@ -21,28 +21,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from murmur.functions.decode import STATUS_DELETE, STATUS_POST
 from murmur.functions.timeparts import utc_date
-from murmur.sinks.tables import DATE_PARTITION
+from murmur.sinks.tables import DATE_PARTITION, read_if_written
 
 DELIVERY_COLUMNS = ("msg_seq", "id", "user_id", "user_lang", "arrival_ts")
 DELETION_COLUMNS = ("msg_seq", "deleted_id", "arrival_ts")
 ARCHIVE_COLUMNS = ("id", "user_id", "user_lang", "first_arrival", "last_arrival", "deliveries", "deleted")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Append the rows whose ``msg_seq`` the log at ``path`` does not hold yet."""
     dated = rows.withColumn(DATE_PARTITION, utc_date(F.col("arrival_ts")))
-    existing = _read_or_none(spark, path)
+    existing = read_if_written(spark, path)
     if existing is not None:
         span = dated.agg(F.min(DATE_PARTITION).alias("lo"), F.max(DATE_PARTITION).alias("hi")).first()
         if span["lo"] is None:
@@ -93,16 +85,16 @@ def archive_from_logs(deliveries: DataFrame, deletions: DataFrame | None) -> Dat
 
 
 def rebuild_archive(spark: SparkSession, archive_dir: str) -> None:
-    deliveries = _read_or_none(spark, f"{archive_dir}/deliveries")
+    deliveries = read_if_written(spark, f"{archive_dir}/deliveries")
     if deliveries is None:
         return
-    deletions = _read_or_none(spark, f"{archive_dir}/deletions")
+    deletions = read_if_written(spark, f"{archive_dir}/deletions")
     archive = archive_from_logs(deliveries, deletions)
     archive.write.mode("overwrite").parquet(f"{archive_dir}/posts")
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    archive = _read_or_none(spark, f"{archive_dir}/posts")
+    archive = read_if_written(spark, f"{archive_dir}/posts")
     if archive is None:
         return spark.createDataFrame(
             [],

@@ -71,9 +71,14 @@ def posts(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == F.lit(STATUS_POST))
 
 
+def is_unusable(status: Column) -> Column:
+    """Broken messages and notices without an account language."""
+    return status.isin(STATUS_MALFORMED, STATUS_NO_LANGUAGE)
+
+
 def message_quarantine(decoded: DataFrame) -> DataFrame:
     """Messages that cannot be used, with their raw text copied byte for byte."""
-    return decoded.where(F.col("status").isin(STATUS_MALFORMED, STATUS_NO_LANGUAGE)).select(
+    return decoded.where(is_unusable(F.col("status"))).select(
         "msg_seq", "arrival_ts", "status", "value"
     )
 

@@ -83,12 +83,12 @@ def daily_windows_from_landed(
     return windows.select(*REPORT_COLUMNS)
 
 
-def write_daily_report(windows: DataFrame, out_dir: str) -> None:
-    """Write the report partitioned by day; only the days present are replaced."""
+def write_daily_report(windows: DataFrame, out_dir: str, whole: bool = False) -> None:
+    """Write the report partitioned by day; only the days present are replaced, or with ``whole`` all days."""
     (
         windows.hint("rebalance", "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("day")
         .parquet(out_dir)
     )
@@ -103,5 +103,5 @@ def daily_window_report(
 ) -> DataFrame:
     """Backfill the days ``first_day`` .. ``last_day`` (all days by default) and return the table."""
     out_dir = out_dir or fresh_dir(spark, "daily-window-report")
-    write_daily_report(daily_windows(spark, data_dir, first_day, last_day), out_dir)
+    write_daily_report(daily_windows(spark, data_dir, first_day, last_day), out_dir, whole=first_day is None and last_day is None)
     return spark.read.parquet(out_dir).select(*REPORT_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from murmur.plans import accounts, approx, backfill, deletes, health, launch, learn, messages, models, rolling, sentences, store, trends
+from murmur.plans import accounts, approx, backfill, deletes, health, launch, learn, messages, models, rolling, sentences, store, threads, trends
 
 JOBS = {
     # Messages and feed health
@@ -58,6 +58,8 @@ JOBS = {
     "deleted_post_matches": deletes.deleted_post_matches,
     "rolling_counts_net_of_deletes": deletes.rolling_counts_net_of_deletes,
     "post_archive_upsert": deletes.post_archive_upsert,
+    "compliance_purge": deletes.compliance_purge,
+    "thread_sentiment": threads.thread_sentiment,
     # Result store
     "stored_window_dedup": store.stored_window_dedup,
     "stored_window_gaps": store.stored_window_gaps,

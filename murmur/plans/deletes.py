@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import decode
-from murmur.functions.decode import STATUS_DELETE
+from murmur.functions.decode import STATUS_DELETE, STATUS_MALFORMED
 from murmur.operators import messages as M
 from murmur.operators import windows as W
 from murmur.operators.archive import merge_posts, read_archive
 from murmur.plans.common import decoded_feed
 from murmur.session import fresh_dir
+from murmur.sinks.tables import read_partitioned, write_partitioned
 from murmur.sources import read_feed
 
 
@@ -60,3 +61,30 @@ def post_archive_upsert(spark: SparkSession, data_dir: str, archive_dir: str | N
     archive_dir = archive_dir or fresh_dir(spark, "post-archive")
     merge_posts(spark, archive_dir, decoded_feed(spark, data_dir))
     return read_archive(spark, archive_dir)
+
+
+def location_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """user_id and the greatest post id up to which the account's locations are withdrawn."""
+    value = F.col("value")
+    feed = read_feed(spark, data_dir).where(value.contains("scrub_geo") | value.contains("\\u00"))
+    usable = M.decode_messages(feed).where(F.col("status") != F.lit(STATUS_MALFORMED))
+    up_to = F.get_json_object("value", "$.scrub_geo.up_to_status_id").try_cast("decimal(38,0)")
+    notices = usable.select(F.get_json_object("value", "$.scrub_geo.user_id").alias("user_id"), up_to.alias("up_to"))
+    return notices.where("user_id IS NOT NULL AND up_to IS NOT NULL").groupBy("user_id").agg(F.max("up_to").alias("up_to"))
+
+
+def compliance_purge(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the feed's posts without withdrawn content, and return what was kept.
+
+    Posts that a delete notice names are left out with all their redeliveries. Posts whose location was withdrawn stay without
+    geo, coordinates and place. Notices apply whenever they arrived. The archive holds no raw messages.
+    """
+    archive_dir = archive_dir or fresh_dir(spark, "purged-posts")
+    withdrawn = feed_notices(spark, data_dir).select(F.col("deleted_id").alias("id")).distinct()
+    kept = M.posts(decoded_feed(spark, data_dir)).join(withdrawn, "id", "left_anti")
+    located = kept.join(location_notices(spark, data_dir), "user_id", "left")
+    removed = F.coalesce(F.col("id").try_cast("decimal(38,0)") <= F.col("up_to"), F.lit(False))
+    places = [F.when(~removed, F.get_json_object("value", f"$.{c}")).alias(c) for c in ("geo", "coordinates", "place")]
+    purged = located.select("msg_seq", "arrival_ts", "id", "text", *places, removed.alias("geo_removed"))
+    write_partitioned(purged, archive_dir, "arrival_ts", whole=True)
+    return read_partitioned(spark, archive_dir).select("msg_seq", "arrival_ts", "id", "text", "geo_removed")

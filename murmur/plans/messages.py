@@ -30,11 +30,15 @@ def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_messages(decoded: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Write the typed message table and the quarantine, both partitioned by arrival date.
 
-    Only the arrival dates present in ``decoded`` are replaced, so rerunning a day (or
-    any range of days) replaces those days and never duplicates rows.
+    Only the arrival dates present in ``decoded`` are replaced in the typed table, so rerunning a day (or
+    any range of days) replaces those days and never duplicates rows. The table keeps the raw text of unusable
+    messages as ``value``; the quarantine is derived from it, so every message is decoded once and a day
+    without bad messages left loses its old quarantine.
     """
-    write_partitioned(M.message_ingest(decoded), table_dir, "arrival_ts")
-    write_partitioned(M.message_quarantine(decoded), quarantine_dir, "arrival_ts")
+    raw = F.when(M.is_unusable(F.col("status")), F.col("value")).alias("value")
+    write_partitioned(decoded.select(*M.INGEST_COLUMNS, raw), table_dir, "arrival_ts")
+    landed = read_partitioned(decoded.sparkSession, table_dir)
+    write_partitioned(M.message_quarantine(landed), quarantine_dir, "arrival_ts", whole=True)
 
 
 def message_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +52,7 @@ def message_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside unusable messages with their raw text, as a table of their own."""
     out_dir = out_dir or fresh_dir(spark, "quarantine")
-    write_partitioned(M.message_quarantine(decoded_feed(spark, data_dir)), out_dir, "arrival_ts")
+    write_partitioned(M.message_quarantine(decoded_feed(spark, data_dir)), out_dir, "arrival_ts", whole=True)
     return read_partitioned(spark, out_dir).select("msg_seq", "arrival_ts", "status", "value")
 
 

@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.timeparts import duration_micros
+from murmur.functions.timeparts import duration_micros, utc_date
 from murmur.operators import windows as W
 from murmur.operators.gaps import missing_minutes
 from murmur.plans.common import english_tallies
 from murmur.plans.rolling import window_rollup
 from murmur.session import fresh_dir
-from murmur.sinks.documents import StoreOptions
+from murmur.sinks.documents import StoreOptions, document_folder, document_key
+from murmur.sinks.tables import read_if_written, saved, write_partitioned
 from murmur.sources import read_stored_windows
 
+DAY = "day"
 COUNTERS = ("post_count", "positive", "neutral", "negative")
 
 
@@ -34,23 +36,30 @@ def kept_copies(stored: DataFrame, keys=("window_start", "window_end")) -> DataF
     return latest.select(*[F.col(f"doc.{c}").alias(c) for c in stored.columns], "copies")
 
 
-def stored_window_dedup(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
-    """Windows the insert-only sink stored more than once, with the copy to keep.
+def open_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """The documents of the store folder, partitioned by the day their window starts on.
 
-    The store without the other copies (legacy documents untouched) is written to
-    ``cleaned_dir``; the report of kept copies is returned.
+    A store that doesn't exist yet is first filled with the stored documents of ``data_dir``.
     """
-    stored = read_stored_windows(spark, data_dir)
-    cleaned_dir = cleaned_dir or fresh_dir(spark, "stored-windows-deduplicated")
-    drop_duplicate_documents(stored).write.mode("overwrite").parquet(cleaned_dir)
-    kept = kept_copies(stored)
-    return kept.select("window_start", "window_end", F.col("doc_id").alias("keep_doc_id"), "copies")
+    if read_if_written(spark, store_dir) is None:
+        write_partitioned(read_stored_windows(spark, data_dir), store_dir, "window_start", DAY)
+    return spark.read.parquet(store_dir)
+
 
+def stored_window_dedup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Windows the insert-only sink stored more than once, with the copy to keep.
 
-def drop_duplicate_documents(stored: DataFrame) -> DataFrame:
-    """The store without the extra copies: kept copies plus untouched legacy documents."""
-    legacy = stored.where(F.col("window_start").isNull() | F.col("window_end").isNull())
-    return kept_copies(stored).drop("copies").unionByName(legacy)
+    The other copies are deleted from the store; only days that hold such copies are rewritten, and documents without
+    window bounds stay. The report names all windows.
+    """
+    store_dir = store_dir or fresh_dir(spark, "window-store")
+    stored = open_store(spark, data_dir, store_dir)
+    report = kept_copies(stored).select(DAY, "window_start", "window_end", F.col("doc_id").alias("keep_doc_id"), "copies")
+    report = saved(report, "stored-copies")
+    days = report.where("copies > 1").select(DAY).distinct()
+    affected = kept_copies(stored.join(days, DAY, "left_semi")).drop("copies")
+    write_partitioned(affected, store_dir, "window_start", DAY)
+    return report.drop(DAY)
 
 
 def stored_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,36 +118,43 @@ def stored_window_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_windows(stored: DataFrame, computed: DataFrame) -> DataFrame:
-    """The store after merging ``computed`` windows in, one current document per window start.
+def merge_windows(current: DataFrame, computed: DataFrame) -> DataFrame:
+    """``current`` documents, one for each window start, after the computed windows have replaced theirs.
 
-    A computed window replaces every stored copy with the same start; other windows keep
-    their latest stored copy. Legacy documents without bounds are not part of the result
-    (they stay in the store untouched). Running the merge twice gives the same rows.
+    The id of a computed document follows from its window bounds. A document that was computed before with the same
+    totals stays as it is, time of writing included, so a second merge of the same windows changes nothing.
     """
-    current = kept_copies(stored, keys=("window_start",)).select(
-        "window_start", "window_end", *COUNTERS, F.lit("stored").alias("source")
-    )
-    fresh = computed.select("window_start", "window_end", *COUNTERS, F.lit("computed").alias("source"))
-    untouched = current.join(fresh.select("window_start"), "window_start", "left_anti")
-    return fresh.unionByName(untouched)
-
-
-def window_documents_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StoreOptions | None = None
-) -> DataFrame:
+    name = F.substring(F.sha2(document_key(F.col("window_start"), F.col("window_end")), 256), 1, 24)
+    fresh = computed.withColumns({"doc_id": name, "written_at": F.current_timestamp()})
+    columns = ("doc_id", "window_start", "window_end", *COUNTERS, "written_at")
+    old = current.select("window_start", F.struct(*columns).alias("old"))
+    new = fresh.select("window_start", F.struct(*columns).alias("new"))
+    same = F.lit(True)
+    for column in ("doc_id", *COUNTERS):
+        same = same & F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
+    document = F.when(F.col("new").isNull() | same, F.col("old")).otherwise(F.col("new"))
+    return old.join(new, "window_start", "full_outer").select(document.alias("doc")).select("doc.*")
+
+
+def window_documents_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StoreOptions | None = None) -> DataFrame:
     """Merge freshly computed windows into the store so each window has one current document.
 
-    The merged store (plus untouched legacy documents) is written to ``store_dir`` keyed
-    by window bounds; the store options are validated before anything is written.
+    The store is the folder ``store_dir``, or the one that ``options`` name; they are checked before anything
+    is read. Only days with computed windows or with several copies of a window are rewritten. All other
+    documents stay, those of earlier merges and those without window bounds included. Returns the store's
+    documents with window bounds; ``source`` tells whether this run computed the window.
     """
-    options = options or StoreOptions(database="results", collection="windows", uri=f"file:{fresh_dir(spark, 'store')}")
-    options.validate()
-    stored = read_stored_windows(spark, data_dir)
-    merged = upsert_windows(stored, window_rollup(spark, data_dir))
-    target = store_dir or options.uri.removeprefix("file:")
-    legacy = stored.where(F.col("window_start").isNull() | F.col("window_end").isNull()).select(
-        "window_start", "window_end", *COUNTERS, F.lit("legacy").alias("source")
-    )
-    merged.unionByName(legacy).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).where(F.col("source") != F.lit("legacy"))
+    if options is not None:
+        store_dir = document_folder(options.validate())
+    store_dir = store_dir or fresh_dir(spark, "window-store")
+    computed = saved(window_rollup(spark, data_dir), "computed-windows")
+    stored = open_store(spark, data_dir, store_dir)
+    copies = bounded(stored).groupBy(DAY, "window_start").count().where("count > 1").select(DAY)
+    days = computed.select(utc_date(F.col("window_start")).alias(DAY)).union(copies).distinct()
+    affected = stored.join(days, DAY, "left_semi")
+    current = kept_copies(affected, keys=("window_start",))
+    write_partitioned(merge_windows(current, computed), store_dir, "window_start", DAY)
+    merged = bounded(spark.read.parquet(store_dir))
+    source = F.when(F.col("fresh"), "computed").otherwise("stored").alias("source")
+    marked = merged.join(computed.select("window_start", F.lit(True).alias("fresh")), "window_start", "left")
+    return marked.select("window_start", "window_end", *COUNTERS, source)

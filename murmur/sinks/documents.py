@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,18 +88,36 @@ def document_key(window_start, window_end):
     return F.concat(utc_text(window_start), F.lit("/"), utc_text(window_end))
 
 
+def connection_uri(options: StoreOptions) -> str:
+    """The store's address: the URI if one is given, else built from host, port and login."""
+    if options.uri is not None:
+        return options.uri
+    login = f"{quote_plus(options.user)}:{quote_plus(options.password)}@" if options.user is not None else ""
+    port = f":{options.port}" if options.port is not None else ""
+    return f"mongodb://{login}{options.host}{port}/"
+
+
+def document_folder(options: StoreOptions) -> str:
+    """The folder a folder-backed store writes a collection to: ``<uri>/<database>/<collection>``.
+
+    Only an absolute path or a file system's URI names a folder. Any other address needs a connector.
+    """
+    uri = options.uri or ""
+    if not re.match(r"/|file:/|[a-z][a-z0-9]*://", uri) or uri.startswith("mongodb://"):
+        raise StoreOptionsError("store options rejected: the address is no folder, and no connector is named")
+    return f"{uri.rstrip('/')}/{options.database}/{options.collection}"
+
+
 def connector_options(options: StoreOptions) -> dict[str, str]:
     """Writer options for a document-store connector that upserts on ``_id``."""
-    out = {
+    return {
+        "connection.uri": connection_uri(options),
         "database": options.database,
         "collection": options.collection,
         "operationType": "replace",
         "idFieldList": "_id",
         "upsertDocument": "true",
     }
-    if options.uri is not None:
-        out["connection.uri"] = options.uri
-    return out
 
 
 def batch_document_writer(options: StoreOptions, connector: str | None = None):
@@ -111,13 +130,12 @@ def batch_document_writer(options: StoreOptions, connector: str | None = None):
     replaces that folder. Options are validated once, before the query starts.
     """
     options.validate()
+    folder = document_folder(options) if connector is None else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = batch.select("window_start", "window_end", "positive", "neutral", "negative")
         if connector is None:
-            base = (options.uri or "").removeprefix("file:").rstrip("/")
-            target = f"{base}/{options.database}/{options.collection}/batch={batch_id}"
-            docs.write.mode("overwrite").options(**formats.DOCUMENT_JSON_OPTIONS).json(target)
+            docs.write.mode("overwrite").options(**formats.DOCUMENT_JSON_OPTIONS).json(f"{folder}/batch={batch_id}")
             return
         keyed = docs.withColumn("_id", document_key(F.col("window_start"), F.col("window_end")))
         keyed.write.format(connector).mode("append").options(**connector_options(options)).save()

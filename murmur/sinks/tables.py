@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.timeparts import utc_date
+from murmur.session import fresh_dir
 
 DATE_PARTITION = "arrival_date"
 
 
 def write_partitioned(
-    df: DataFrame, path: str, time_col: str, partition_col: str = DATE_PARTITION, fmt: str = "parquet"
+    df: DataFrame, path: str, time_col: str, partition_col: str = DATE_PARTITION, fmt: str = "parquet", whole: bool = False
 ) -> None:
     """Write ``df`` partitioned by the UTC date of ``time_col``.
 
@@ -20,12 +22,14 @@ def write_partitioned(
     backfill of some days leaves the other days alone. A ``rebalance`` hint clusters
     rows by date so each task writes few files, while AQE splits a date that is much
     larger than the others into several tasks.
+
+    With ``whole``, ``df`` is the complete table: dates that it no longer holds go too.
     """
     dated = df.withColumn(partition_col, utc_date(F.col(time_col)))
     (
         dated.hint("rebalance", partition_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
         .save(path)
@@ -34,3 +38,20 @@ def write_partitioned(
 
 def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write rows that several later steps read to the shared work folder, and read them back."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

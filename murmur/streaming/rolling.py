@@ -30,7 +30,7 @@ from murmur.functions.timeparts import duration_micros
 from murmur.operators import messages as M
 from murmur.operators import sentiment
 from murmur.operators.windows import WINDOW_SIZE, WINDOW_SLIDE
-from murmur.sinks.documents import StoreOptions, batch_document_writer
+from murmur.sinks.documents import StoreOptions, batch_document_writer, document_folder
 from murmur.sources.tables import FEED_SCHEMA, stream_feed
 
 TALLY = ("positive", "neutral", "negative")
@@ -168,12 +168,6 @@ def start_rolling_counts(
     return writer.format(sink).start(output_dir)
 
 
-def document_folder(options: StoreOptions) -> str:
-    """The folder a folder-backed store writes a collection to: ``<uri>/<database>/<collection>``."""
-    base = (options.uri or options.host or "").removeprefix("file:").rstrip("/")
-    return f"{base}/{options.database}/{options.collection}"
-
-
 def start_rolling_sentiment(
     spark: SparkSession,
     landing_dir: str,
@@ -197,6 +191,7 @@ def start_rolling_sentiment(
     option value.
     """
     options.validate()
+    folder = document_folder(options) if connector is None else None
     totals = rolling_sentiment(
         stream_feed(spark, landing_dir, max_files_per_trigger), lexicon, heartbeat_stream(spark, heartbeat_dir), delay
     )
@@ -204,7 +199,7 @@ def start_rolling_sentiment(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     if per_batch or connector is not None:
         return writer.foreachBatch(batch_document_writer(options, connector)).start()
-    return writer.options(**formats.DOCUMENT_JSON_OPTIONS).format("json").start(document_folder(options))
+    return writer.options(**formats.DOCUMENT_JSON_OPTIONS).format("json").start(folder)
 
 
 def read_documents(spark: SparkSession, options: StoreOptions) -> DataFrame:

@@ -81,3 +81,21 @@ def test_document_key_names_the_window(spark):
     start = dt.datetime(2024, 1, 1, 12, 0)
     df = spark.createDataFrame([(start, start + dt.timedelta(minutes=15))], "s TIMESTAMP, e TIMESTAMP")
     assert df.select(document_key(F.col("s"), F.col("e"))).first()[0] == "2024-01-01T12:00:00.000Z/2024-01-01T12:15:00.000Z"
+
+
+# Login made up for the test.
+@pytest.mark.parametrize(
+    "given, uri",
+    [
+        ({"host": "db1"}, "mongodb://db1/"),
+        ({"host": "db1", "port": "27018", "user": "me", "password": "a:b@c"}, "mongodb://me:a%3Ab%40c@db1:27018/"),
+        ({"uri": "mongodb://other/", "host": "db1"}, "mongodb://other/"),
+    ],
+)
+def test_connector_gets_address_and_login(given, uri):
+    from murmur.sinks.documents import batch_document_writer, connector_options
+
+    options = StoreOptions(database="d", collection="c", **given)
+    assert connector_options(options)["connection.uri"] == uri
+    with pytest.raises(StoreOptionsError, match="no connector"):
+        batch_document_writer(options)

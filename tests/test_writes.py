@@ -61,3 +61,61 @@ def test_backfill_from_landed_table_matches_raw(spark, sf_small, tmp_path):
     assert "PartitionFilters: [isnotnull(arrival_date" in plan and "from_json" not in plan
     full = sorted(backfill.daily_windows_from_landed(spark, f"{out}/messages", sf_small).collect())
     assert full == sorted(backfill.daily_windows(spark, sf_small).collect())
+
+
+STORED = (
+    "doc_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, post_count BIGINT, positive BIGINT, neutral BIGINT, "
+    "negative BIGINT, written_at TIMESTAMP"
+)
+NOON = dt.datetime(2024, 1, 1, 12, 0)
+
+
+def window(day, totals=(1, 1, 0, 0)):
+    start = NOON + dt.timedelta(days=day)
+    return (start, start + dt.timedelta(minutes=15), *totals)
+
+
+def feed_folder(spark, root, sf_small, name, rows):
+    """A data folder with the given messages and stored documents and the usual word list."""
+    folder = f"{root}/{name}"
+    spark.createDataFrame(rows, "msg_seq BIGINT, msg_key STRING, arrival_ts TIMESTAMP, value STRING").write.parquet(f"{folder}/feed_messages.parquet")
+    spark.read.parquet(f"{sf_small}/lexicon_terms.parquet").write.parquet(f"{folder}/lexicon_terms.parquet")
+    stored = [("a", *window(9), NOON), ("b", *window(9), NOON + dt.timedelta(days=1)), ("old", None, None, None, 5, 5, 5, NOON)]
+    spark.createDataFrame(stored, STORED).write.parquet(f"{folder}/stored_windows.parquet")
+    return folder
+
+
+# Message made up for the test.
+POST = '{"id":1,"text":"Fine.","user":{"id":10,"lang":"en"}}'
+
+
+def test_store_keeps_earlier_merges_and_reruns_change_nothing(spark, sf_small, tmp_path):
+    first = feed_folder(spark, tmp_path, sf_small, "first", [(1, None, NOON, POST)])
+    second = feed_folder(spark, tmp_path, sf_small, "second", [(2, None, NOON + dt.timedelta(days=1), POST)])
+    target = str(tmp_path / "store")
+    assert store.window_documents_upsert(spark, first, target).where("source = 'computed'").count() == 15
+    merged = store.window_documents_upsert(spark, second, target)
+    assert {tuple(r) for r in merged.groupBy("source").count().collect()} == {("computed", 15), ("stored", 16)}
+    before = sorted(map(str, spark.read.parquet(target).collect()))
+    assert len(before) == 15 + 15 + 1 + 1  # both days, the window stored twice, and the document without bounds
+    store.window_documents_upsert(spark, second, target).count()
+    assert sorted(map(str, spark.read.parquet(target).collect())) == before
+
+
+def test_dedup_deletes_copies_from_the_store(spark, sf_small, tmp_path):
+    folder = feed_folder(spark, tmp_path, sf_small, "data", [(1, None, NOON, POST)])
+    target = str(tmp_path / "store")
+    for copies in (2, 1):
+        report = store.stored_window_dedup(spark, folder, target).collect()
+        assert [(r["keep_doc_id"], r["copies"]) for r in report] == [("b", copies)]
+        assert {r["doc_id"] for r in spark.read.parquet(target).collect()} == {"b", "old"}
+
+
+def test_corrected_day_leaves_no_old_quarantine(spark, sf_small, tmp_path):
+    bad = feed_folder(spark, tmp_path, sf_small, "bad", [(1, None, NOON, "{"), (2, None, NOON + dt.timedelta(days=1), "")])
+    good = feed_folder(spark, tmp_path, sf_small, "good", [(1, None, NOON, POST)])
+    out = str(tmp_path / "landing")
+    messages.message_ingest(spark, bad, out)
+    assert {r["value"] for r in spark.read.parquet(f"{out}/quarantine").collect()} == {"{", ""}
+    messages.message_ingest(spark, good, out)
+    assert {r["value"] for r in spark.read.parquet(f"{out}/quarantine").collect()} == {""}
