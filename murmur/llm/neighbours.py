@@ -6,7 +6,8 @@ first: a priority queue holds the branches not taken yet by their distance, and
 visits that gave the wanted recall on held-out vectors is reached.
 
 Leaves are searched as a join of blocks of queries with blocks of vectors, so neither a large
-leaf nor a popular one has to fit into one task.
+leaf nor a popular one has to fit into one task. A task keeps only the nearest rows of each query over all blocks that it
+searches, so what it passes on grows with the queries and not with the blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ BRANCHES = 8
 LEAF_ROWS = 400
 RECALL = 0.96
 BLOCK_ROWS = 2048
+HELD_ROWS = 1_000_000
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,6 +110,15 @@ class MeansTree:
         self.visits = int(needed[min(len(needed) - 1, int(recall * len(needed)))])
 
 
+def nearest_of(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest rows of each query, from parts of query ids, vector ids and distances."""
+    queries, ids, scores = (np.concatenate(c) for c in zip(*found, strict=True))
+    order = np.lexsort((ids, scores, queries))
+    queries = queries[order]
+    best = np.arange(len(queries)) - np.searchsorted(queries, queries) < k
+    return queries[best], ids[order][best], scores[order][best]
+
+
 def valid_vectors(rows: DataFrame) -> DataFrame:
     """vec_id and embedding (doubles) of the rows with an id and a finite vector other than zero."""
     vector = F.col("embedding").cast("array<double>")
@@ -169,23 +180,33 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, recall: f
             row = np.repeat(np.arange(len(found)), [len(x) for x in leaves])
             yield blocks(np.array([leaf for x in leaves for leaf in x], np.int64), batch["vec_id"].to_numpy()[row], found[row])
 
+    def compare(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest rows of one block for each query of another."""
+        near = squared_distances(asked, given)
+        near[queries[:, None] == ids] = np.inf
+        # Rounding can't hide a neighbour: all within a margin of the k-th nearest are measured exactly.
+        edge = np.partition(near, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(queries), np.inf)
+        margin = 1e-9 * ((asked * asked).sum(1) + (given * given).sum(1).max())
+        a, b = np.nonzero((near <= (edge + margin)[:, None]) & np.isfinite(near))
+        return nearest_of([(queries[a], ids[b], np.sqrt(((asked[a] - given[b]) ** 2).sum(1)))], k)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["query_id", "vec_id", "score"]
+        held, size = [], 0
         for batch in batches:
             for row in range(batch.num_rows):
                 queries, ids = (np.frombuffer(batch[c][row].as_buffer(), "<i8") for c in ("queries", "ids"))
                 asked, given = (np.frombuffer(batch[c][row].as_buffer(), "<f8") for c in ("asked", "vectors"))
-                asked, given = asked.reshape(len(queries), -1), given.reshape(len(ids), -1)
-                near = squared_distances(asked, given)
-                near[queries[:, None] == ids] = np.inf
-                # Rounding can't hide a neighbour: all within a margin of the k-th nearest are measured exactly.
-                edge = np.partition(near, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(queries), np.inf)
-                margin = 1e-9 * ((asked * asked).sum(1) + (given * given).sum(1).max())
-                a, b = np.nonzero((near <= (edge + margin)[:, None]) & np.isfinite(near))
-                score = np.sqrt(((asked[a] - given[b]) ** 2).sum(1))
-                order = np.lexsort((ids[b], score, a))
-                a, b, score = a[order], b[order], score[order]
-                best = np.arange(len(a)) - np.searchsorted(a, a) < k
-                yield pa.RecordBatch.from_arrays([pa.array(c[best]) for c in (queries[a], ids[b], score)], ["query_id", "vec_id", "score"])
+                held.append(compare(queries, asked.reshape(len(queries), -1), ids, given.reshape(len(ids), -1)))
+                size += len(held[-1][0])
+                if size > HELD_ROWS:
+                    held = [nearest_of(held, k)]
+                    size = len(held[0][0])
+                    if size > HELD_ROWS // 2:  # too many queries to hold: later blocks begin anew
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held[0]], names)
+                        held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in nearest_of(held, k)], names)
 
     schema = "leaf long, ids binary, vectors binary"
     indexed = map_arrow(vectors, index, schema)
