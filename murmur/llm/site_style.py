@@ -7,6 +7,9 @@ each as a share of the most that so many pages could have. Branches of low impor
 menus and notices repeated on every page, are removed from each page. So are branches whose tag or class
 says what they are: navigation, headers, footers, sidebars, adverts, forms, comments.
 
+Layout classes such as ``has-sidebar`` and forms around a whole page look like such branches too. An article inside one is therefore read, and
+counts if it is longer than the text outside.
+
 Where a page has an article or main element, its text comes from there; statistics never remove these elements or paragraphs,
 so pages that are copies of each other keep their text.
 """
@@ -17,6 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +32,7 @@ LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.2
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript head title iframe object svg canvas audio video select button textarea form dialog nav footer aside menu".split())
+HIDDEN = frozenset("script style template noscript head title iframe object svg canvas audio video select button textarea dialog nav footer aside menu".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 CONTAINERS = frozenset("aside div nav section ul ol dl table header figure details center".split())
 #: Elements that end when one of the named elements opens beside or below them.
@@ -41,29 +45,49 @@ ROLES = frozenset(
 NAMES = re.compile(r"[A-Za-z]+")
 
 
+class Element(NamedTuple):
+    """An open element, with what it has from those around it."""
+
+    tag: str = ""
+    path: str = ""
+    #: Never text of the page, by a tag.
+    hidden: bool = False
+    #: Inside a form or a box whose class names a role, and in no article within it.
+    boxed: bool = False
+    article: bool = False
+    #: How many times an article was opened inside such a box.
+    depth: int = 0
+    #: Of low importance.
+    removed: bool = False
+
+
 class Page(HTMLParser):
-    """Reads a page into text blocks, and the containers outside its article with what they hold."""
+    """Reads a page into text blocks, and the containers outside its article with what they hold.
 
-    def __init__(self, noise: frozenset[str] = frozenset()) -> None:
+    Without ``roles``, only tags hide text, not class names and forms.
+    """
+
+    def __init__(self, noise: frozenset[str] = frozenset(), roles: bool = True) -> None:
         super().__init__(convert_charrefs=True)
         self.noise = noise
-        #: Open elements: tag, style path, hidden by its role, inside the article, removed by importance.
-        self.open: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+        self.roles = roles
+        self.open = [Element()]
         self.texts: list[str] = []
-        self.place = (False, False)
-        self.blocks: list[tuple[str, bool, bool]] = []
+        self.place = self.open[0]
+        self.blocks: list[tuple[str, Element]] = []
         self.nodes: dict[str, tuple[int, int]] = {}
 
     def flush(self) -> None:
         if text := " ".join("".join(self.texts).split()):
-            self.blocks.append((text, *self.place))
+            self.blocks.append((text, self.place))
         self.texts = []
 
     def note(self, place: int, value: str) -> None:
         """Add a tag or a text to the containers around it."""
         code = zlib.crc32(value.encode("utf-8", "surrogatepass"))
-        for tag, path, _, article, _ in self.open:
-            if tag in CONTAINERS and not article:
+        for element in self.open:
+            if element.tag in CONTAINERS and not element.article:
+                path = element.path
                 now = self.nodes.get(path, (0, 0))
                 self.nodes[path] = (now[0] * 31 + code & 0xFFFFFFFF, now[1]) if place == 0 else (now[0], now[1] * 31 + code & 0xFFFFFFFF)
 
@@ -73,7 +97,7 @@ class Page(HTMLParser):
         elif tag == "br":
             self.texts.append(" ")
         for k in range(len(self.open) - 1, 0, -1):
-            name = self.open[k][0]
+            name = self.open[k].tag
             if tag in ENDED_BY.get(name, ()):
                 del self.open[k:]
                 break
@@ -81,41 +105,64 @@ class Page(HTMLParser):
                 break
         if tag in VOID:
             return
-        _, path, hidden, article, removed = self.open[-1]
+        outer = self.open[-1]
         words = [w for name, value in attrs if name in ("class", "id", "role") and value for w in NAMES.findall(value.lower())]
-        path = f"{path}>{'.'.join([tag, *words])}" if tag in BLOCKS else path
-        article = article or tag in ("article", "main")
-        hidden = hidden or tag in HIDDEN or tag == "header" and not article or tag not in ("article", "main", "body", "html") and not ROLES.isdisjoint(words)
+        path = f"{outer.path}>{'.'.join([tag, *words])}" if tag in BLOCKS else outer.path
+        opens = tag in ("article", "main")
+        article = outer.article or opens
+        hidden = outer.hidden or tag in HIDDEN or tag == "header" and not article
+        boxed, depth = outer.boxed, outer.depth
+        if opens and boxed and "comment" not in words:
+            boxed, depth = False, depth + 1
+        elif self.roles and not opens and tag not in ("body", "html"):
+            boxed = boxed or tag == "form" or not ROLES.isdisjoint(words)
         self.note(0, tag)
-        self.open.append((tag, path, hidden, article, removed or path in self.noise))
+        self.open.append(Element(tag, path, hidden, boxed, article, depth, outer.removed or path in self.noise))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        inner = self.open[-1]
+        if not inner.hidden and not inner.boxed:
             self.texts.append(data)
             if not data.isspace():
-                self.place = self.open[-1][3:]
-        if len(self.open) > 1 and not self.open[-1][3] and not data.isspace():
+                self.place = inner
+        if len(self.open) > 1 and not inner.article and not data.isspace():
             self.note(1, data.strip())
 
+    def article_blocks(self) -> list[tuple[str, Element]]:
+        """The blocks of the page's articles. Those inside boxes count if they are longer than all text outside."""
+        sizes: dict[int, int] = {}
+        for text, place in self.blocks:
+            if place.article:
+                sizes[place.depth] = sizes.get(place.depth, 0) + len(text)
+        chosen: set[int] = set()
+        for depth in sorted(sizes):
+            if sizes[depth] > sum(sizes[d] for d in chosen):
+                chosen.add(depth)
+        return [b for b in self.blocks if b[1].article and b[1].depth in chosen]
+
     def main_text(self) -> str:
         """The article's blocks, or all blocks of a page without one, less those removed by importance."""
-        chosen = [b for b in self.blocks if b[1]] or self.blocks
-        return "\n".join(text for text, _, _ in [b for b in chosen if b[1] or not b[2]] or chosen)
+        chosen = self.article_blocks() or self.blocks
+        return "\n".join(text for text, _ in [b for b in chosen if b[1].article or not b[1].removed] or chosen)
 
 
 def read_page(html: str | None, noise: frozenset[str] = frozenset()) -> Page:
-    page = Page(noise)
-    page.feed(html or "")
-    page.close()
-    page.flush()
+    """Read a page; if class names and forms hide all of its text, read it without them."""
+    for roles in (True, False):
+        page = Page(noise, roles)
+        page.feed(html or "")
+        page.close()
+        page.flush()
+        if page.blocks:
+            break
     return page
 
 
