@@ -10,12 +10,15 @@ says what they are: navigation, headers, footers, sidebars, adverts, forms, comm
 Layout classes such as ``has-sidebar`` and forms around a whole page look like such branches too. An article inside one is therefore read, and
 counts if it is longer than the text outside.
 
-Where a page has an article or main element, its text comes from there; statistics never remove these elements or paragraphs,
-so pages that are copies of each other keep their text.
+Where a page has an article or main element, its text comes from there. Inside it, a branch or paragraph is a node of its own for every
+text that it holds, and goes if four of five of the host's articles have it; other texts in the same place stay. Pages with the same text
+count as one page, so copies of a page keep their text, and so do articles that mostly consist of long repeated passages.
 """
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,6 +33,10 @@ from murmur.llm.storage import map_arrow, materialize
 
 LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.2
+#: A text inside articles is part of the template if at least this share of a host's articles has it.
+REPEATED_SHARE = 0.8
+#: Repeated passages longer than this stay if they are most of an article: it is then a near copy of the others.
+NOTICE_CHARS = 1000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style template noscript head title iframe object svg canvas audio video select button textarea dialog nav footer aside menu".split())
@@ -59,10 +66,12 @@ class Element(NamedTuple):
     depth: int = 0
     #: Of low importance.
     removed: bool = False
+    #: Number of the innermost branch inside the article.
+    branch: int = -1
 
 
 class Page(HTMLParser):
-    """Reads a page into text blocks, and the containers outside its article with what they hold.
+    """Reads a page into text blocks, the containers outside its article and the branches inside it with what they hold.
 
     Without ``roles``, only tags hide text, not class names and forms.
     """
@@ -76,6 +85,9 @@ class Page(HTMLParser):
         self.place = self.open[0]
         self.blocks: list[tuple[str, Element]] = []
         self.nodes: dict[str, tuple[int, int]] = {}
+        #: Tag and outer branch of each branch inside the article, and the code of its text.
+        self.branches: list[tuple[str, int]] = []
+        self.codes: list[int] = []
 
     def flush(self) -> None:
         if text := " ".join("".join(self.texts).split()):
@@ -91,6 +103,18 @@ class Page(HTMLParser):
                 now = self.nodes.get(path, (0, 0))
                 self.nodes[path] = (now[0] * 31 + code & 0xFFFFFFFF, now[1]) if place == 0 else (now[0], now[1] * 31 + code & 0xFFFFFFFF)
 
+    def note_branches(self, branch: int, text: str) -> None:
+        """Add a text to a branch inside the article and to those around it."""
+        value = " ".join(text.split()).encode("utf-8", "surrogatepass")
+        code = zlib.crc32(value) << 32 | zlib.adler32(value)
+        while branch >= 0:
+            self.codes[branch] = self.codes[branch] * 0x9E3779B97F4A7C15 + code & 0xFFFFFFFFFFFFFFFF
+            branch = self.branches[branch][1]
+
+    def branch_names(self) -> list[str]:
+        """Tag and text code of each branch inside the article; class names there often differ from page to page."""
+        return [f"{tag}:{code:x}" for (tag, _), code in zip(self.branches, self.codes, strict=True)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
@@ -116,8 +140,13 @@ class Page(HTMLParser):
             boxed, depth = False, depth + 1
         elif self.roles and not opens and tag not in ("body", "html"):
             boxed = boxed or tag == "form" or not ROLES.isdisjoint(words)
+        branch = outer.branch
+        if article and not opens and (tag == "p" or tag in CONTAINERS):
+            self.branches.append((tag, branch))
+            self.codes.append(0)
+            branch = len(self.codes) - 1
         self.note(0, tag)
-        self.open.append(Element(tag, path, hidden, boxed, article, depth, outer.removed or path in self.noise))
+        self.open.append(Element(tag, path, hidden, boxed, article, depth, outer.removed or path in self.noise, branch))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -133,6 +162,8 @@ class Page(HTMLParser):
             self.texts.append(data)
             if not data.isspace():
                 self.place = inner
+                if inner.branch >= 0:
+                    self.note_branches(inner.branch, data)
         if len(self.open) > 1 and not inner.article and not data.isspace():
             self.note(1, data.strip())
 
@@ -150,8 +181,18 @@ class Page(HTMLParser):
 
     def main_text(self) -> str:
         """The article's blocks, or all blocks of a page without one, less those removed by importance."""
-        chosen = self.article_blocks() or self.blocks
-        return "\n".join(text for text, _ in [b for b in chosen if b[1].article or not b[1].removed] or chosen)
+        article = self.article_blocks()
+        if not article:
+            return "\n".join(text for text, _ in [b for b in self.blocks if not b[1].removed] or self.blocks)
+        if self.noise and self.branches:
+            gone: list[bool] = []
+            for name, (_, outer) in zip(self.branch_names(), self.branches, strict=True):
+                gone.append(name in self.noise or outer >= 0 and gone[outer])
+            kept = [b for b in article if b[1].branch < 0 or not gone[b[1].branch]]
+            total, left = (sum(len(text) for text, _ in blocks) for blocks in (article, kept))
+            if kept and total - left <= max(NOTICE_CHARS, left):
+                article = kept
+        return "\n".join(text for text, _ in article)
 
 
 def read_page(html: str | None, noise: frozenset[str] = frozenset()) -> Page:
@@ -171,26 +212,34 @@ def host_of(url: str) -> F.Column:
     return F.coalesce(F.regexp_replace(F.lower(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), "^www\\.", ""), F.lit(""))
 
 
-def style_nodes(pages: DataFrame) -> DataFrame:
-    """host, path, kind (0: presentation, 1: content), code and n_pages: the merged trees, counted.
+def style_nodes(pages: DataFrame, least_articles: int) -> DataFrame:
+    """host, path, kind (0: presentation, 1: content, 2: branch inside articles), code and n_pages: the merged trees, counted.
 
-    Tasks add up their own pages first, so a host with very many pages is spread over all tasks.
+    Pages of a host with the same text count once. The path of a branch is its name, and an empty path counts the articles; branches
+    in fewer than ``least_articles`` articles are left out. All counts are added up in parts first, so a host with
+    very many pages is spread over all tasks.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[tuple, int] = {}
-            for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                for path, codes in read_page(html.as_py()).nodes.items():
-                    for kind in (0, 1):
-                        key = (host, path, kind, codes[kind])
-                        counts[key] = counts.get(key, 0) + 1
-            if counts:
-                columns = [*zip(*counts, strict=True), tuple(counts.values())]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["host", "path", "kind", "code", "n_pages"])
-
-    rows = map_arrow(pages.select(host_of("url").alias("host"), "html"), read, "host string, path string, kind long, code long, n_pages long")
-    return rows.groupBy("host", "path", "kind", "code").agg(F.sum("n_pages").alias("n_pages"))
+            texts, edges, nodes = [], [0], []
+            for html in batch["html"]:
+                page = read_page(html.as_py())
+                text = page.main_text().encode("utf-8", "surrogatepass")
+                texts.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True))
+                nodes += [(path, kind, codes[kind]) for path, codes in page.nodes.items() for kind in (0, 1)]
+                if page.article_blocks():
+                    nodes += [(name, 2, 0) for name in sorted({"", *page.branch_names()})]
+                edges.append(len(nodes))
+            columns = zip(*nodes, strict=True) if nodes else ((), (), ())
+            fields = [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)]
+            lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(fields, ["path", "kind", "code"]))
+            yield pa.RecordBatch.from_arrays([batch["host"], pa.array(texts, pa.int64()), lists], ["host", "text", "nodes"])
+
+    rows = map_arrow(pages.select(host_of("url").alias("host"), "html"), read, "host string, text long, nodes array<struct<path: string, kind: long, code: long>>")
+    once = rows.groupBy("host", "text").agg(F.min("nodes").alias("nodes"))
+    counts = once.select("host", F.inline("nodes")).groupBy("host", "path", "kind", "code").agg(F.count("*").alias("n_pages"))
+    return counts.where((F.col("kind") < 2) | (F.col("n_pages") >= least_articles))
 
 
 def node_importance(nodes: DataFrame) -> DataFrame:
@@ -207,8 +256,12 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_im
     Blocks are joined by line feeds; white space inside a block becomes one space. A null html has an empty text. Hosts with fewer than
     ``least_pages`` pages are judged by tags and classes alone.
     """
-    importance = node_importance(style_nodes(pages))
-    low = importance.where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+    least_articles = math.ceil(REPEATED_SHARE * least_pages)
+    importance = node_importance(style_nodes(pages, least_articles))
+    low = materialize(importance.where((F.col("pages") >= least_articles) & (F.col("importance") < least_importance)), "style-nodes")
+    articles = low.where("path = ''").select("host", F.col("pages").alias("articles"))
+    repeated = (F.col("articles") >= least_pages) & (F.col("pages") >= REPEATED_SHARE * F.col("articles"))
+    low = low.where("path <> ''").join(articles, "host", "left").where(F.when(F.col("path").startswith(">"), F.col("pages") >= least_pages).otherwise(repeated))
     noise = materialize(low.groupBy("host").agg(F.collect_set("path").alias("noise")), "style-trees")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
