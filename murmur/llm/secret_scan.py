@@ -3,7 +3,8 @@
 Three shapes are always reported: values assigned to names like ``password`` or ``api_key``, cloud access
 keys, and long runs of hex digits. Beyond these, a window slides over every long string of key
 characters, and the Shannon entropy of its characters is kept up by incremental counts. A string is reported where
-a window's entropy passes the limit for its character class, unless the allow-list names its form.
+a window's entropy passes the limit for its character class, unless the allow-list names its form. Short windows of random keys and names in
+mixed case overlap in entropy; between two limits, only strings that don't consist of words are reported.
 """
 
 from __future__ import annotations
@@ -27,8 +28,18 @@ CANDIDATE = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
 LEAST_VALUE = 6
 WINDOW = 20
 
-#: Least entropy in bits a character of a window, by the characters that the whole string is made of.
-LIMITS = (("hex", re.compile("[0-9A-Fa-f]+"), 2.9), ("letters and digits", re.compile("[A-Za-z0-9]+"), 3.8), ("key characters", re.compile("[A-Za-z0-9+/_=-]+"), 3.9))
+#: Least entropy in bits a character of a window, by the characters that the whole string is made of: for strings that don't consist of words, and for all.
+LIMITS = (
+    ("hex", re.compile("[0-9A-Fa-f]+"), 2.9, 2.9),
+    ("letters of one case and digits", re.compile("[a-z0-9]+|[A-Z0-9]+"), 3.38, 3.38),
+    ("letters and digits", re.compile("[A-Za-z0-9]+"), 3.6, 3.8),
+    ("key characters", re.compile("[A-Za-z0-9+/_=-]+"), 3.6, 3.9),
+)
+#: Letters and digits between other key characters, such as a key after a prefix.
+PART = re.compile("[A-Za-z0-9]{20,}")
+#: Words, abbreviations and numbers in a name. Those of names are longer than this on average, those of random keys shorter.
+PIECE = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+WORD_LENGTH = 3.2
 
 #: Forms that are random or long but no secrets.
 ALLOWED = re.compile(
@@ -65,6 +76,21 @@ def highest_entropy(text: str) -> float:
     return math.log2(WINDOW) - least / WINDOW
 
 
+def is_random(string: str) -> bool:
+    """Whether a string of key characters is too random for a name."""
+    if ALLOWED.fullmatch(string):
+        return False
+    least, sure = next(limits for _, form, *limits in LIMITS if form.fullmatch(string))
+    entropy = highest_entropy(string)
+    if entropy >= sure:
+        return True
+    if entropy >= least:
+        pieces = PIECE.findall(string)
+        if sum(map(len, pieces)) < WORD_LENGTH * len(pieces):
+            return True
+    return any(part != string and is_random(part) for part in PART.findall(string))
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, end, kind number) of all secrets in order, in code points; kinds overlap where several apply."""
     found = []
@@ -75,10 +101,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     for match in CANDIDATE.finditer(text):
         string = match[0]
         found += [(match.start() + m.start(), match.start() + m.end(), 2) for m in HEX_RUN.finditer(string)]
-        if ALLOWED.fullmatch(string):
-            continue
-        limit = next(limit for _, form, limit in LIMITS if form.fullmatch(string))
-        if highest_entropy(string) >= limit:
+        if is_random(string):
             found.append((match.start(), match.end(), 3))
     return sorted(found)
 
