@@ -66,8 +66,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to."""
-    return near_duplicates(table(spark, data_dir, "documents"))
+    """The group of near duplicates that each document belongs to, by runs of four words."""
+    return near_duplicates(table(spark, data_dir, "documents"), size=4)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

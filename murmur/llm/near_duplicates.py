@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash with tensored banding, confirmed on whole shingle sets.
 
-A document's set holds its distinct runs of four words, with A-Z in lower case; a shorter
+A document's set holds its distinct runs of five words, unless another size is asked for, with A-Z in lower case; a shorter
 document is one shingle, an empty one has none and is linked with nothing. Documents
 are linked if their sets' intersection is at least 80 % of the union.
 
@@ -32,7 +32,7 @@ from murmur.llm.words import LOWER, find_words, hash_windows, hash_words, mix, r
 
 COLLECTIONS = 12
 HASHES_EACH = 2
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 PERCENT = 80
 BLOCK_ROWS = 512
 
@@ -232,12 +232,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     return found.select("doc_id", "n_shingles", component).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one document of each group of near duplicates, with all of its columns.
 
     Of rows with the same doc_id one stays; rows without doc_id all stay.
     """
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicates(docs, size).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
     repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select(F.col("doc_id").alias("repeated_id"))
     once = kept.join(repeated, kept["doc_id"] == repeated["repeated_id"], "left_anti")

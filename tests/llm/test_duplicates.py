@@ -60,10 +60,11 @@ def test_repeated_windows_go(docs, rows):
     assert cut_repeats(docs.limit(0)).count() == 0
 
 
-def test_components_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("size", [4, 5])
+def test_components_equal_brute_force(docs, rows, size):
     def shingles(text):
         w = [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(text)]
-        return {tuple(w[k : k + 4]) for k in range(len(w) - 3)} if len(w) > 3 else {tuple(w)} - {()}
+        return {tuple(w[k : k + size]) for k in range(len(w) - size + 1)} if len(w) >= size else {tuple(w)} - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text, _ in rows]
     root = {doc_id: doc_id for doc_id, _ in sets if doc_id is not None}
@@ -79,14 +80,22 @@ def test_components_equal_brute_force(docs, rows):
                 low, high = sorted((find(i), find(j)))
                 root[high] = low
     wanted = [(i, len(s), None if i is None else find(i), i is None or find(i) == i) for i, s in sets]
-    assert sorted(map(tuple, near_duplicates(docs).collect()), key=str) == sorted(wanted, key=str)
-    kept = drop_near_duplicates(docs)
+    assert sorted(map(tuple, near_duplicates(docs, size).collect()), key=str) == sorted(wanted, key=str)
+    kept = drop_near_duplicates(docs, size)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
     assert sorted(i for i in ids if i is not None) == sorted({i for i in root if find(i) == i})
     assert ids.count(None) == sum(i is None for i, _ in sets)
 
 
+def test_documents_with_scattered_changes_stay(spark):
+    first = [f"w{k}" for k in range(400)]
+    second = [f"other{k}" if k % 40 == 20 else word for k, word in enumerate(first)]
+    docs = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "doc_id long, text string")
+    assert drop_near_duplicates(docs).count() == 2  # 346 of 446 runs of five words are shared
+    assert drop_near_duplicates(docs, size=4).count() == 1  # 357 of 437 runs of four words
+
+
 def test_chain_is_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (90, 90)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
