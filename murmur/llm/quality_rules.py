@@ -81,18 +81,26 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[dict[str, np.nda
     return counts, words, bounds
 
 
-def hashed_features(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Feature numbers of all rows, row after row, and their bounds: words, word pairs and byte runs."""
+def hashed_features(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Feature numbers, and where those of each row start and end: words, word pairs and byte runs.
+
+    Pairs and runs that reach into the next row lie between one row's end and the next one's start.
+    """
+
+    def inside(edges: np.ndarray, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.minimum(edges[:-1], count)
+        return starts, np.maximum(starts, edges[1:] - (width - 1))
+
     shift = np.uint64(64 - FEATURE_BITS)
-    yield (words >> shift).astype(np.int32), bounds
+    yield (words >> shift).astype(np.int32), *inside(bounds, 1, len(words))
     pairs = hash_windows(words, 2)
-    yield (pairs >> shift).astype(np.int32), np.minimum(bounds, len(pairs))
+    yield (pairs >> shift).astype(np.int32), *inside(bounds, 2, len(pairs))
     count = max(0, len(data) - GRAM_BYTES + 1)
     grams = data[:count].astype(np.uint32)
     for k in range(1, GRAM_BYTES):
         grams |= data[k : k + count].astype(np.uint32) << np.uint32(8 * k)
     grams = (grams * np.uint32(2654435761)) >> np.uint32(32 - FEATURE_BITS)
-    yield grams.astype(np.int32), np.minimum(offsets, count)
+    yield grams.astype(np.int32), *inside(offsets, GRAM_BYTES, count)
 
 
 @dataclass
@@ -105,9 +113,10 @@ class QualityModel:
 
     def margins(self, data: np.ndarray, offsets: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         total, n = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
-        for features, edges in hashed_features(data, offsets, words, bounds):
-            total += np.diff(np.concatenate(([0.0], np.cumsum(self.weights[features], dtype=np.float64)))[edges])
-            n += np.diff(edges)
+        for features, first, end in hashed_features(data, offsets, words, bounds):
+            sums = np.concatenate(([0.0], np.cumsum(self.weights[features], dtype=np.float64)))
+            total += sums[end] - sums[first]
+            n += end - first
         return SCALE * total / np.maximum(n, 1)
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
@@ -137,7 +146,7 @@ def fit_quality_model(texts: pa.Array, labels: np.ndarray, rounds: int = 60) ->
         starts, ends, bounds = find_words(data, offsets)
         parts = list(hashed_features(data, offsets, hash_words(data, starts, ends), bounds))
         for r in range(end - first):
-            found, n = np.unique(np.concatenate([f[e[r] : e[r + 1]] for f, e in parts]), return_counts=True)
+            found, n = np.unique(np.concatenate([f[a[r] : b[r]] for f, a, b in parts]), return_counts=True)
             found, n = (found, n) if len(found) else (np.zeros(1, np.int32), np.zeros(1))
             numbers.append(found)
             counts.append((SCALE * n / max(1, n.sum())).astype(np.float32))
