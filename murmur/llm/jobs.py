@@ -20,6 +20,7 @@ from murmur.llm.secret_scan import scan_secrets
 from murmur.llm.site_style import extract_main_text
 from murmur.llm.storage import map_arrow
 from murmur.llm.token_files import tokenize_to_files
+from murmur.llm.vector_duplicates import near_duplicate_vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +85,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdicts for all documents, with a classifier trained on the labelled ones."""
     docs = table(spark, data_dir, "documents")
     return score_quality(docs, train_quality_model(docs, table(spark, data_dir, "labels")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors of the same label that each vector belongs to."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
