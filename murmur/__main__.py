@@ -62,6 +62,7 @@ def run_stream(argv: list[str]) -> int:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--out", help="counts: write files here instead of printing")
     parser.add_argument("--lexicon", help="sentiment: the word list (Parquet, term and weight)")
+    parser.add_argument("--model", help="sentiment: the folder of a Python model that labels sentences instead of the word list")
     parser.add_argument("--connector", help="sentiment: the Spark data source that writes to the store, if it is no folder")
     parser.add_argument("--master", default=None)
     parser.add_argument("--delay", default="2 minutes", help="how far files and heartbeats may land out of arrival order")
@@ -85,9 +86,9 @@ def run_stream(argv: list[str]) -> int:
             sink="parquet" if args.out else "console", available_now=args.once, delay=args.delay,
         )
     else:
-        lexicon = Lexicon.from_table(spark.read.parquet(args.lexicon))
+        scorer = args.model or Lexicon.from_table(spark.read.parquet(args.lexicon))
         query = RS.start_rolling_sentiment(
-            spark, args.landing, args.heartbeats, args.checkpoint, lexicon, options, available_now=args.once, delay=args.delay,
+            spark, args.landing, args.heartbeats, args.checkpoint, scorer, options, available_now=args.once, delay=args.delay,
             connector=args.connector,
         )
     reported, ended = -1, False

@@ -134,3 +134,13 @@ def event_time(timestamp_ms: Column) -> Column:
 def deleted_id(parsed: Column) -> Column:
     """``delete.status.id`` of a delete notice, as text with every digit kept."""
     return F.get_json_object(parsed["delete"], "$.status.id")
+
+
+def account_key(value: Column) -> Column:
+    """The account that a raw message concerns: its author, or the account that a notice names. Null without one, or if it isn't one JSON object."""
+    notices = ("delete", "scrub_geo", "status_withheld")
+    nested = ", ".join(f"`{n}` STRING" for n in notices)
+    message = F.from_json(value, f"user STRING, {nested}, {CORRUPT} STRING", STRICT_JSON_OPTIONS)
+    named = [F.get_json_object(message["user"], "$.id"), F.get_json_object(message["delete"], "$.status.user_id")]
+    named += [F.get_json_object(message[n], "$.user_id") for n in notices[1:]]
+    return F.when(is_one_object(value) & message[CORRUPT].isNull(), F.coalesce(*named))

@@ -24,8 +24,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions import text as T
 from murmur.functions.lexicon import NEGATIVE, NEUTRAL, POSITIVE, VERY_NEGATIVE, VERY_POSITIVE
-from murmur.session import read_text, ship_package, write_bytes
+from murmur.operators import sentiment
+from murmur.session import exists, read_text, ship_package, write_bytes
 
 MODEL_FILE = "model.json"
 _TOKEN = re.compile("[a-z]+")
@@ -90,11 +92,7 @@ def load_python_model(spec: dict, loader: Callable[[dict], object]):
 
 def is_python_model(spark, path: str) -> bool:
     """True when ``path`` holds a Python model spec (rather than a Spark ML pipeline)."""
-    try:
-        read_model_spec(spark, path)
-        return True
-    except Exception:
-        return False
+    return exists(spark, f"{path.rstrip('/')}/{MODEL_FILE}")
 
 
 def sentence_labeler(spec: dict) -> Callable[[Column], Column]:
@@ -144,3 +142,28 @@ def label_sentences(sentences: DataFrame, model_path: str, text_col: str = "sent
     if text_col != "text":
         out = out.withColumnRenamed("text", text_col)
     return out.select(*sentences.columns, "label")
+
+
+def model_tallies(posts: DataFrame, model_path: str, fold_extremes: bool = False) -> DataFrame:
+    """Per-post tallies with sentence labels from the supplied model.
+
+    A Python model gets each post's eligible sentences as one array, so posts are never
+    regrouped and the same code runs on a stream. A saved Spark ML model labels the
+    exploded sentences; the labels are then counted per delivery (``msg_seq``, a unique
+    key, so the shuffle is even) and joined back so posts without eligible sentences keep
+    a zero tally. That path is for batch jobs.
+    """
+    eligible = posts.withColumn("_eligible", T.eligible_sentences(T.split_sentences(F.col("text"))))
+    spark = posts.sparkSession
+    if is_python_model(spark, model_path):
+        ship_package(spark)
+        labeler = array_labeler(read_model_spec(spark, model_path))
+        labeled = eligible.withColumn("_labels", labeler(F.col("_eligible"))).drop("_eligible")
+        tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
+        return sentiment.with_tally(labeled, tally).drop("_labels")
+    sentences = eligible.select("msg_seq", F.explode("_eligible").alias("sentence"))
+    labels = label_sentences(sentences, model_path)
+    per_post = labels.groupBy("msg_seq").agg(F.collect_list("label").alias("_labels"))
+    joined = posts.join(per_post, "msg_seq", "left")
+    tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
+    return sentiment.with_tally(joined, tally).drop("_labels")

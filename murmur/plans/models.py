@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from murmur.functions import text as T
 from murmur.operators import model as MODEL
 from murmur.operators import sentences as S
-from murmur.operators import sentiment
 from murmur.operators import windows as W
 from murmur.plans.common import english_feed, lexicon, scores_by_join
 from murmur.plans.rolling import rolling_sentiment
 from murmur.plans.sentences import sentence_scores
-from murmur.session import fresh_dir, ship_package
+from murmur.session import fresh_dir
 
 TALLY = ("positive", "neutral", "negative")
 
@@ -39,35 +36,10 @@ def model_sentiment(spark: SparkSession, data_dir: str, model_path: str | None =
     return labeled.select("msg_seq", "pos", "label")
 
 
-def model_tallies(posts: DataFrame, model_path: str, fold_extremes: bool = False) -> DataFrame:
-    """Per-post tallies with sentence labels from the supplied model.
-
-    A Python model gets each post's eligible sentences as one array, so posts are never
-    regrouped and the same code runs on a stream. A saved Spark ML model labels the
-    exploded sentences; the labels are then counted per delivery (``msg_seq``, a unique
-    key, so the shuffle is even) and joined back so posts without eligible sentences keep
-    a zero tally. That path is for batch jobs.
-    """
-    eligible = posts.withColumn("_eligible", T.eligible_sentences(T.split_sentences(F.col("text"))))
-    spark = posts.sparkSession
-    if MODEL.is_python_model(spark, model_path):
-        ship_package(spark)
-        labeler = MODEL.array_labeler(MODEL.read_model_spec(spark, model_path))
-        labeled = eligible.withColumn("_labels", labeler(F.col("_eligible"))).drop("_eligible")
-        tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
-        return sentiment.with_tally(labeled, tally).drop("_labels")
-    sentences = eligible.select("msg_seq", F.explode("_eligible").alias("sentence"))
-    labels = MODEL.label_sentences(sentences, model_path)
-    per_post = labels.groupBy("msg_seq").agg(F.collect_list("label").alias("_labels"))
-    joined = posts.join(per_post, "msg_seq", "left")
-    tally = sentiment.tally_from_labels(F.col("_labels"), fold_extremes)
-    return sentiment.with_tally(joined, tally).drop("_labels")
-
-
 def model_rolling_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Rolling sentiment with sentence labels from the supplied model (without one, from the word list)."""
     if model_path is None and scores_by_join(spark):
         return rolling_sentiment(spark, data_dir)
     model_path = model_path or save_lexicon_model(spark, data_dir)
-    tallies = model_tallies(english_feed(spark, data_dir), model_path)
+    tallies = MODEL.model_tallies(english_feed(spark, data_dir), model_path)
     return W.sliding_counts(tallies, sums=TALLY).select("window_start", "window_end", *TALLY)

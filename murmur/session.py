@@ -60,26 +60,34 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it.
 
+    A path without a scheme belongs to the cluster's default file system, as it does for Spark's readers.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system, system.makeQualified(hadoop_path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, hadoop_path = file_system(spark, path)
+    return system.exists(hadoop_path)
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, in one step. The name must be free."""
+    system, old = file_system(spark, source)
+    new = file_system(spark, target)[1]
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"can't move to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file to a local or remote (Hadoop file system) path."""
-    if is_local_path(path):
-        target = local_path(path)
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(target, "wb") as f:
-            f.write(data)
-        return
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.create(hadoop_path, True)
+    """Write a small file."""
+    system, hadoop_path = file_system(spark, path)
+    stream = system.create(hadoop_path, True)
     try:
         stream.write(bytearray(data))
     finally:
@@ -87,10 +95,7 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file from a local or remote path."""
-    if is_local_path(path):
-        with open(local_path(path)) as f:
-            return f.read()
+    """Read a small text file."""
     return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
 
 
@@ -118,5 +123,5 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("murmur", os.path.relpath(full, package_dir)))
     archive = f"{fresh_dir(spark, 'py-files')}/murmur.zip"
     write_bytes(spark, archive, buffer.getvalue())
-    sc.addPyFile(archive)
+    sc.addPyFile(file_system(spark, archive)[1].toString())
     _SHIPPED.add(key)

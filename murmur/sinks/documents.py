@@ -120,6 +120,35 @@ def connector_options(options: StoreOptions) -> dict[str, str]:
     }
 
 
+class DeliveryError(RuntimeError):
+    """A delivery failed; the message holds no store option."""
+
+
+def without_secrets(message: str, options: StoreOptions) -> str:
+    """``message`` with the store's URI, user and password blotted out."""
+    secrets = {s for s in (options.uri, options.password, options.user) if s}
+    for secret in sorted(secrets | {quote_plus(s) for s in secrets}, key=len, reverse=True):
+        message = message.replace(secret, "***")
+    return message
+
+
+def deliver(windows: DataFrame, options: StoreOptions, connector: str, **settings: str) -> None:
+    """Write one document for each row of ``windows`` (window_start, window_end and counters) to the store.
+
+    Documents are keyed by their window bounds, so a delivery that is repeated replaces them. ``connector`` names the data source, and
+    ``settings`` are further options that it takes. The store options are checked before anything is read.
+    """
+    options.validate()
+    keyed = windows.withColumn("_id", document_key(F.col("window_start"), F.col("window_end")))
+    failure = None
+    try:
+        keyed.write.format(connector).mode("append").options(**connector_options(options), **settings).save()
+    except Exception as error:
+        failure = without_secrets(str(error), options)
+    if failure is not None:  # raised here, so that the connector's own error isn't attached
+        raise DeliveryError(failure)
+
+
 def batch_document_writer(options: StoreOptions, connector: str | None = None):
     """A ``foreachBatch`` function writing each micro-batch's window documents.
 
@@ -137,7 +166,6 @@ def batch_document_writer(options: StoreOptions, connector: str | None = None):
         if connector is None:
             docs.write.mode("overwrite").options(**formats.DOCUMENT_JSON_OPTIONS).json(f"{folder}/batch={batch_id}")
             return
-        keyed = docs.withColumn("_id", document_key(F.col("window_start"), F.col("window_end")))
-        keyed.write.format(connector).mode("append").options(**connector_options(options)).save()
+        deliver(docs, options, connector)
 
     return write

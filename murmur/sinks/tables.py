@@ -54,4 +54,4 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """Write rows that several later steps read to the shared work folder, and read them back."""
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,11 @@ delivered message with its arrival time. Raw JSON lines can be read too
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from murmur.functions.decode import account_key
 
 FEED_SCHEMA = "msg_seq BIGINT, msg_key STRING, arrival_ts TIMESTAMP, value STRING"
 LEXICON_SCHEMA = "term STRING, weight INT"
@@ -58,23 +61,26 @@ def stream_feed(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir)
 
 
-def text_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Each line of text files as ``value``. Only a line feed ends a line; a carriage return belongs to it, and an empty line is an empty value."""
+    return reader.option("lineSep", "\n").text(path)
+
+
+def text_messages(spark: SparkSession, path: str) -> DataFrame:
     """Raw JSON lines (one message per line) as ``msg_seq, msg_key, arrival_ts, value``.
 
-    Arrival time is the file's modification time and ``msg_seq`` a per-file line
-    position made unique with the file name hash, so the rest of the library applies.
+    Arrival time is the file's modification time. ``msg_seq`` numbers all lines by file and place, so every
+    run over the same files gives the same numbers. Standing jobs land raw lines with :mod:`murmur.streaming.raw`.
     """
-    reader = spark.readStream if streaming else spark.read
-    raw = reader.format("text").load(path).select(
-        F.col("value"),
-        F.col("_metadata.file_modification_time").alias("arrival_ts"),
-        F.col("_metadata.file_path").alias("_file"),
-    )
-    return raw.select(
-        (F.xxhash64("_file", F.monotonically_increasing_id())).alias("msg_seq"),
-        F.lit(None).cast("string").alias("msg_key"),
-        "arrival_ts",
-        "value",
+    at = F.monotonically_increasing_id().alias("at")
+    file = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_block_start", "file_modification_time")]
+    lines = raw_lines(spark.read, path).select("value", at, *file)
+    block = ["file_path", "file_block_start"]
+    blocks = lines.groupBy(block).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy(*block)) - F.col("n")
+    placed = lines.join(blocks.select(*block, (before - F.col("first")).alias("shift")), block)
+    return placed.select(
+        (F.col("at") + F.col("shift")).alias("msg_seq"), account_key(F.col("value")).alias("msg_key"), F.col("file_modification_time").alias("arrival_ts"), "value"
     )
 
 

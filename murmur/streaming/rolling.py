@@ -22,13 +22,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from murmur.functions import formats
 from murmur.functions.lexicon import Lexicon
 from murmur.functions.timeparts import duration_micros
 from murmur.operators import messages as M
 from murmur.operators import sentiment
+from murmur.operators.model import is_python_model, model_tallies
 from murmur.operators.windows import WINDOW_SIZE, WINDOW_SLIDE
 from murmur.sinks.documents import StoreOptions, batch_document_writer, document_folder
 from murmur.sources.tables import FEED_SCHEMA, stream_feed
@@ -36,6 +37,10 @@ from murmur.sources.tables import FEED_SCHEMA, stream_feed
 TALLY = ("positive", "neutral", "negative")
 # How far files and heartbeats may land out of arrival order.
 DELAY = "2 minutes"
+# How often a standing query looks for new files.
+INTERVAL = "1 minute"
+# The name under which progress reports hold a batch's arrivals.
+ARRIVALS = "arrivals"
 
 
 def heartbeat_stream(spark: SparkSession, heartbeat_dir: str) -> DataFrame:
@@ -97,9 +102,15 @@ def rolling_counts(
     )
 
 
+def observed(messages: DataFrame) -> DataFrame:
+    """``messages``, whose number and newest arrival each progress report of the query then holds."""
+    newest = F.unix_micros(F.max("arrival_ts"))
+    return messages.observe(ARRIVALS, F.count(F.lit(1)).alias("messages"), newest.alias("newest_arrival_us"))
+
+
 def rolling_sentiment(
     messages: DataFrame,
-    lexicon: Lexicon,
+    scorer: Lexicon | str,
     heartbeats: DataFrame | None = None,
     delay: str = DELAY,
     size: str = WINDOW_SIZE,
@@ -109,9 +120,16 @@ def rolling_sentiment(
     """Closed windows of sentence totals: ``window_start, window_end, positive, neutral, negative``.
 
     Posts are scored one by one inside their rows (never regrouped by post id); a
-    window exists when it holds at least one English post, even if all its tallies are 0.
+    window exists when it holds at least one English post, even if all its tallies are 0. ``scorer`` is a word list, or the folder of
+    a Python model, which is read once, now.
     """
-    rows = sentiment.post_tallies(english_or_beat(messages, heartbeats), lexicon, fold_extremes)
+    posts = english_or_beat(messages, heartbeats)
+    if isinstance(scorer, Lexicon):
+        rows = sentiment.post_tallies(posts, scorer, fold_extremes)
+    elif is_python_model(posts.sparkSession, scorer):
+        rows = model_tallies(posts, scorer, fold_extremes)
+    else:
+        raise ValueError("a stream takes a word list or a Python model; Spark ML models label batches only")
     rows = rows.withWatermark("arrival_ts", delay)
     sums = {"posts": F.sum("english"), **{c: F.sum(F.col(c) * F.col("english")) for c in TALLY}}
     totals = _windowed(rows, sums, size, slide)
@@ -146,6 +164,13 @@ def distinct_accounts(
     )
 
 
+def standing(windows: DataFrame, checkpoint_dir: str, available_now: bool, interval: str, name: str | None) -> DataStreamWriter:
+    """A writer that emits closed windows only and restarts from ``checkpoint_dir``."""
+    writer = windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+    writer = writer.queryName(name) if name else writer
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
 def start_rolling_counts(
     spark: SparkSession,
     landing_dir: str,
@@ -156,13 +181,16 @@ def start_rolling_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     delay: str = DELAY,
+    interval: str = INTERVAL,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Start the rolling count stream; ``sink`` is ``console`` or a file format such as ``parquet``."""
-    counts = rolling_counts(
-        stream_feed(spark, landing_dir, max_files_per_trigger), heartbeat_stream(spark, heartbeat_dir), delay
-    )
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    """Start the rolling count stream; ``sink`` is ``console`` or a file format such as ``parquet``.
+
+    Unless it runs once over what is ``available_now``, it looks for new files every ``interval``. Progress reports carry ``name``.
+    """
+    feed = observed(stream_feed(spark, landing_dir, max_files_per_trigger))
+    counts = rolling_counts(feed, heartbeat_stream(spark, heartbeat_dir), delay)
+    writer = standing(counts, checkpoint_dir, available_now, interval, name)
     if sink == "console":
         return writer.format("console").option("truncate", "false").start()
     return writer.format(sink).start(output_dir)
@@ -173,16 +201,20 @@ def start_rolling_sentiment(
     landing_dir: str,
     heartbeat_dir: str,
     checkpoint_dir: str,
-    lexicon: Lexicon,
+    scorer: Lexicon | str,
     options: StoreOptions,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     delay: str = DELAY,
     connector: str | None = None,
     per_batch: bool = False,
+    interval: str = INTERVAL,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start the rolling sentiment stream writing one JSON document per closed window.
 
+    Sentences are labelled by ``scorer``, a word list or the folder of the caller's Python model; a model that is saved again takes
+    effect at the next start.
     By default documents go to the collection folder through the checkpointed file sink.
     With ``per_batch`` (implied by ``connector``) each micro-batch is written by
     :func:`murmur.sinks.documents.batch_document_writer`: upserts keyed by window bounds
@@ -192,11 +224,9 @@ def start_rolling_sentiment(
     """
     options.validate()
     folder = document_folder(options) if connector is None else None
-    totals = rolling_sentiment(
-        stream_feed(spark, landing_dir, max_files_per_trigger), lexicon, heartbeat_stream(spark, heartbeat_dir), delay
-    )
-    writer = totals.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    feed = observed(stream_feed(spark, landing_dir, max_files_per_trigger))
+    totals = rolling_sentiment(feed, scorer, heartbeat_stream(spark, heartbeat_dir), delay)
+    writer = standing(totals, checkpoint_dir, available_now, interval, name)
     if per_batch or connector is not None:
         return writer.foreachBatch(batch_document_writer(options, connector)).start()
     return writer.options(**formats.DOCUMENT_JSON_OPTIONS).format("json").start(folder)

@@ -70,10 +70,9 @@ def test_stream_counts_from_the_command_line(spark, tmp_path):
     assert len(out) == 15 and all(r["post_count"] == 1 for r in out)
 
 
-def test_remote_work_files_go_through_hadoop(spark, tmp_path, monkeypatch):
+def test_work_files_go_through_hadoop(spark, tmp_path):
     import murmur.session as session
 
-    monkeypatch.setattr(session, "is_local_path", lambda path: False)
     uri = f"file://{tmp_path}/remote/model.json"
     session.write_bytes(spark, uri, b'{"kind": "lexicon", "weights": {"good": 2}}')
     assert session.read_text(spark, uri) == '{"kind": "lexicon", "weights": {"good": 2}}'
