@@ -14,7 +14,7 @@ from murmur.operators import sentiment
 from murmur.operators import windows as W
 from murmur.plans.common import lexicon
 from murmur.session import fresh_dir
-from murmur.sinks.tables import DATE_PARTITION
+from murmur.sinks.tables import DATE_PARTITION, replace_partitions
 from murmur.sources import read_feed
 
 TALLY = ("positive", "neutral", "negative")
@@ -83,17 +83,6 @@ def daily_windows_from_landed(
     return windows.select(*REPORT_COLUMNS)
 
 
-def write_daily_report(windows: DataFrame, out_dir: str, whole: bool = False) -> None:
-    """Write the report partitioned by day; only the days present are replaced, or with ``whole`` all days."""
-    (
-        windows.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy("day")
-        .parquet(out_dir)
-    )
-
-
 def daily_window_report(
     spark: SparkSession,
     data_dir: str,
@@ -101,7 +90,11 @@ def daily_window_report(
     first_day: dt.date | None = None,
     last_day: dt.date | None = None,
 ) -> DataFrame:
-    """Backfill the days ``first_day`` .. ``last_day`` (all days by default) and return the table."""
+    """Backfill the days ``first_day`` .. ``last_day`` (all days by default) and return the table.
+
+    Every day of the range is replaced, those that have become empty included; other days stay.
+    """
     out_dir = out_dir or fresh_dir(spark, "daily-window-report")
-    write_daily_report(daily_windows(spark, data_dir, first_day, last_day), out_dir, whole=first_day is None and last_day is None)
-    return spark.read.parquet(out_dir).select(*REPORT_COLUMNS)
+    first, last = first_day or dt.date.min, last_day or dt.date.max
+    windows = daily_windows(spark, data_dir, first_day, last_day)
+    return replace_partitions(windows, out_dir, "day", lambda day: first <= day <= last).select(*REPORT_COLUMNS)

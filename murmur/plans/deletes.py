@@ -12,7 +12,7 @@ from murmur.operators import windows as W
 from murmur.operators.archive import merge_posts, read_archive
 from murmur.plans.common import decoded_feed
 from murmur.session import fresh_dir
-from murmur.sinks.tables import read_partitioned, write_partitioned
+from murmur.sinks.tables import write_partitioned
 from murmur.sources import read_feed
 
 
@@ -86,5 +86,4 @@ def compliance_purge(spark: SparkSession, data_dir: str, archive_dir: str | None
     removed = F.coalesce(F.col("id").try_cast("decimal(38,0)") <= F.col("up_to"), F.lit(False))
     places = [F.when(~removed, F.get_json_object("value", f"$.{c}")).alias(c) for c in ("geo", "coordinates", "place")]
     purged = located.select("msg_seq", "arrival_ts", "id", "text", *places, removed.alias("geo_removed"))
-    write_partitioned(purged, archive_dir, "arrival_ts", whole=True)
-    return read_partitioned(spark, archive_dir).select("msg_seq", "arrival_ts", "id", "text", "geo_removed")
+    return write_partitioned(purged, archive_dir, "arrival_ts", whole=True).select("msg_seq", "arrival_ts", "id", "text", "geo_removed")

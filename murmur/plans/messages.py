@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from murmur.operators import messages as M
 from murmur.plans.common import decoded_feed, english_feed, feed
 from murmur.session import fresh_dir
-from murmur.sinks.tables import read_partitioned, write_partitioned
+from murmur.sinks.tables import write_partitioned
 from murmur.sources import read_feed
 
 
@@ -27,8 +27,8 @@ def english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return english_feed(spark, data_dir).select("msg_seq", "arrival_ts", "id", "text", "utc_offset")
 
 
-def land_messages(decoded: DataFrame, table_dir: str, quarantine_dir: str) -> None:
-    """Write the typed message table and the quarantine, both partitioned by arrival date.
+def land_messages(decoded: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write the typed message table, which is returned, and the quarantine, both partitioned by arrival date.
 
     Only the arrival dates present in ``decoded`` are replaced in the typed table, so rerunning a day (or
     any range of days) replaces those days and never duplicates rows. The table keeps the raw text of unusable
@@ -36,24 +36,23 @@ def land_messages(decoded: DataFrame, table_dir: str, quarantine_dir: str) -> No
     without bad messages left loses its old quarantine.
     """
     raw = F.when(M.is_unusable(F.col("status")), F.col("value")).alias("value")
-    write_partitioned(decoded.select(*M.INGEST_COLUMNS, raw), table_dir, "arrival_ts")
-    landed = read_partitioned(decoded.sparkSession, table_dir)
+    landed = write_partitioned(decoded.select(*M.INGEST_COLUMNS, raw), table_dir, "arrival_ts")
     write_partitioned(M.message_quarantine(landed), quarantine_dir, "arrival_ts", whole=True)
+    return landed
 
 
 def message_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the feed as the typed message table (and quarantine) and return the landed table."""
     out_dir = out_dir or fresh_dir(spark, "message-ingest")
     table_dir, quarantine_dir = f"{out_dir}/messages", f"{out_dir}/quarantine"
-    land_messages(decoded_feed(spark, data_dir), table_dir, quarantine_dir)
-    return read_partitioned(spark, table_dir).select(*M.INGEST_COLUMNS)
+    return land_messages(decoded_feed(spark, data_dir), table_dir, quarantine_dir).select(*M.INGEST_COLUMNS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside unusable messages with their raw text, as a table of their own."""
     out_dir = out_dir or fresh_dir(spark, "quarantine")
-    write_partitioned(M.message_quarantine(decoded_feed(spark, data_dir)), out_dir, "arrival_ts", whole=True)
-    return read_partitioned(spark, out_dir).select("msg_seq", "arrival_ts", "status", "value")
+    unusable = M.message_quarantine(decoded_feed(spark, data_dir))
+    return write_partitioned(unusable, out_dir, "arrival_ts", whole=True).select("msg_seq", "arrival_ts", "status", "value")
 
 
 def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

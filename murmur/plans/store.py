@@ -41,9 +41,13 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
 
     A store that doesn't exist yet is first filled with the stored documents of ``data_dir``.
     """
-    if read_if_written(spark, store_dir) is None:
-        write_partitioned(read_stored_windows(spark, data_dir), store_dir, "window_start", DAY)
-    return spark.read.parquet(store_dir)
+    stored = read_if_written(spark, store_dir)
+    return write_partitioned(read_stored_windows(spark, data_dir), store_dir, "window_start", DAY) if stored is None else stored
+
+
+def without_bounds(stored: DataFrame) -> DataFrame:
+    """Stored documents that lack one window bound or both; they are copies of no other."""
+    return stored.where(F.col("window_start").isNull() | F.col("window_end").isNull())
 
 
 def stored_window_dedup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -57,8 +61,8 @@ def stored_window_dedup(spark: SparkSession, data_dir: str, store_dir: str | Non
     report = kept_copies(stored).select(DAY, "window_start", "window_end", F.col("doc_id").alias("keep_doc_id"), "copies")
     report = saved(report, "stored-copies")
     days = report.where("copies > 1").select(DAY).distinct()
-    affected = kept_copies(stored.join(days, DAY, "left_semi")).drop("copies")
-    write_partitioned(affected, store_dir, "window_start", DAY)
+    affected = stored.join(days, DAY, "left_semi")
+    write_partitioned(kept_copies(affected).drop("copies").unionByName(without_bounds(affected)), store_dir, "window_start", DAY)
     return report.drop(DAY)
 
 
@@ -153,8 +157,9 @@ def window_documents_upsert(spark: SparkSession, data_dir: str, store_dir: str |
     days = computed.select(utc_date(F.col("window_start")).alias(DAY)).union(copies).distinct()
     affected = stored.join(days, DAY, "left_semi")
     current = kept_copies(affected, keys=("window_start",))
-    write_partitioned(merge_windows(current, computed), store_dir, "window_start", DAY)
-    merged = bounded(spark.read.parquet(store_dir))
+    documents = merge_windows(current, computed)
+    rest = without_bounds(affected).select(*documents.columns)
+    merged = bounded(write_partitioned(documents.unionByName(rest), store_dir, "window_start", DAY))
     source = F.when(F.col("fresh"), "computed").otherwise("stored").alias("source")
     marked = merged.join(computed.select("window_start", F.lit(True).alias("fresh")), "window_start", "left")
     return marked.select("window_start", "window_end", *COUNTERS, source)

@@ -96,7 +96,12 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
-    return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+    system, hadoop_path = file_system(spark, path)
+    stream = system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 _SHIPPED: set[str] = set()

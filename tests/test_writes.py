@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from murmur.plans import backfill, messages, rolling, store
+from murmur.plans import backfill, deletes, messages, rolling, store
+from murmur.sinks import tables
 
 
 def test_daily_report_range_rerun_touches_only_its_days(spark, sf_small, tmp_path):
@@ -119,3 +121,72 @@ def test_corrected_day_leaves_no_old_quarantine(spark, sf_small, tmp_path):
     assert {r["value"] for r in spark.read.parquet(f"{out}/quarantine").collect()} == {"{", ""}
     messages.message_ingest(spark, good, out)
     assert {r["value"] for r in spark.read.parquet(f"{out}/quarantine").collect()} == {""}
+
+
+def test_documents_with_one_bound_stay(spark, sf_small, tmp_path):
+    folder = feed_folder(spark, tmp_path, sf_small, "data", [(1, None, NOON, POST)])
+    half = [("start only", NOON + dt.timedelta(days=9), None, None, 1, 1, 1, NOON), ("end only", None, NOON, None, 1, 1, 1, NOON)]
+    spark.createDataFrame(half, STORED).write.mode("append").parquet(f"{folder}/stored_windows.parquet")
+    for job in (store.stored_window_dedup, store.window_documents_upsert):
+        target = f"{tmp_path}/{job.__name__}"
+        job(spark, folder, target).count()
+        assert {"start only", "end only", "b"} <= {r["doc_id"] for r in spark.read.parquet(target).collect()}
+
+
+def test_days_that_became_empty_leave_the_report(spark, sf_small, tmp_path):
+    two_days = [(1, None, NOON, POST), (2, None, NOON + dt.timedelta(days=1), POST)]
+    full = feed_folder(spark, tmp_path, sf_small, "full", two_days)
+    less = feed_folder(spark, tmp_path, sf_small, "less", [])
+    out = str(tmp_path / "report")
+    assert backfill.daily_window_report(spark, full, out).count() == 30
+    rest = backfill.daily_window_report(spark, less, out, NOON.date(), NOON.date())
+    assert {r["day"] for r in rest.collect()} == {NOON.date() + dt.timedelta(days=1)}
+    assert backfill.daily_window_report(spark, less, out).count() == 0
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_a_stopped_write_loses_no_day(spark, tmp_path, monkeypatch, moves):
+    def table(*values):
+        return spark.createDataFrame([(NOON + dt.timedelta(days=k), v) for k, v in enumerate(values)], "at TIMESTAMP, n INT")
+
+    class Stopping:
+        """A file system that stops the job after some moves."""
+
+        def __init__(self, system):
+            self.system = system
+
+        def __getattr__(self, name):
+            return getattr(self.system, name)
+
+        def rename(self, *paths):
+            if not left:
+                raise InterruptedError
+            left.pop()
+            return self.system.rename(*paths)
+
+    path, left = str(tmp_path / "table"), [None] * moves
+    tables.write_partitioned(table(1, 2, 3), path, "at")
+    usual = tables.file_system
+    monkeypatch.setattr(tables, "file_system", lambda *a: (Stopping(usual(*a)[0]), usual(*a)[1]))
+    with pytest.raises(InterruptedError):
+        tables.write_partitioned(table(10, 20), path, "at")
+    monkeypatch.setattr(tables, "file_system", usual)
+    assert sorted(r["n"] for r in tables.read_if_written(spark, path).collect()) == [3, 10, 20]
+    assert sorted(r["n"] for r in tables.write_partitioned(table(5), path, "at", whole=True).collect()) == [5]
+    assert sorted(r["n"] for r in spark.read.parquet(path).collect()) == [5]
+
+
+def test_writing_jobs_accept_feeds_without_their_rows(spark, sf_small, tmp_path):
+    clean = feed_folder(spark, tmp_path, sf_small, "clean", [(1, None, NOON, POST)])
+    empty = feed_folder(spark, tmp_path, sf_small, "none", [])
+    spark.createDataFrame([], STORED).write.mode("overwrite").parquet(f"{empty}/stored_windows.parquet")
+    assert messages.message_quarantine(spark, clean).count() == 0
+    assert messages.message_ingest(spark, empty).count() == 0
+    assert deletes.compliance_purge(spark, empty).count() == 0
+    assert deletes.post_archive_upsert(spark, empty).count() == 0
+    assert store.stored_window_dedup(spark, empty).count() == 0
+    assert store.window_documents_upsert(spark, empty).count() == 0
+    spark.read.parquet(f"{clean}/feed_messages.parquet").write.mode("overwrite").parquet(f"{tmp_path}/posts/feed_messages.parquet")
+    for name in ("lexicon_terms", "stored_windows"):
+        spark.read.parquet(f"{empty}/{name}.parquet").write.parquet(f"{tmp_path}/posts/{name}.parquet")
+    assert store.window_documents_upsert(spark, f"{tmp_path}/posts").count() == 15
