@@ -5,14 +5,16 @@ tags with their classes. A node matters if what it holds differs from page to pa
 entropy over the host's pages of its presentation (the elements below it) and of its content (its text),
 each as a share of the most that so many pages could have. Branches of low importance, such as
 menus and notices repeated on every page, are removed from each page. So are branches whose tag or class
-says what they are: navigation, headers, footers, sidebars, adverts, forms, comments.
+says what they are: navigation, headers, footers, sidebars, adverts, forms, comments. Inside an article only a whole class name says so,
+since ids and parts of names there often come from its subject.
 
 Layout classes such as ``has-sidebar`` and forms around a whole page look like such branches too. An article inside one is therefore read, and
 counts if it is longer than the text outside.
 
 Where a page has an article or main element, its text comes from there. Inside it, a branch or paragraph is a node of its own for every
-text that it holds, and goes if four of five of the host's articles have it; other texts in the same place stay. Pages with the same text
-count as one page, so copies of a page keep their text, and so do articles that mostly consist of long repeated passages.
+text that it holds. Its importance is the information of finding it in an article of the host: none for a text that all of them have. It
+goes if four of five have it, whatever its length; other texts in the same place stay. Pages with the same text
+count as one page, so copies of a page keep their text.
 """
 
 from __future__ import annotations
@@ -35,8 +37,6 @@ LEAST_PAGES = 10
 LEAST_IMPORTANCE = 0.2
 #: A text inside articles is part of the template if at least this share of a host's articles has it.
 REPEATED_SHARE = 0.8
-#: Repeated passages longer than this stay if they are most of an article: it is then a near copy of the others.
-NOTICE_CHARS = 1000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style template noscript head title iframe object svg canvas audio video select button textarea dialog nav footer aside menu".split())
@@ -50,13 +50,23 @@ ROLES = frozenset(
     "navigation newsletter notice pagination popup promo related reply respond share sharing sidebar signup social sponsored subscribe toolbar widget".split()
 )
 NAMES = re.compile(r"[A-Za-z]+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Codes are sums of powers of this, cut to 64 bits.
+STEP = 0x9E3779B97F4A7C15
+MASK = (1 << 64) - 1
+
+
+def text_code(text: str) -> int:
+    value = text.encode("utf-8", "surrogatepass")
+    return zlib.crc32(value) << 32 | zlib.adler32(value)
 
 
 class Element(NamedTuple):
     """An open element, with what it has from those around it."""
 
     tag: str = ""
-    path: str = ""
+    #: A code of the tags and class names from the outermost element to this one.
+    path: int = 0
     #: Never text of the page, by a tag.
     hidden: bool = False
     #: Inside a form or a box whose class names a role, and in no article within it.
@@ -66,8 +76,11 @@ class Element(NamedTuple):
     depth: int = 0
     #: Of low importance.
     removed: bool = False
-    #: Number of the innermost branch inside the article.
+    #: Number of the innermost container outside articles, and of the innermost branch inside one.
+    container: int = -1
     branch: int = -1
+    #: The place of the nearest open element, itself included, that a tag may end or that keeps tags from ending others.
+    edge: int = 0
 
 
 class Page(HTMLParser):
@@ -84,77 +97,105 @@ class Page(HTMLParser):
         self.texts: list[str] = []
         self.place = self.open[0]
         self.blocks: list[tuple[str, Element]] = []
-        self.nodes: dict[str, tuple[int, int]] = {}
+        #: Path and outer container of each container outside the article, and the codes of its tags and texts.
+        self.containers: list[tuple[int, int]] = []
+        self.looks: list[list[int]] = []
         #: Tag and outer branch of each branch inside the article, and the code of its text.
         self.branches: list[tuple[str, int]] = []
         self.codes: list[int] = []
+        self.counts: dict[str, int] = {}
 
     def flush(self) -> None:
         if text := " ".join("".join(self.texts).split()):
             self.blocks.append((text, self.place))
         self.texts = []
 
-    def note(self, place: int, value: str) -> None:
-        """Add a tag or a text to the containers around it."""
-        code = zlib.crc32(value.encode("utf-8", "surrogatepass"))
-        for element in self.open:
-            if element.tag in CONTAINERS and not element.article:
-                path = element.path
-                now = self.nodes.get(path, (0, 0))
-                self.nodes[path] = (now[0] * 31 + code & 0xFFFFFFFF, now[1]) if place == 0 else (now[0], now[1] * 31 + code & 0xFFFFFFFF)
-
-    def note_branches(self, branch: int, text: str) -> None:
-        """Add a text to a branch inside the article and to those around it."""
-        value = " ".join(text.split()).encode("utf-8", "surrogatepass")
-        code = zlib.crc32(value) << 32 | zlib.adler32(value)
-        while branch >= 0:
-            self.codes[branch] = self.codes[branch] * 0x9E3779B97F4A7C15 + code & 0xFFFFFFFFFFFFFFFF
-            branch = self.branches[branch][1]
+    def note(self, kind: int, value: str) -> None:
+        """Add a tag (kind 0) or a text (1) to the innermost container."""
+        container = self.open[-1].container
+        if container >= 0:
+            self.looks[container][kind] = self.looks[container][kind] * STEP + text_code(value) & MASK
+
+    def container_nodes(self) -> dict[str, tuple[int, int]]:
+        """For each path the codes of all that its containers hold. Inner ones come later in the list, so they are complete before they are added."""
+        looks, nodes = [list(codes) for codes in self.looks], {}
+        for number in range(len(looks) - 1, -1, -1):
+            path, outer = self.containers[number]
+            for kind in (0, 1):
+                if outer >= 0 and looks[number][kind]:
+                    looks[outer][kind] = looks[outer][kind] * STEP + looks[number][kind] & MASK
+            tags, texts = nodes.get(path, (0, 0))
+            nodes[path] = (tags * STEP + looks[number][0] & MASK, texts * STEP + looks[number][1] & MASK)
+        return {f">{path:x}": (tags >> 1, texts >> 1) for path, (tags, texts) in nodes.items()}
 
     def branch_names(self) -> list[str]:
         """Tag and text code of each branch inside the article; class names there often differ from page to page."""
-        return [f"{tag}:{code:x}" for (tag, _), code in zip(self.branches, self.codes, strict=True)]
+        codes = list(self.codes)
+        for number in range(len(codes) - 1, -1, -1):
+            outer = self.branches[number][1]
+            if outer >= 0 and codes[number]:
+                codes[outer] = codes[outer] * STEP + codes[number] & MASK
+        return [f"{tag}:{code:x}" for (tag, _), code in zip(self.branches, codes, strict=True)]
+
+    def close_from(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.counts[element.tag] -= 1
+        del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
             self.texts.append(" ")
-        for k in range(len(self.open) - 1, 0, -1):
+        k = self.open[-1].edge
+        while k > 0:
             name = self.open[k].tag
             if tag in ENDED_BY.get(name, ()):
-                del self.open[k:]
+                self.close_from(k)
                 break
             if name in SCOPES:
                 break
+            k = self.open[k - 1].edge
         if tag in VOID:
             return
         outer = self.open[-1]
-        words = [w for name, value in attrs if name in ("class", "id", "role") and value for w in NAMES.findall(value.lower())]
-        path = f"{outer.path}>{'.'.join([tag, *words])}" if tag in BLOCKS else outer.path
         opens = tag in ("article", "main")
         article = outer.article or opens
+        names = {name: value.lower() for name, value in attrs if name in ("class", "id", "role") and value}
+        words = [w for value in names.values() for w in NAMES.findall(value)]
+        path = outer.path * STEP + text_code(".".join([tag, *words])) & MASK if tag in BLOCKS else outer.path
+        if outer.article:
+            named = set(names.get("class", "").split()) | {names.get("role", "")}
+        else:
+            named = set(NAMES.findall(names.get("class", "") + " " + names.get("role", ""))) | set(() if tag in HEADINGS else NAMES.findall(names.get("id", "")))
         hidden = outer.hidden or tag in HIDDEN or tag == "header" and not article
         boxed, depth = outer.boxed, outer.depth
         if opens and boxed and "comment" not in words:
             boxed, depth = False, depth + 1
         elif self.roles and not opens and tag not in ("body", "html"):
-            boxed = boxed or tag == "form" or not ROLES.isdisjoint(words)
-        branch = outer.branch
+            boxed = boxed or tag == "form" or not ROLES.isdisjoint(named)
+        container, branch = outer.container, outer.branch
+        self.note(0, tag)
         if article and not opens and (tag == "p" or tag in CONTAINERS):
             self.branches.append((tag, branch))
             self.codes.append(0)
             branch = len(self.codes) - 1
-        self.note(0, tag)
-        self.open.append(Element(tag, path, hidden, boxed, article, depth, outer.removed or path in self.noise, branch))
+        elif not article and tag in CONTAINERS:
+            self.containers.append((path, container))
+            self.looks.append([0, 0])
+            container = len(self.looks) - 1
+        edge = len(self.open) if tag in ENDED_BY or tag in SCOPES else outer.edge
+        self.counts[tag] = self.counts.get(tag, 0) + 1
+        self.open.append(Element(tag, path, hidden, boxed, article, depth, outer.removed or f">{path:x}" in self.noise, container, branch, edge))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
+        if self.counts.get(tag):
+            place = len(self.open) - 1
+            while self.open[place].tag != tag:
+                place -= 1
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         inner = self.open[-1]
@@ -163,7 +204,7 @@ class Page(HTMLParser):
             if not data.isspace():
                 self.place = inner
                 if inner.branch >= 0:
-                    self.note_branches(inner.branch, data)
+                    self.codes[inner.branch] = self.codes[inner.branch] * STEP + text_code(" ".join(data.split())) & MASK
         if len(self.open) > 1 and not inner.article and not data.isspace():
             self.note(1, data.strip())
 
@@ -189,9 +230,7 @@ class Page(HTMLParser):
             for name, (_, outer) in zip(self.branch_names(), self.branches, strict=True):
                 gone.append(name in self.noise or outer >= 0 and gone[outer])
             kept = [b for b in article if b[1].branch < 0 or not gone[b[1].branch]]
-            total, left = (sum(len(text) for text, _ in blocks) for blocks in (article, kept))
-            if kept and total - left <= max(NOTICE_CHARS, left):
-                article = kept
+            article = kept or article
         return "\n".join(text for text, _ in article)
 
 
@@ -227,7 +266,7 @@ def style_nodes(pages: DataFrame, least_articles: int) -> DataFrame:
                 page = read_page(html.as_py())
                 text = page.main_text().encode("utf-8", "surrogatepass")
                 texts.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True))
-                nodes += [(path, kind, codes[kind]) for path, codes in page.nodes.items() for kind in (0, 1)]
+                nodes += [(path, kind, codes[kind]) for path, codes in page.container_nodes().items() for kind in (0, 1)]
                 if page.article_blocks():
                     nodes += [(name, 2, 0) for name in sorted({"", *page.branch_names()})]
                 edges.append(len(nodes))

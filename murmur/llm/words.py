@@ -7,6 +7,7 @@ column, so no Python string is made per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 STEP = np.uint64(0xD6E8FEB86659FD93)
+#: Longer words get a cryptographic hash: sums of powers collide for some regular patterns, but only in words much longer than this.
+PLAIN_BYTES = 32
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -97,6 +100,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         a, b = starts[i:j] - origin, ends[i:j] - origin
         out[i:j] = mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
         i = j
+    for k in np.flatnonzero(ends - starts > PLAIN_BYTES).tolist():
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
     return out
 
 

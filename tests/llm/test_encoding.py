@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -46,6 +47,26 @@ def test_ids_equal_the_library(library, kind):
                 assert encoder.decode(ids, bounds)[row - first].as_py() == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_regular_long_words_keep_their_own_ids(spark, library):
+    """Two words that sums of powers can't tell apart, whatever the base."""
+    pattern = "a"
+    while len(pattern) < 4096:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    texts = [pattern, pattern.translate(str.maketrans("ab", "ba")), f"{pattern} x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids[0] != ids[1]
+    for end, job in ((2, tokenize_to_files), (0, lambda d: pack_layout(d, capacity=1 << 14, end_id=0))):
+        wanted = [zlib.crc32(np.array([*i, end], "<u4").tobytes()) for i in ids]
+        assert [r.ids_crc32 for r in job(docs).orderBy("doc_id").collect()] == wanted
+    digests = [(len(i), sha(np.array(i, "<u4").tobytes()), sha(library.decode(i, skip_special_tokens=False).encode())) for i in ids]
+    assert [tuple(r)[1:] for r in round_trip_digests(docs).orderBy("doc_id").collect()] == digests
+
+
+def sha(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def test_merge_that_an_earlier_merge_needs_is_joined_alone():
     vocab = {s: i for i, s in enumerate(["a", "b", "c", "c.", "b.", "a.", "ab", "bc", "abc", "abcab"])}
     table = MergeTable(vocab, [["b", "c"], ["a", "bc"], ["abc", "ab"], ["a", "b"], ["ab", "c"]], ".")
