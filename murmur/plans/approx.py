@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from murmur.functions.timeparts import utc_date
 from murmur.operators import windows as W
 from murmur.plans.common import english_feed
-from murmur.plans.sentences import _tokenized, sentence_rows_with_scores
+from murmur.plans.sentences import tokenized_sentences, sentence_rows_with_scores
 
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -39,7 +39,7 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_terms(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The most frequent tokens of eligible sentences per UTC day, from a frequent-items sketch."""
-    tokens = _tokenized(spark, data_dir).select(
+    tokens = tokenized_sentences(spark, data_dir).select(
         utc_date(F.col("arrival_ts")).alias("day"), F.explode("tokens").alias("term")
     )
     daily = tokens.groupBy("day").agg(F.expr(f"approx_top_k(term, {top}, {TOP_TERMS_TRACKED})").alias("top"))

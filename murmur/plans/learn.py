@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as T
 from murmur.functions.lexicon import LABELS, label_for_score
+from murmur.operators.context import learn_context, score_in_context, term_weights
+from murmur.operators.networks import spread_weights, word_links
+from murmur.operators.regression import ridge
 from murmur.operators.sentiment import score_sentences_by_join
 from murmur.plans.common import lexicon, scores_by_join
+from murmur.plans.sentences import tokenized_sentences
 from murmur.session import fresh_dir
 from murmur.sources import read_labeled_sentences, read_lexicon
 
 # Regression targets for the five labels.
 LABEL_TARGETS = {"Very negative": -2.0, "Negative": -1.0, "Neutral": 0.0, "Positive": 1.0, "Very positive": 2.0}
 RIDGE_PENALTY = 1.0
+# The word-list score of one step between labels, and the penalty on the effects of words on those after them.
+TARGET_SCORE = 2.5
+CONTEXT_PENALTY = 10.0
 # Vocabulary size that leaves no word out; the vectorizer takes the number of words if it is smaller.
 ALL_WORDS = 2**31 - 1
 # Held-out rows for the classifier: sentence_id divisible by this.
@@ -52,30 +59,28 @@ def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_weight_fit(spark: SparkSession, data_dir: str, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """Per-token weights minimizing sum (target - sum of token weights)^2 + penalty * sum w^2.
 
-    Token counts are vectorized with ``CountVectorizer`` and solved by Spark ML's linear
-    regression without intercept (normal equations up to 4,096 tokens, L-BFGS beyond).
-    Spark ML scales the label to unit deviation before penalizing, so the penalty is
-    passed as ``penalty * std(target) / n`` to solve exactly the objective above.
+    Token counts are vectorized with ``CountVectorizer``.
     """
     target = F.create_map(*[F.lit(x) for kv in LABEL_TARGETS.items() for x in kv])[F.col("label")]
     rows = labeled(spark, data_dir).select("tokens", target.alias("target"))
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ALL_WORDS).fit(rows)
     data = vectorizer.transform(rows).select("features", "target")
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("target").alias("sd")).first()
-    n, sd = stats["n"], stats["sd"] or 1.0
-    model = LinearRegression(
-        featuresCol="features",
-        labelCol="target",
-        fitIntercept=False,
-        standardization=False,
-        elasticNetParam=0.0,
-        regParam=penalty * sd / n,
-        maxIter=500,
-        tol=1e-12,
-    ).fit(data)
-    vocabulary = vectorizer.vocabulary
-    weights = [(vocabulary[i], float(w)) for i, w in enumerate(model.coefficients.toArray())]
-    return spark.createDataFrame(weights, "token STRING, weight DOUBLE")
+    weights = zip(vectorizer.vocabulary, ridge(data, penalty), strict=True)
+    return spark.createDataFrame(list(weights), "token STRING, weight DOUBLE")
+
+
+def negation_aware_scores(spark: SparkSession, data_dir: str, penalty: float = CONTEXT_PENALTY) -> DataFrame:
+    """Score sentences so that the words before a word can reverse or strengthen its weight, as learned from human labels."""
+    target = F.create_map(*[F.lit(x) for kv in LABEL_TARGETS.items() for x in kv])[F.col("label")] * TARGET_SCORE
+    rows = labeled(spark, data_dir).select("sentence_id", "tokens", target.alias("target"))
+    terms = read_lexicon(spark, data_dir)
+    return score_in_context(tokenized_sentences(spark, data_dir), terms, learn_context(rows, terms, penalty))
+
+
+def spread_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate weights for words outside the word list from the words that they occur with."""
+    words, links = word_links(tokenized_sentences(spark, data_dir))
+    return words.join(spread_weights(words, links, term_weights(read_lexicon(spark, data_dir))), "token").select("token", "sentences", "weight")
 
 
 CLASSIFIER_PENALTY = 0.05

@@ -10,6 +10,7 @@ from murmur.functions.lexicon import matchable_terms
 from murmur.functions.timeparts import utc_date
 from murmur.operators import sentences as S
 from murmur.operators import sentiment
+from murmur.operators.abbreviations import learn_abbreviations, sentences_with_abbreviations
 from murmur.plans.common import english_feed, english_tallies, lexicon, scores_by_join
 from murmur.sources import read_lexicon
 
@@ -19,6 +20,11 @@ def post_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.post_sentences(english_feed(spark, data_dir))
 
 
+def learned_sentences(posts: DataFrame) -> DataFrame:
+    """Split posts into sentences without cutting after abbreviations, which are learned from the same posts."""
+    return sentences_with_abbreviations(posts, learn_abbreviations(posts))
+
+
 def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.eligible_sentences(S.post_sentences(english_feed(spark, data_dir)))
 
@@ -33,18 +39,19 @@ def sentence_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sentence_drop_reasons(_eligible(spark, data_dir))
 
 
-def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenized_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible sentences with their tokens."""
     return S.sentence_tokens(_eligible(spark, data_dir))
 
 
 def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible sentence's lower-case a-z tokens, in order."""
-    return _tokenized(spark, data_dir).select("msg_seq", "pos", "tokens")
+    return tokenized_sentences(spark, data_dir).select("msg_seq", "pos", "tokens")
 
 
 def sentence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible sentence's word-list score and five-way label."""
-    tokenized = _tokenized(spark, data_dir)
+    tokenized = tokenized_sentences(spark, data_dir)
     if scores_by_join(spark):
         return sentiment.score_sentences_by_join(tokenized, read_lexicon(spark, data_dir))
     return sentiment.sentence_scores(tokenized, lexicon(spark, data_dir))
@@ -91,7 +98,7 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     list is a join of the (distinct) tokens with the terms, which AQE broadcasts when
     the term list is small.
     """
-    per_sentence = _tokenized(spark, data_dir).select(F.explode(_token_counts_per_sentence()).alias("tc"))
+    per_sentence = tokenized_sentences(spark, data_dir).select(F.explode(_token_counts_per_sentence()).alias("tc"))
     counts = per_sentence.groupBy(F.col("tc.token").alias("token")).agg(
         F.sum("tc.n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("sentences")
     )
@@ -118,7 +125,7 @@ def _matched_per_sentence(spark: SparkSession, data_dir: str, tokenized: DataFra
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of arrival: eligible sentences, their tokens, and how many tokens the word list matches."""
-    per_sentence = _matched_per_sentence(spark, data_dir, _tokenized(spark, data_dir)).select(
+    per_sentence = _matched_per_sentence(spark, data_dir, tokenized_sentences(spark, data_dir)).select(
         utc_date(F.col("arrival_ts")).alias("day"), "n_tokens", "n_matched"
     )
     daily = per_sentence.groupBy("day").agg(
@@ -137,7 +144,7 @@ def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     The distinct tokens (a partial aggregate per task) are anti-joined with the terms.
     """
     terms = read_lexicon(spark, data_dir)
-    used = _tokenized(spark, data_dir).select(F.explode("tokens").alias("term")).distinct()
+    used = tokenized_sentences(spark, data_dir).select(F.explode("tokens").alias("term")).distinct()
     outside = F.col("term").rlike("[^a-z]")
     unmatchable = terms.where(outside).select("term", "weight", F.lit("unmatchable").alias("reason"))
     unused = (
@@ -151,7 +158,7 @@ def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_rows_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``arrival_ts, score`` for every eligible sentence of English posts."""
     if scores_by_join(spark):
-        tokenized = _tokenized(spark, data_dir).select("msg_seq", "pos", "arrival_ts", "tokens")
+        tokenized = tokenized_sentences(spark, data_dir).select("msg_seq", "pos", "arrival_ts", "tokens")
         scores = sentiment.score_sentences_by_join(tokenized, read_lexicon(spark, data_dir))
         return tokenized.join(scores, ["msg_seq", "pos"]).select("arrival_ts", "score")
     scored = sentiment.with_scores(english_feed(spark, data_dir), lexicon(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.timeparts import floor_to, utc_date
 from murmur.plans.common import english_tallies
-from murmur.plans.sentences import _tokenized
+from murmur.plans.sentences import tokenized_sentences
 
 TALLY = ("positive", "neutral", "negative")
 HOURS_BEFORE = 24
@@ -22,7 +22,7 @@ def trending_terms(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     in them or before them are left out. Counts per hour and word are summed within tasks first, and the earlier
     hours are looked up among a word's own hourly counts, so no task holds more than one word's hours.
     """
-    tokens = _tokenized(spark, data_dir).select(floor_to(F.col("arrival_ts"), "1 hour").alias("hour_start"), F.explode("tokens").alias("term"))
+    tokens = tokenized_sentences(spark, data_dir).select(floor_to(F.col("arrival_ts"), "1 hour").alias("hour_start"), F.explode("tokens").alias("term"))
     counts = tokens.groupBy("hour_start", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     hour = F.expr("unix_seconds(hour_start) div 3600")
     counts = counts.withColumn("hour", hour)

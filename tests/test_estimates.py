@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from murmur.functions.timeparts import utc_date
 from murmur.plans import approx
 from murmur.plans.common import english_feed
-from murmur.plans.sentences import _tokenized, sentence_rows_with_scores
+from murmur.plans.sentences import tokenized_sentences, sentence_rows_with_scores
 
 
 def test_distinct_accounts_within_tolerance(spark, sf_mid):
@@ -27,7 +27,7 @@ def test_distinct_accounts_within_tolerance(spark, sf_mid):
 
 def test_top_terms_within_tolerance(spark, sf_mid):
     got = approx.approx_top_terms(spark, sf_mid).collect()
-    tokens = _tokenized(spark, sf_mid).select(utc_date(F.col("arrival_ts")).alias("day"), F.explode("tokens").alias("term"))
+    tokens = tokenized_sentences(spark, sf_mid).select(utc_date(F.col("arrival_ts")).alias("day"), F.explode("tokens").alias("term"))
     counts = tokens.groupBy("day", "term").count()
     exact = {(r["day"], r["term"]): r["count"] for r in counts.collect()}
     ranked = counts.withColumn("r", F.row_number().over(Window.partitionBy("day").orderBy(F.desc("count"), "term")))
