@@ -11,13 +11,16 @@ every row in its windows directly, whatever the order or grouping of merges.
 Windows are ``[start, start + size)`` with starts at whole multiples of ``slide`` since
 the epoch; a window exists only when at least one pane of it has rows, and nothing is
 filled in for empty windows.
+
+Long windows with a small step, such as 30 days moving by a minute, would copy each pane into thousands of windows. Their sums come from running
+totals instead: a window is the total up to its end less the total up to its start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.timeparts import duration_micros, floor_to, shift
@@ -25,6 +28,11 @@ from murmur.functions.timeparts import duration_micros, floor_to, shift
 WINDOW_SIZE = "15 minutes"
 WINDOW_SLIDE = "1 minute"
 
+# Windows of more panes than this are summed by running totals.
+LONG_WINDOW_PANES = 240
+# Panes in a block of running totals.
+BLOCK_PANES = 1440
+
 # How a pane measure merges into a window: the aggregate applied to the pane values.
 MERGES = {
     "sum": lambda c: F.sum(c),
@@ -82,6 +90,42 @@ def roll_panes(
     )
 
 
+def roll_long_sums(
+    panes: DataFrame, size: str | int, slide: str | int, sums: Sequence[str], keys: Sequence[str] = (), pane_col: str = "pane_start"
+) -> DataFrame:
+    """The same rows as :func:`roll_panes` for whole-number sums, with two look-ups per window whatever its length.
+
+    Time is cut into blocks of panes. Totals run within each block, and over the blocks' own totals, so no task holds all panes. Every
+    slide between a key's first and last pane takes part, whether it has rows or not.
+    """
+    count, slide_us = panes_per_window(size, slide), duration_micros(slide)
+    names = {c: f"_{i}" for i, c in enumerate(keys)}
+    present = [F.struct(F.col(c)).alias(names[c]) for c in keys]  # a struct is never null, so null keys join too
+    own, measures = list(names.values()), [*sums, "_rows"]
+    place = F.floor(F.unix_micros(pane_col) / F.lit(slide_us))
+    numbered = panes.select(*present, place.alias("_at"), *sums, F.lit(1).alias("_rows"))
+    block = F.floor(F.col("_at") / BLOCK_PANES)
+    totals = numbered.groupBy(*own, block.alias("_block")).agg(*[F.sum(c).alias(c) for c in measures])
+    ends = numbered.groupBy(*own).agg((F.min("_at") - count).alias("_first"), (F.max("_at") + count).alias("_last"))
+    ends = ends.where("_first is not null")
+    blocks = ends.select(*own, F.explode(F.sequence(F.floor(F.col("_first") / BLOCK_PANES), F.floor(F.col("_last") / BLOCK_PANES))).alias("_block"))
+    earlier = Window.partitionBy(*own).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.join(totals, [*own, "_block"], "left").select(*own, "_block", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in measures])
+    grid = blocks.withColumn("_at", F.explode(F.sequence(F.col("_block") * BLOCK_PANES, F.col("_block") * BLOCK_PANES + BLOCK_PANES - 1)))
+    inside = Window.partitionBy(*own, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    running = [(F.col(f"{c}_before") + F.coalesce(F.sum(c).over(inside), F.lit(0))).alias(c) for c in measures]
+    running = grid.join(numbered, [*own, "_at"], "left").select(*own, "_at", *running)
+    until = running.select(*own, (F.col("_at") - count).alias("_at"), *[F.col(c).alias(f"{c}_end") for c in measures])
+    windows = running.join(until, [*own, "_at"]).where("_rows_end > _rows")
+    start = F.timestamp_micros(F.col("_at") * slide_us)
+    return windows.select(
+        *[F.col(names[c])[c].alias(c) for c in keys],
+        start.alias("window_start"),
+        shift(start, duration_micros(size)).alias("window_end"),
+        *[(F.col(f"{c}_end") - F.col(c)).alias(c) for c in sums],
+    )
+
+
 def sliding_counts(
     rows: DataFrame,
     time_col: str = "arrival_ts",
@@ -95,8 +139,10 @@ def sliding_counts(
     measures = {count_name: F.count(F.lit(1))}
     measures.update({c: F.sum(c) for c in sums})
     panes = pane_aggregate(rows, time_col, slide, measures, keys)
-    merges = {name: "sum" for name in measures}
-    out = roll_panes(panes, size, slide, merges, keys)
+    if panes_per_window(size, slide) > LONG_WINDOW_PANES:
+        out = roll_long_sums(panes, size, slide, list(measures), keys)
+    else:
+        out = roll_panes(panes, size, slide, {name: "sum" for name in measures}, keys)
     return out.select(
         *keys, "window_start", "window_end", *[F.col(n).cast("bigint").alias(n) for n in measures]
     )

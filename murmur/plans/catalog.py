@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from murmur.plans import accounts, approx, backfill, deletes, health, launch, learn, messages, models, rolling, sentences, store, threads, trends
+from murmur.plans import accounts, approx, backfill, deletes, delivery, health, launch, learn, messages, models, rolling, sentences, store, threads, trends
 
 JOBS = {
     # Messages and feed health
@@ -35,6 +35,7 @@ JOBS = {
     "rolling_sentiment": rolling.rolling_sentiment,
     "rolling_sentiment_folded": rolling.rolling_sentiment_folded,
     "configurable_window_counts": rolling.configurable_window_counts,
+    "moving_day_sentiment": rolling.moving_day_sentiment,
     "minute_totals": rolling.minute_totals,
     "window_rollup": rolling.window_rollup,
     "window_first_post": rolling.window_first_post,
@@ -66,6 +67,7 @@ JOBS = {
     "stored_window_drift": store.stored_window_drift,
     "window_documents_upsert": store.window_documents_upsert,
     "validate_sink_args": launch.validate_sink_args,
+    "store_delivery": delivery.store_delivery,
     # What is talked about
     "trending_terms": trends.trending_terms,
     "mention_sentiment": trends.mention_sentiment,
@@ -78,5 +80,7 @@ JOBS = {
     "model_rolling_sentiment": models.model_rolling_sentiment,
     "lexicon_label_agreement": learn.lexicon_label_agreement,
     "term_weight_fit": learn.term_weight_fit,
+    "negation_aware_scores": learn.negation_aware_scores,
+    "spread_term_weights": learn.spread_term_weights,
     "train_sentiment_classifier": learn.train_sentiment_classifier,
 }

@@ -38,6 +38,12 @@ def configurable_window_counts(
     return counts.select("window_start", "window_end", "post_count")
 
 
+def moving_day_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute, English posts and their sentence classes over the last 24 hours, to see the mood without the daily cycle."""
+    windows = W.sliding_counts(english_tallies(spark, data_dir), size="24 hours", sums=TALLY)
+    return windows.select("window_start", "window_end", "post_count", *TALLY)
+
+
 def _rolling_tallies(spark: SparkSession, data_dir: str, fold_extremes: bool) -> DataFrame:
     tallies = english_tallies(spark, data_dir, fold_extremes)
     return W.sliding_counts(tallies, sums=TALLY)

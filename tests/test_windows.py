@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -91,3 +93,16 @@ def test_size_must_be_multiple_of_slide():
 
     with pytest.raises(ValueError):
         W.panes_per_window("15 minutes", "4 minutes")
+
+
+@pytest.mark.parametrize("keys", [(), ("lang",)])
+def test_long_windows_by_running_totals_equal_direct_ones(spark, monkeypatch, keys):
+    monkeypatch.setattr(W, "BLOCK_PANES", 50)
+    draw = random.Random(7)
+    minutes = [draw.choice([0, 400, 900]) + draw.randrange(60) for _ in range(120)]
+    rows = [(D + dt.timedelta(minutes=m), draw.choice(["en", None, "de"]), draw.randrange(5)) for m in minutes]
+    panes = W.pane_aggregate(spark.createDataFrame(rows, "arrival_ts TIMESTAMP, lang STRING, n BIGINT"), "arrival_ts", "1 minute", {"n": F.sum("n")}, keys)
+    for size in ("1 minute", "130 minutes", "10 hours"):
+        direct = W.roll_panes(panes, size, "1 minute", {"n": "sum"}, keys)
+        assert sorted(map(str, W.roll_long_sums(panes, size, "1 minute", ["n"], keys).collect())) == sorted(map(str, direct.collect()))
+    assert W.roll_long_sums(panes.limit(0), "10 hours", "1 minute", ["n"], keys).count() == 0
