@@ -2,12 +2,14 @@
 
 The symbols of many words stand in one flat array. Every round looks up all neighbouring pairs by
 binary search among the sorted pair keys of the merge table, takes each word's pair of lowest rank
-and joins it everywhere in the word. Words without a known pair are done and leave the array.
+and joins it everywhere in the word. Words without a known pair are done and leave the array. Very long words, such as gene sequences, take
+their rounds alone: each looks only at the pairs beside the last joins.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -23,6 +25,8 @@ from murmur.llm.storage import map_arrow
 from murmur.llm.words import ranges
 
 NO_RANK = np.int64(1) << 40
+#: Words of more symbols take their rounds alone.
+LONG_WORD = 1000
 
 
 class MergeTable:
@@ -40,7 +44,7 @@ class MergeTable:
         self.one_by_one = first_use[result] < ranks
         keys = left * self.width + right
         self.order = np.argsort(keys)
-        self.keys, self.result = keys[self.order], result
+        self.keys, self.result, self.pairs = keys[self.order], result, keys
         codes = {ord(s[0]) for s in vocab if len(s) == 1}
         self.inner, self.last = (np.full(max(codes) + 2, -1, np.int64) for _ in range(2))
         for code in codes:
@@ -58,6 +62,11 @@ class MergeTable:
         known = symbols >= 0  # the library leaves out what has no symbol
         symbols, owners = symbols[known], owners[known]
         done = []
+        is_long = (np.bincount(owners, minlength=len(pieces)) > LONG_WORD)[owners]
+        for owner in np.unique(owners[is_long]):
+            found = self.encode_long(symbols[owners == owner])
+            done.append((np.full(len(found), owner), found))
+        symbols, owners = symbols[~is_long], owners[~is_long]
         while len(symbols):
             pairs = symbols[:-1] * self.width + symbols[1:]
             at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
@@ -82,6 +91,63 @@ class MergeTable:
         order = np.argsort(owners, kind="stable")
         return symbols[order].astype(np.uint32), np.bincount(owners, minlength=len(pieces))
 
+    def encode_long(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids of one long word."""
+        word = LongWord(self, symbols)
+        while word.ranks:
+            word.join_lowest()
+        return word.symbols[word.symbols >= 0]
+
+
+class LongWord:
+    """The symbols of one word with their neighbours, and the places of each known pair by rank."""
+
+    def __init__(self, table: MergeTable, symbols: np.ndarray) -> None:
+        self.table, self.symbols = table, symbols.copy()
+        self.after, self.before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        self.ranks: list[int] = []
+        self.places: dict[int, list[np.ndarray]] = {}
+        self.offer(np.arange(len(symbols)))
+
+    def pairs(self, places: np.ndarray) -> np.ndarray:
+        """The key of the pair that starts at each place; -1 without a next symbol or if the place was joined to the one before."""
+        after = self.after[places]
+        known = (after < len(self.symbols)) & (self.symbols[places] >= 0)
+        return np.where(known, self.symbols[places] * self.table.width + self.symbols[np.minimum(after, len(self.symbols) - 1)], -1)
+
+    def offer(self, places: np.ndarray) -> None:
+        """File the places whose pairs the vocabulary knows."""
+        pairs = self.pairs(places)
+        at = np.minimum(np.searchsorted(self.table.keys, pairs), len(self.table.keys) - 1)
+        known = self.table.keys[at] == pairs
+        places, ranks = places[known], self.table.order[at[known]]
+        order = np.argsort(ranks, kind="stable")
+        places, ranks = places[order], ranks[order]
+        opens = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])) if len(ranks) else ranks
+        for rank, part in zip(ranks[opens].tolist(), np.split(places, opens[1:]), strict=False):
+            if rank not in self.places:
+                heapq.heappush(self.ranks, rank)
+            self.places.setdefault(rank, []).append(part)
+
+    def join_lowest(self) -> None:
+        rank = heapq.heappop(self.ranks)
+        places = np.unique(np.concatenate(self.places.pop(rank)))
+        places = places[self.pairs(places) == self.table.pairs[rank]]
+        if not len(places):
+            return
+        begins = np.append(True, self.after[places[:-1]] != places[1:])
+        number = np.arange(len(places))
+        places = places[(number - number[begins][np.cumsum(begins) - 1]) % 2 == 0]  # of overlapping pairs every second one
+        rest = places[1:] if self.table.one_by_one[rank] else places[:0]
+        places = places[: len(places) - len(rest)]
+        gone = self.after[places]
+        self.symbols[places], self.symbols[gone] = self.table.result[rank], -1
+        self.after[places] = self.after[gone]
+        inner = self.after[places] < len(self.symbols)
+        self.before[self.after[places][inner]] = places[inner]
+        earlier = self.before[places]
+        self.offer(np.unique(np.concatenate((places, earlier[earlier >= 0], rest))))
+
 
 class MergeEncoder(WordIds):
     """Encodes and decodes with a vocabulary file; the library only normalizes and splits unusual words."""

@@ -19,6 +19,7 @@ from murmur.llm.storage import map_arrow
 from murmur.llm.words import find_words, hash_windows, hash_words, mix, rows_of, text_slices
 
 #: Labelled documents used for training and calibration, the first ones by a hash of doc_id.
+TRAINING_BYTES = 1 << 17
 TRAINING_ROWS = 3000
 FEATURE_BITS = 18
 GRAM_BYTES = 4
@@ -172,11 +173,14 @@ def fit_quality_model(texts: pa.Array, labels: np.ndarray, rounds: int = 60) ->
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel | None:
     """Fit the classifier on up to ``rows`` labelled documents (labels: doc_id, quality 0 or 1).
 
-    Labels without a value are left out; of several for one document the lowest counts. The driver receives this sample only.
+    Labels without a value are left out; of several for one document the lowest counts, and of several texts the least. Texts of more than
+    ``TRAINING_BYTES`` aren't trained on, so the sample that the driver receives is bounded in bytes too.
     """
     clean = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = clean.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").limit(2 * rows).toArrow()
+    short = docs.select("doc_id", "text").where(F.octet_length(F.coalesce("text", F.lit(""))) <= TRAINING_BYTES)
+    labelled = short.join(F.broadcast(sample), "doc_id")
+    texts = labelled.groupBy("doc_id").agg(F.min("text").alias("text"), F.first("quality").alias("quality")).toArrow()
     if not texts.num_rows:
         return None
     order = np.argsort(mix(texts["doc_id"].to_numpy().astype(np.uint64)), kind="stable")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -47,6 +48,16 @@ def test_ids_equal_the_library(library, kind):
                 assert encoder.decode(ids, bounds)[row - first].as_py() == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_long_words_equal_the_library_and_take_linear_time(library):
+    draw, encoder = random.Random(8), MergeEncoder(tokenizer_path())
+    words = ["".join(draw.choice(letters) for _ in range(n)) for letters in ("acgt", "a", "ab", "etaoinshrdlu", "hahaé") for n in (1001, 5000)]
+    start = time.process_time()
+    words.append("".join(draw.choice("acgtn") for _ in range(400_000)))
+    for word, (_, _, ids, _) in zip(words, (next(encoder.encode(pa.array([w]))) for w in words), strict=True):
+        assert ids.tolist() == library.encode(word, add_special_tokens=False).ids
+    assert time.process_time() - start < 120
+
+
 def test_regular_long_words_keep_their_own_ids(spark, library):
     """Two words that sums of powers can't tell apart, whatever the base."""
     pattern = "a"
