@@ -16,6 +16,12 @@ query starts; their values are never printed:
     python -m murmur stream sentiment --landing DIR --heartbeats DIR --checkpoint DIR \\
         --lexicon PATH --mongo-db results --mongo-collection windows --mongoConnstr file:/data/store
 
+Raw JSON lines, one message a line in files whose path names their UTC hour (``hour=2026-03-02T05``), land as the feed table:
+
+    python -m murmur stream raw --landing DIR --checkpoint DIR --out DIR
+
+With ``--reports DIR`` the counts and sentiment streams file a progress report for each batch (:mod:`murmur.streaming.reports`).
+
 Windows close when later messages or a heartbeat arrive. After landing all messages that have arrived, say so:
 
     python -m murmur heartbeat DIR
@@ -56,11 +62,12 @@ def run_stream(argv: list[str]) -> int:
     from murmur.plans.launch import store_options_from_argv
 
     parser = argparse.ArgumentParser(prog="murmur stream")
-    parser.add_argument("job", choices=["counts", "sentiment"])
+    parser.add_argument("job", choices=["counts", "sentiment", "raw"])
     parser.add_argument("--landing", required=True)
-    parser.add_argument("--heartbeats", required=True)
+    parser.add_argument("--heartbeats")
+    parser.add_argument("--reports", help="counts and sentiment: file a progress report for each batch here")
     parser.add_argument("--checkpoint", required=True)
-    parser.add_argument("--out", help="counts: write files here instead of printing")
+    parser.add_argument("--out", help="counts: write files here instead of printing; raw: the feed table")
     parser.add_argument("--lexicon", help="sentiment: the word list (Parquet, term and weight)")
     parser.add_argument("--model", help="sentiment: the folder of a Python model that labels sentences instead of the word list")
     parser.add_argument("--connector", help="sentiment: the Spark data source that writes to the store, if it is no folder")
@@ -68,6 +75,10 @@ def run_stream(argv: list[str]) -> int:
     parser.add_argument("--delay", default="2 minutes", help="how far files and heartbeats may land out of arrival order")
     parser.add_argument("--once", action="store_true", help="process what has landed, then stop")
     args, rest = parser.parse_known_args(argv)
+    if args.job == "raw" and not args.out:
+        parser.error("raw needs --out")
+    if args.job != "raw" and not args.heartbeats:
+        parser.error(f"{args.job} needs --heartbeats")
     options = None
     if args.job == "sentiment":
         options = store_options_from_argv(rest)
@@ -80,16 +91,26 @@ def run_stream(argv: list[str]) -> int:
     from murmur.streaming import rolling as RS
 
     spark = build_session(args.master)
-    if args.job == "counts":
+    name = None
+    if args.reports:
+        from murmur.streaming.reports import ReportFiles
+
+        name = f"rolling_{args.job}"
+        spark.streams.addListener(ReportFiles(spark, args.reports))
+    if args.job == "raw":
+        from murmur.streaming.raw import start_raw_landing
+
+        query = start_raw_landing(spark, args.landing, args.out, args.checkpoint, available_now=args.once)
+    elif args.job == "counts":
         query = RS.start_rolling_counts(
             spark, args.landing, args.heartbeats, args.checkpoint, args.out,
-            sink="parquet" if args.out else "console", available_now=args.once, delay=args.delay,
+            sink="parquet" if args.out else "console", available_now=args.once, delay=args.delay, name=name,
         )
     else:
         scorer = args.model or Lexicon.from_table(spark.read.parquet(args.lexicon))
         query = RS.start_rolling_sentiment(
             spark, args.landing, args.heartbeats, args.checkpoint, scorer, options, available_now=args.once, delay=args.delay,
-            connector=args.connector,
+            connector=args.connector, name=name,
         )
     reported, ended = -1, False
     while not ended:
