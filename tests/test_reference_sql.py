@@ -8,8 +8,11 @@ from murmur.plans import catalog
 from murmur.plans.sql import jobs, statement
 from tests.oracle import assert_same_rows, duck
 
+# These run as streams only.
+STREAMS = {"revised_window_counts"}
 
-@pytest.mark.parametrize("job", jobs())
+
+@pytest.mark.parametrize("job", [job for job in jobs() if job not in STREAMS])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, data_root, job, folder):
     data_dir = f"{data_root}/{folder}"
