@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from murmur.plans import accounts, approx, backfill, deletes, delivery, health, launch, learn, messages, models, rolling, sentences, store, threads, trends
+from murmur.plans import accounts, alerts, approx, backfill, deletes, delivery, health, launch, learn, messages, models, rolling, sentences, store, threads, trends
 
 JOBS = {
     # Messages and feed health
@@ -36,6 +36,7 @@ JOBS = {
     "rolling_sentiment_folded": rolling.rolling_sentiment_folded,
     "configurable_window_counts": rolling.configurable_window_counts,
     "moving_day_sentiment": rolling.moving_day_sentiment,
+    "sentiment_alerts": alerts.sentiment_alerts,
     "minute_totals": rolling.minute_totals,
     "window_rollup": rolling.window_rollup,
     "window_first_post": rolling.window_first_post,
