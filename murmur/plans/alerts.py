@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from murmur.operators import windows as W
 from murmur.plans.rolling import TALLY, minute_totals, roll_minute_totals
+from murmur.sinks.tables import saved
 
 # Standard errors above the usual share from which a window is reported.
 ALERT_FROM = 3.0
@@ -35,4 +36,4 @@ def unusual_windows(minutes: DataFrame, baseline: str = "30 days") -> DataFrame:
 
 def sentiment_alerts(spark: SparkSession, data_dir: str, baseline: str = "3 days") -> DataFrame:
     """Each minute, whether the last 15 minutes hold unusually many negative sentences against the days before them."""
-    return unusual_windows(minute_totals(spark, data_dir), baseline)
+    return unusual_windows(saved(minute_totals(spark, data_dir), "minute-totals"), baseline)

@@ -12,7 +12,7 @@ from murmur.operators import windows as W
 from murmur.operators.archive import merge_posts, read_archive
 from murmur.plans.common import decoded_feed
 from murmur.session import fresh_dir
-from murmur.sinks.tables import write_partitioned
+from murmur.sinks.tables import saved, write_partitioned
 from murmur.sources import read_feed
 
 
@@ -31,10 +31,12 @@ def feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def deleted_post_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delete notice with whether the post it names occurs in the feed, and its first arrival.
 
-    Only posts that a notice names are grouped; they are few beside all posts of the feed.
+    The feed is decoded once, into the ids of its posts and notices. Only posts that a notice names are grouped; they are few beside all
+    posts of the feed.
     """
-    notices = feed_notices(spark, data_dir)
-    posts = M.posts(decoded_feed(spark, data_dir)).select(F.col("id").alias("deleted_id"), "arrival_ts")
+    ids = saved(decoded_feed(spark, data_dir).select("msg_seq", "arrival_ts", "status", "id", "deleted_id"), "post-ids")
+    notices = delete_notices(ids)
+    posts = M.posts(ids).select(F.col("id").alias("deleted_id"), "arrival_ts")
     named = posts.join(notices.select("deleted_id").distinct(), "deleted_id", "left_semi")
     firsts = named.groupBy("deleted_id").agg(F.min("arrival_ts").alias("first_post_arrival"))
     matched = notices.join(firsts, "deleted_id", "left")

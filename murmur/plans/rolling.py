@@ -19,6 +19,7 @@ from murmur.operators import messages
 from murmur.operators.gaps import missing_minutes
 from murmur.plans.common import decoded_feed, english_feed, english_tallies
 from murmur.session import fresh_dir
+from murmur.sinks.tables import saved
 from murmur.sources import read_feed
 
 TALLY = ("positive", "neutral", "negative")
@@ -40,8 +41,8 @@ def configurable_window_counts(
 
 def moving_day_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute, English posts and their sentence classes over the last 24 hours, to see the mood without the daily cycle."""
-    windows = W.sliding_counts(english_tallies(spark, data_dir), size="24 hours", sums=TALLY)
-    return windows.select("window_start", "window_end", "post_count", *TALLY)
+    minutes = saved(minute_totals(spark, data_dir), "minute-totals").withColumnRenamed("posts", "post_count")
+    return W.roll_long_sums(minutes, "24 hours", W.WINDOW_SLIDE, ["post_count", *TALLY], pane_col="minute_start")
 
 
 def _rolling_tallies(spark: SparkSession, data_dir: str, fold_extremes: bool) -> DataFrame:
