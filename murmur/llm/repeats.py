@@ -167,15 +167,22 @@ def gather_places(lists: DataFrame) -> DataFrame:
     return lists.groupBy("row_key").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
+def with_row_key(docs: DataFrame, name: str = KEY) -> DataFrame:
     """Tell rows apart by doc_id and text, so that rows with the same doc_id keep their own passages."""
-    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+    return docs.withColumn(name, F.xxhash64("doc_id", "text"))
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until none of the columns ``taken`` has it in any case."""
+    while name.lower() in {other.lower() for other in taken}:
+        name += "_"
+    return name
 
 
 def repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """row_key and places: the first words of all windows that an earlier document has, per row of ``docs``."""
     block = (size + 1) // 2
-    named = with_row_key(docs.where("doc_id is not null and text is not null").withColumn("doc_id", F.col("doc_id").cast("long")))
+    named = with_row_key(docs.where("doc_id is not null and text is not null").select("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long")))
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(24, max(LEAST_BITS, int(total // GROUP_BYTES).bit_length()))
     hits = materialize(gather_places(hit_blocks(named, block, bits)), "anchor-hits")
@@ -192,10 +199,11 @@ def cut_repeats(docs: DataFrame, size: int = WINDOW_WORDS, counts: bool = True)
     extra = ["n_words", "n_removed"] if counts else []
     docs = docs.drop(*extra)
     names = docs.columns
+    key, places_name = free_name(KEY, names), free_name(STARTS, names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch[STARTS].fill_null([]).cast(pa.list_(pa.int32()))
+            lists = batch[places_name].fill_null([]).cast(pa.list_(pa.int32()))
             edges, places = lists.offsets.to_numpy(), lists.values.to_numpy()
             for first, end, data, offsets in text_slices(batch["text"]):
                 starts, ends, bounds = find_words(data, offsets)
@@ -217,10 +225,10 @@ def cut_repeats(docs: DataFrame, size: int = WINDOW_WORDS, counts: bool = True)
                 columns += [pa.array(np.diff(bounds)), pa.array(removed.astype(np.int64))] if counts else []
                 yield pa.RecordBatch.from_arrays(columns, [*names, *extra])
 
-    found = repeated_passages(docs, size).select(F.col("row_key").alias(KEY), F.col("places").alias(STARTS))
+    found = repeated_passages(docs, size).select(F.col("row_key").alias(key), F.col("places").alias(places_name))
     free_shuffles(docs.sparkSession)
-    joined = with_row_key(docs.withColumn("doc_id", F.col("doc_id").cast("long"))).join(found, KEY, "left")
+    joined = with_row_key(docs.withColumn("doc_id", F.col("doc_id").cast("long")), key).join(found, key, "left")
     schema = docs.withColumn("doc_id", F.col("doc_id").cast("long")).schema
     for name in extra:
         schema = schema.add(name, "long")
-    return map_arrow(joined.select(*names, STARTS), cut, schema)
+    return map_arrow(joined.select(*names, places_name), cut, schema)
