@@ -51,6 +51,26 @@ def test_counts_stream_survives_restart_and_closes_idle_windows(spark):
     assert sum(r["post_count"] for r in rows) == 4 * 15
 
 
+def test_window_state_takes_few_partitions_whatever_the_session_has(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    beats, before = f"{root}/beats", spark.conf.get("spark.sql.shuffle.partitions")
+    os.makedirs(beats)
+    land(spark, f"{root}/landing", 0)
+    options = StoreOptions(database="db", collection="windows", uri=f"file:{root}/store")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        queries = [
+            RS.start_rolling_counts(spark, f"{root}/landing/*", beats, f"{root}/counts", f"{root}/out"),
+            RS.start_rolling_sentiment(spark, f"{root}/landing/*", beats, f"{root}/sentiment", LEXICON, options),
+        ]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for query in queries:
+        query.awaitTermination()
+        assert [o["numShufflePartitions"] for o in query.lastProgress["stateOperators"]] == [4, 4]
+
+
 def test_posts_that_land_after_a_later_heartbeat_count(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     beats, noon = f"{root}/beats", D.replace(hour=12)
