@@ -59,3 +59,15 @@ def test_late_posts_correct_their_windows_until_the_horizon(spark):
     assert max(r.revision for r in rows) > 1
     states = {o["operatorName"]: o["numRowsTotal"] for o in queries[-1].lastProgress["stateOperators"]}
     assert next(kept for name, kept in states.items() if name.startswith("transformWithState")) == 0, states
+
+
+def test_state_does_not_grow_with_the_number_of_corrections(spark):
+    root = tempfile.mkdtemp(prefix="revisions-")
+    os.makedirs(f"{root}/beats")
+    land(spark, f"{root}/landing/0", [(10, 60 * minute) for minute in range(16, 40)])
+    query = revisions.start_revised_counts(spark, f"{root}/landing/*", f"{root}/beats", f"{root}/ck", f"{root}/out")
+    query.awaitTermination()
+    kept = next(o for o in query.lastProgress["stateOperators"] if o["operatorName"].startswith("transformWithState"))
+    # The posts were created in one minute, which 15 windows hold.
+    assert kept["numRowsTotal"] == 15
+    assert max(r.revision for r in spark.read.parquet(f"{root}/out").collect()) > 15
