@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.lexicon import label_for_score, matchable_terms
 from murmur.operators.regression import ridge
+from murmur.sinks.tables import saved
 
 #: How many words before a word can change its weight.
 REACH = 3
@@ -25,25 +26,34 @@ def term_weights(lexicon_table: DataFrame) -> DataFrame:
     return terms.groupBy(F.col("term").alias("token")).agg(F.sum("weight").cast("double").alias("weight"))
 
 
+def features_udf(size: int):
+    """A vector of ``size`` numbers from cells (place, value); values at the same place add up."""
+
+    def features(cells):
+        values = {}
+        for cell in cells:
+            values[cell.place] = values.get(cell.place, 0.0) + cell.value
+        return Vectors.sparse(size, values)
+
+    return F.udf(features, VectorUDT())
+
+
 def learn_context(labelled: DataFrame, lexicon_table: DataFrame, penalty: float) -> DataFrame:
     """token and factor: how much a token adds to the weights of the words after it, in parts of these weights.
 
     ``labelled`` has a unique sentence_id, tokens and the target score. The factors minimize the sum of squared errors plus ``penalty`` times the sum of
     their squares, which is a regression on the weights that follow each token.
     """
-    words = weighted_tokens(labelled, term_weights(lexicon_table), "sentence_id")
-    following = F.expr(f"transform(words, (t, i) -> struct(t.token, aggregate(slice(words, i + 2, {REACH}), 0D, (s, x) -> s + x.weight) as value))")
-    plain = F.expr("aggregate(words, 0D, (s, x) -> s + x.weight)")
-    values = words.select("sentence_id", F.inline(following)).groupBy("sentence_id", "token").agg(F.sum("value").alias("value"))
-    tokens = [r.token for r in values.select("token").distinct().orderBy("token").collect()]
+    tokens = [r.token for r in labelled.select(F.explode("tokens").alias("token")).distinct().orderBy("token").collect()]
     if not tokens:
         return labelled.sparkSession.createDataFrame([], "token STRING, factor DOUBLE")
     places = labelled.sparkSession.createDataFrame(list(enumerate(tokens)), "place INT, token STRING")
-    size = len(tokens)
-    vector = F.udf(lambda cells: Vectors.sparse(size, [(c.place, c.value) for c in cells]), VectorUDT())
-    rows = values.join(places, "token").groupBy("sentence_id").agg(vector(F.collect_list(F.struct("place", "value"))).alias("features"))
-    rest = labelled.join(words.select("sentence_id", plain.alias("plain")), "sentence_id").select("sentence_id", (F.col("target") - F.col("plain")).alias("target"))
-    factors = ridge(rows.join(rest, "sentence_id").select("features", "target"), penalty)
+    # The target goes along with the tokens, so that sentences meet only the vocabulary and are never joined with one another.
+    words = weighted_tokens(labelled, places.join(term_weights(lexicon_table), "token", "left"), "sentence_id", "target")
+    following = F.expr(f"transform(words, (t, i) -> struct(t.place, aggregate(slice(words, i + 2, {REACH}), 0D, (s, x) -> s + x.weight) as value))")
+    plain = F.expr("aggregate(words, 0D, (s, x) -> s + x.weight)")
+    rows = words.select(features_udf(len(tokens))(following).alias("features"), (F.col("target") - plain).alias("target"))
+    factors = ridge(saved(rows, "context-features"), penalty)
     return labelled.sparkSession.createDataFrame(list(zip(tokens, factors, strict=True)), "token STRING, factor DOUBLE")
 
 

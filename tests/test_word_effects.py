@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from murmur.functions.text import split_sentences
+from murmur.operators import context
 from murmur.operators.abbreviations import learn_abbreviations, sentences_with_abbreviations
 from murmur.operators.context import learn_context, score_in_context
 from murmur.operators.networks import spread_weights, word_links
@@ -76,6 +77,16 @@ def test_context_scores_equal_the_exact_minimum(spark, sf_mid):
         assert math.isclose(row.score, exact, rel_tol=1e-3, abs_tol=1e-3)
 
 
+def test_learning_joins_labelled_sentences_with_the_vocabulary_only(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(context, "saved", lambda rows, label: seen.append(rows) or rows)
+    rows = spark.createDataFrame([(k, ["not", "good"][k % 2 :], 5.0 * (k % 2) - 2.5) for k in range(20)], "sentence_id long, tokens array<string>, target double")
+    learn_context(rows, spark.createDataFrame(LEXICON, "term string, weight int"), penalty=1.0)
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    # One join adds the weights to the vocabulary, the other adds the vocabulary to the sentences' words, which a join can't send to every worker.
+    assert [line.split("Join ")[1].split(",")[0] for line in plan.splitlines() if "Join " in line] == ["LeftOuter", "LeftOuter"]
+
+
 def test_spread_weights_solve_their_equations(spark):
     draw = random.Random(4)
     made = [[draw.choice("abcdefghijklmnop") for _ in range(draw.randrange(1, 6))] for _ in range(200)] + [["alone"], [], ["good", "q"], ["good", "q"]]
