@@ -14,11 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from murmur.llm.words import find_words, hash_words, ranges, text_slices
+from murmur.llm.words import SLICE_BYTES, find_words, hash_words, ranges, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MEMO_WORDS = 2_000_000
-STEM_WORDS = 200_000
 
 
 LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
@@ -36,21 +35,34 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def with_room(values: np.ndarray, used: int, size: int) -> np.ndarray:
+    """``values``, of which the first ``used`` count, in an array of at least ``size``. Arrays double, so that adding to them rarely copies."""
+    if size <= len(values):
+        return values
+    out = np.empty(max(size, 2 * len(values)), values.dtype)
+    out[:used] = values[:used]
+    return out
+
+
 class WordIds:
     """Ids of texts whose words are encoded independently; remembers up to ``MEMO_WORDS`` words.
 
     The words met are kept in a hash table of numpy arrays, keyed by their 64-bit hashes,
-    so a whole batch is looked up at once.
+    so a whole batch is looked up at once. A worker keeps it as long as it lives, so it is compact: about 50 bytes a word.
     """
 
+    #: Texts are encoded in slices of about so many bytes.
+    slice_bytes = SLICE_BYTES
+
     def __init__(self) -> None:
         self.forget()
 
     def forget(self) -> None:
         self.keys = np.zeros(1 << 16, np.uint64)
         self.places = np.zeros(1 << 16, np.int32)
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.uint32)
+        self.count = 0
+        #: The ids of word k are flat[edges[k] : edges[k + 1]].
+        self.edges, self.flat = np.zeros(1 << 15, np.int64), np.zeros(1 << 17, np.uint32)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and the number of ids of each."""
@@ -82,27 +94,30 @@ class WordIds:
     def remember(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words, given by distinct hashes."""
         ids, lengths = self.encode_words(words)
-        places = np.arange(len(words)) + len(self.starts)
-        self.starts = np.concatenate((self.starts, np.cumsum(lengths) - lengths + len(self.flat)))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.flat = np.concatenate((self.flat, ids))
-        if 2 * len(self.starts) > len(self.keys):
-            used = self.keys != 0
-            keys, kept = self.keys[used], self.places[used]
-            size = 1 << int(4 * len(self.starts)).bit_length()
+        count, used = self.count + len(words), int(self.edges[self.count])
+        self.edges = with_room(self.edges, self.count + 1, count + 1)
+        self.edges[self.count + 1 : count + 1] = used + np.cumsum(lengths)
+        self.flat = with_room(self.flat, used, used + len(ids))
+        self.flat[used : used + len(ids)] = ids
+        places = np.arange(self.count, count, dtype=np.int32)
+        self.count = count
+        if 5 * count > 3 * len(self.keys):
+            filled = self.keys != 0
+            keys, kept = self.keys[filled], self.places[filled]
+            size = 1 << (2 * count).bit_length()
             self.keys, self.places = np.zeros(size, np.uint64), np.zeros(size, np.int32)
             self._insert(keys, kept)
         self._insert(hashes, places)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Yield ``(first row, end row, ids, bounds)``; row ``r`` of these has ``ids[bounds[r]:bounds[r + 1]]``."""
-        for first, end, data, offsets in text_slices(column):
+        for first, end, data, offsets in text_slices(column, self.slice_bytes):
             yield first, end, *self._encode_slice(data, offsets)
 
     def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, bounds = find_words(data, offsets)
         hashes = hash_words(data, starts, ends)
-        if len(self.starts) > MEMO_WORDS:
+        if self.count > MEMO_WORDS:
             self.forget()
         places = self.find(hashes)
         if len(missing := np.flatnonzero(places < 0)):
@@ -110,8 +125,9 @@ class WordIds:
             at = missing[at]
             self.remember(new, [data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
             places[missing] = self.find(hashes[missing])
-        lengths = self.lengths[places]
-        return self.flat[ranges(self.starts[places], lengths)], np.concatenate(([0], np.cumsum(lengths)))[bounds]
+        opens = self.edges[places]
+        lengths = self.edges[places + 1] - opens
+        return self.flat[ranges(opens, lengths)], np.concatenate(([0], np.cumsum(lengths)))[bounds]
 
 
 class LibraryEncoder(WordIds):
@@ -121,6 +137,9 @@ class LibraryEncoder(WordIds):
     probes tell which kind it is.
     """
 
+    #: The library encodes word by word, so larger slices save no time and only take memory.
+    slice_bytes = 1 << 20
+
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
@@ -129,9 +148,7 @@ class LibraryEncoder(WordIds):
         self.tokenizer.no_padding()
         one = self.encode_text
         self.by_word = one(" \nAb,  cd.\t") == one("Ab,") + one("cd.") == one("ab") + one(",") + one("cd") + one(".")
-        self.marks: dict[str, list[int]] = {"": []}
         self.symbols = letter_symbols(self.tokenizer) if self.by_word else {}
-        self.stems: dict[str, list[int]] = {}
         super().__init__()
 
     def encode_text(self, text: str) -> list[int]:
@@ -139,16 +156,16 @@ class LibraryEncoder(WordIds):
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         tokenize, plain, found = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch, []
-        if len(self.stems) + len(self.marks) > STEM_WORDS:
-            self.stems, self.marks = {}, {"": []}
+        stems: dict[str, list[int]] = {}
+        marks: dict[str, list[int]] = {"": []}
         for word in words:
             if match := plain(word):
                 stem = match[1].translate(self.symbols)
-                if (ids := self.stems.get(stem)) is None:
-                    ids = self.stems[stem] = [token.id for token in tokenize(stem)]
-                if (marks := self.marks.get(match[2])) is None:
-                    marks = self.marks[match[2]] = self.encode_text(match[2])
-                found.append(ids + marks if marks else ids)
+                if (ids := stems.get(stem)) is None:
+                    ids = stems[stem] = [token.id for token in tokenize(stem)]
+                if (after := marks.get(match[2])) is None:
+                    after = marks[match[2]] = self.encode_text(match[2])
+                found.append(ids + after if after else ids)
             else:
                 found.append(self.encode_text(word))
         lengths = np.fromiter(map(len, found), np.int64, len(found))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -58,6 +59,22 @@ def test_long_words_equal_the_library_and_take_linear_time(library):
     assert time.process_time() - start < 120
 
 
+def test_remembered_words_take_little_memory(library):
+    draw, encoder = random.Random(5), LibraryEncoder(tokenizer_path())
+    words = ["".join(draw.choices("abcdefghiklmnoprstuvwy", k=9)) for _ in range(100_000)]
+    tracemalloc.start()
+    try:
+        for k in range(0, len(words), 10_000):
+            text = " ".join(words[k : k + 10_000])
+            ids = next(encoder.encode(pa.array([text])))[2]
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        del text, ids
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 120 * len(words)
+
+
 def test_regular_long_words_keep_their_own_ids(spark, library):
     """Two words that sums of powers can't tell apart, whatever the base."""
     pattern = "a"
